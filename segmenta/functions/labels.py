@@ -29,3 +29,12 @@ def decode_yes_no(c: Column | str) -> Column:
     """'S' gives 'Sim', 'N' gives 'Não'; any other value, null included, is kept."""
     c = _col(c)
     return F.when(c == "S", F.lit("Sim")).when(c == "N", F.lit("Não")).otherwise(c)
+
+
+def is_active_text(c: Column | str) -> Column:
+    """True when the stored status title-cases to exactly 'Ativa'.
+
+    That holds exactly when the text lower-cases to 'ativa' (five letters, any
+    case), which is cheaper to test on a whole registry than title casing.
+    """
+    return F.coalesce(F.lower(_col(c)) == "ativa", F.lit(False))
