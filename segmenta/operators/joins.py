@@ -1,34 +1,26 @@
-"""Join helpers: broadcasts that are checked against a size bound."""
+"""Join helpers: broadcasts of configuration-sized tables behind a row bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a derived key table may have and still be broadcast.
-# Plan key tables grow with plan definitions, never with the registry.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest row count a derived key table may have and still be collected and
+# broadcast. Plan key tables grow with plan definitions, never with the registry.
+MAX_BROADCAST_ROWS = 250_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows.
+def bounded_local(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, list | None]:
+    """Compute a configuration-sized table once and return it as a local broadcast table.
 
-    Beyond the bound the hint is left off and the join falls back to a
-    shuffle join (which AQE may still turn into a broadcast when it measures
-    the side small). Only pass tables whose size is bounded by configuration,
-    such as plan keys; the count runs one small job.
+    When `df` has at most `max_rows` rows, its rows are collected (one small
+    job) and rebuilt as an in-memory table marked for broadcast, so later
+    uses neither recompute it nor guess its size; the rows are returned too.
+    Beyond the bound `df` is returned unchanged with no rows, and joins with
+    it fall back to shuffle joins.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def distinct_values(df: DataFrame, column: str, max_values: int = 1000) -> list | None:
-    """The distinct values of a small configuration column, or None when there are many.
-
-    Used to turn plan-derived key sets into literal filters that reach the
-    Parquet scan (row-group skipping, partition pruning).
-    """
-    rows = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        return None
-    return [r[0] for r in rows]
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df, None
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    return F.broadcast(local), rows

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.operators.joins import checked_broadcast, distinct_values
+from segmenta.operators.joins import bounded_local
 
 SCOPE_KEYS = ["uf", "cod_municipio", "cnae_fiscal"]
 
@@ -73,17 +73,19 @@ def plan_keys(planos: DataFrame, municipios: DataFrame) -> DataFrame:
             .distinct())
 
 
-def prefilter(estabelecimentos: DataFrame, keys: DataFrame,
-              columns: tuple[str, ...] = ("uf", "cnae_fiscal")) -> DataFrame:
-    """Literal IN filters from the plan keys, so they reach the Parquet scan.
+def prefilter(estabelecimentos: DataFrame, rows: list | None,
+              columns: tuple[str, ...] = ("uf", "cnae_fiscal"), max_values: int = 1000) -> DataFrame:
+    """Literal IN filters from the plan key rows, so they reach the Parquet scan.
 
-    Skipped for a column with very many distinct plan values; the key join
-    still applies the exact test.
+    Skipped when the keys were too many to collect, or for a column with
+    very many distinct values; the key join still applies the exact test.
     """
+    if rows is None:
+        return estabelecimentos
     out = estabelecimentos
     for c in columns:
-        values = distinct_values(keys, c)
-        if values is not None:
+        values = sorted({r[c] for r in rows if r[c] is not None})
+        if len(values) <= max_values:
             out = out.where(F.col(c).isin(values))
     return out
 
@@ -93,13 +95,13 @@ def select_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: Dat
 
     One row per (nome_plano, cnpj): repeated input rows count once (rows that
     share a cnpj are copies). An establishment in two overlapping plans gives
-    two rows. The key table is broadcast behind a size check; the registry is
-    scanned once, filtered map-side, and only the in-scope rows are shuffled
-    for the de-duplication.
+    two rows. The plan-key table is computed once and broadcast behind a row
+    bound; the registry is scanned once with literal state and activity
+    filters pushed to the scan, filtered map-side by the key join, and only
+    the in-scope rows are shuffled for the de-duplication.
     """
-    keys = plan_keys(planos, municipios)
-    rows = prefilter(estabelecimentos, keys)
-    scoped = rows.join(checked_broadcast(keys), SCOPE_KEYS, "inner")
+    keys, rows = bounded_local(plan_keys(planos, municipios))
+    scoped = prefilter(estabelecimentos, rows).join(keys, SCOPE_KEYS, "inner")
     return scoped.dropDuplicates(["nome_plano", "cnpj"])
 
 
@@ -130,10 +132,9 @@ def secondary_activity_scope(estabelecimentos: DataFrame, planos: DataFrame,
     Rows are first narrowed to the plans' (state, city) pairs with a broadcast
     semi-join, so only candidate establishments have their lists exploded.
     """
-    city_keys = plan_city_keys(planos, municipios)
-    acts = plan_activities(planos).withColumnRenamed("cnae", "code")
-    rows = prefilter(estabelecimentos, city_keys, ("uf",))
-    cand = rows.join(checked_broadcast(city_keys), ["uf", "cod_municipio"], "inner")
+    city_keys, city_rows = bounded_local(plan_city_keys(planos, municipios))
+    acts, _ = bounded_local(plan_activities(planos).withColumnRenamed("cnae", "code"))
+    cand = prefilter(estabelecimentos, city_rows, ("uf",)).join(city_keys, ["uf", "cod_municipio"], "inner")
     codes = cand.select(
         "nome_plano", "cnpj",
         F.explode(F.array_union(
@@ -141,7 +142,7 @@ def secondary_activity_scope(estabelecimentos: DataFrame, planos: DataFrame,
             F.transform(secondary_items(), lambda x: F.struct(x.alias("code"), F.lit(False).alias("primary"))),
         )).alias("item"))
     matched = (codes.select("nome_plano", "cnpj", "item.code", "item.primary")
-               .join(checked_broadcast(acts), ["nome_plano", "code"], "inner"))
+               .join(acts, ["nome_plano", "code"], "inner"))
     return (matched.groupBy("nome_plano", "cnpj")
             .agg(F.max(F.col("primary")).alias("by_primary"),
                  F.max(~F.col("primary")).alias("by_secondary")))

@@ -3,7 +3,8 @@
 This is the table the four reports are cut from. It is built as one lazy plan:
 
 1. scope: the registry filtered by a broadcast plan-key table (map-only), then
-   de-duplicated per (plan, cnpj);
+   de-duplicated per (plan, cnpj) and materialized once in the shared work
+   folder, since the joins, the branch counts and the semi-joins all read it;
 2. company, tax-regime and partner data joined on cnpj_basico (one shuffle of
    the scope, each company-level table shuffled once after being narrowed to
    the scope's roots);
@@ -30,6 +31,7 @@ from segmenta.operators.partners import (
 )
 from segmenta.operators.scope import select_scope
 from segmenta.schemas import FULL_REPORT_COLUMNS
+from segmenta.session import materialize
 from segmenta.sources.registry import Registry
 
 # Columns the enriched table carries beyond the full report's 55.
@@ -127,7 +129,7 @@ def enriched_establishments(reg: Registry, planos: DataFrame | None = None) -> D
     pais and uf_plano (the plan's state in lower case).
     """
     planos = planos if planos is not None else reg.planos
-    scope = select_scope(reg.estabelecimentos, planos, reg.municipios)
+    scope = materialize(select_scope(reg.estabelecimentos, planos, reg.municipios))
     out = enrich(scope, reg).withColumn("uf_plano", F.lower("uf"))
     return out.select("nome_plano", *FULL_REPORT_COLUMNS, *EXTRA_COLUMNS)
 

@@ -29,7 +29,7 @@ from segmenta.plans import reports as rep
 from segmenta.plans import snapshots as snap
 from segmenta.plans.monthly_run import MONTHLY_PARTITIONS, run_plan_reports
 from segmenta.plans.sinks import read_report, replace_plan_partitions
-from segmenta.session import new_output_dir
+from segmenta.session import materialize, new_output_dir
 from segmenta.sources.headcount import read_headcount, read_reasons
 from segmenta.sources.registry import Registry, load_registry
 from segmenta.sources.staging import read_staged_establishments, stage_registry
@@ -47,8 +47,10 @@ def _enriched(spark: SparkSession, folder: str) -> tuple[Registry, DataFrame]:
     return reg, enr.enriched_establishments(reg)
 
 
-def _scope(reg: Registry) -> DataFrame:
-    return scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
+def _scope(reg: Registry, reused: bool = False) -> DataFrame:
+    """The plans' scope; materialized once when the caller reads it more than once."""
+    out = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
+    return materialize(out) if reused else out
 
 
 # --- The four plan reports ------------------------------------------------------------
@@ -139,7 +141,7 @@ def snapshot_merge_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the registry as typed Parquet and read back the de-duplicated establishments."""
-    reg = registry(spark, folder)
+    reg = load_registry(spark, folder, verify=True)
     paths = stage_registry(reg, new_output_dir(spark, "staged_registry"))
     return read_staged_establishments(spark, paths["estabelecimentos"])
 
@@ -221,7 +223,7 @@ def partner_rows(spark: SparkSession, folder: str) -> DataFrame:
 def partner_count(spark: SparkSession, folder: str) -> DataFrame:
     """The reports' qtd_socios per plan and root."""
     reg = registry(spark, folder)
-    return partners.partner_count(_scope(reg), reg.socios)
+    return partners.partner_count(_scope(reg, reused=True), reg.socios)
 
 
 def partner_count_exact(spark: SparkSession, folder: str) -> DataFrame:

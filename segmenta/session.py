@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around. AQE re-plans joins from measured sizes,
 # splits skewed join partitions and coalesces small shuffle partitions.
@@ -43,3 +43,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the work folder, for one run of `name`."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared work folder and return a DataFrame reading it.
+
+    Used where one intermediate (such as a plan scope) feeds several
+    branches of a plan: the source tables are scanned once instead of once
+    per branch, and the lineage is cut, so a lost executor recomputes from
+    the written files rather than from the registry.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -40,18 +40,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
+               options: dict[str, str] | None = None, verify: bool = False) -> DataFrame:
     """Read one registry table stored at `path` and bind it to its declared schema.
 
-    Parquet footers give the stored columns; CSV is read with a header and no
-    type inference (every column text), then bound by header name.
+    Parquet is read with the declared schema directly (no footer inference;
+    columns bind by name). With `verify`, the stored columns are checked
+    first and a missing declared column fails the read. CSV is read with a
+    header and no type inference (every column text), then bound by name.
     """
     reader = spark.read.options(**(options or {}))
     if fmt == "csv":
         df = reader.option("header", "true").option("inferSchema", "false").csv(path)
-    else:
-        df = reader.format(fmt).load(path)
-    return conform(df, name)
+        return conform(df, name)
+    if verify:
+        return conform(reader.format(fmt).load(path), name)
+    return reader.schema(TABLE_SCHEMAS[name]).format(fmt).load(path)
 
 
 @dataclass
@@ -83,26 +86,28 @@ REQUIRED = ["estabelecimentos", "empresas", "simples", "socios", "municipios", "
 OPTIONAL = ["rais", "snapshot", "planos", "paises"]
 
 
-def _read_optional(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+def _read_optional(spark: SparkSession, path: str, name: str, verify: bool) -> DataFrame | None:
     try:
-        return read_table(spark, path, name)
+        return read_table(spark, path, name, verify=verify)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
 
 
-def load_registry(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Registry:
+def load_registry(spark: SparkSession, folder: str, tables: list[str] | None = None,
+                  verify: bool = False) -> Registry:
     """Load the registry stored as ``{folder}/{table}.parquet``.
 
     `tables` limits which optional tables are read; required tables are always
-    bound lazily (nothing is scanned until an action runs).
+    bound lazily (nothing is scanned until an action runs). `verify` checks
+    every stored table for its declared columns.
     """
     values: dict[str, DataFrame | None] = {}
     for name in REQUIRED:
-        values[name] = read_table(spark, f"{folder}/{name}.parquet", name)
+        values[name] = read_table(spark, f"{folder}/{name}.parquet", name, verify=verify)
     for name in OPTIONAL:
         path = f"{folder}/{name}.parquet"
         wanted = tables is None or name in tables
-        values[name] = _read_optional(spark, path, name) if wanted else None
+        values[name] = _read_optional(spark, path, name, verify) if wanted else None
     return Registry(**values)
