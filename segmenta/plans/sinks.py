@@ -63,16 +63,17 @@ def replace_plan_partitions(report: DataFrame, path: str, partition_by: list[str
 
     `covered` holds one row per plan of the run with the partition values
     (every column of `partition_by`). Returns per covered plan the number of
-    rows written, as (partition columns..., rows).
+    rows written, as (partition columns..., rows). The counts come from the
+    report itself (one aggregation pass, its size bounded by the number of
+    plans), so a plan that now has no rows is known before its old partition
+    is emptied.
     """
     spark = report.sparkSession
-    write_partitions(report, path, partition_by)
-    written = (spark.read.schema(report.schema).parquet(path)
-               .join(covered, partition_by, "left_semi")
-               .groupBy(*partition_by).agg(F.count(F.lit(1)).alias("rows")))
+    written = report.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("rows"))
     counts = covered.select(*partition_by).distinct().join(written, partition_by, "left") \
         .select(*partition_by, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     counted = counts.collect()
+    write_partitions(report, path, partition_by)
     empty = [{c: r[c] for c in partition_by} for r in counted if r["rows"] == 0]
     empty_partitions(spark, path, report.schema, partition_by, empty)
     return spark.createDataFrame(counted, counts.schema)
