@@ -61,9 +61,11 @@ def decode_labels(df: DataFrame, motivos: DataFrame) -> DataFrame:
     """
     out = df.withColumn("motivo_int", reason_code("motivo_situacao")) \
         .join(_reasons(motivos), "motivo_int", "left")
-    capital = truncate_capital("capital_social_texto")
-    porte = title_case("porte_texto")
-    mei = mei_flag("razao_social")
+    # Values used by several columns are computed once in their own projection.
+    out = out.withColumns({"capital_num": truncate_capital("capital_social_texto"),
+                           "porte_tc": title_case("porte_texto"),
+                           "mei_flag": mei_flag("razao_social")})
+    capital, porte, mei = F.col("capital_num"), F.col("porte_tc"), F.col("mei_flag")
     return out.withColumns({
         "situacao": title_case("situacao"),
         "matriz_filial": title_case("matriz_filial"),

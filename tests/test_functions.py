@@ -123,3 +123,13 @@ def test_check_digits_match_python(spark):
     assert got[0] is True and got[1] is False
     assert one_col(spark, ["1122233300018", "1122233300018A", None, "11222333000181"], well_formed) == \
         [False, False, False, True]
+
+
+def test_fast_title_case_equals_run_by_run_version(spark):
+    from segmenta.functions.labels import title_case_by_runs
+    # Made-up labels covering separators, digits, blanks, accents and non-Latin-1 letters.
+    words = ["XIQUE-XIQUE", "(abc", "1ABC", "a\tb", "ǆemal", "ß", "--x--y", "İSTANBUL", "o'neil-smith d'arc",
+             "日本語 text", "SANTA BÁRBARA D'OESTE", "x y", "Ⅻ roman", None, "", "   "]
+    df = spark.createDataFrame([(w,) for w in words], "v string")
+    rows = df.select(title_case("v").alias("a"), title_case_by_runs("v").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
