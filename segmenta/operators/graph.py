@@ -5,8 +5,8 @@ jumping: every round each root takes the smallest label among itself and its
 neighbours, then jumps to its label's label. Rounds repeat until no label
 changes; pointer jumping keeps the number of rounds near the logarithm of the
 graph's diameter. Each round is a few joins and combinable aggregations, and
-the labels are checkpointed to the shared work folder so lineage stays short
-and a lost executor costs one round at most.
+the labels are written to the shared work folder each round so lineage stays
+short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.session import work_dir
+from segmenta.session import materialize
 
 
 def partner_edges(socios: DataFrame) -> DataFrame:
@@ -33,12 +33,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     `edges` must hold both directions of every edge. Only vertices with an
     edge appear. Raises if the labels have not settled after `max_rounds`.
     """
-    work_dir(edges.sparkSession)
     edges = edges.select("src", "dst")
     labels = (edges.groupBy("src")
               .agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "vertex"))
-    labels = labels.checkpoint()
+    labels = materialize(labels, "components")
     for _ in range(max_rounds):
         # Smallest label seen among neighbours.
         spread = (edges.join(labels.withColumnRenamed("vertex", "dst"), "dst")
@@ -52,7 +51,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                   .select(F.col("v.vertex").alias("vertex"),
                           F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label")))
                           .alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, "components")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

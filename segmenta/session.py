@@ -45,13 +45,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared work folder and return a DataFrame reading it.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet under the shared work folder and return a DataFrame reading it.
 
     Used where one intermediate (such as a plan scope) feeds several
     branches of a plan: the source tables are scanned once instead of once
-    per branch, and the lineage is cut, so a lost executor recomputes from
-    the written files rather than from the registry.
+    per branch, and the lineage is cut, so a lost executor re-reads the
+    written files rather than recomputing from the registry. A single write
+    computes `df` exactly once (a reliable RDD checkpoint would compute it
+    twice: once for the action and once for the checkpoint files).
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,8 +2,9 @@
 
 Rows carry a bucket number (a hash of a key column modulo a fixed count) and
 the table is partitioned by it. An upsert reads only the buckets a batch
-touches, merges the batch in, cuts the lineage with a reliable checkpoint,
-and replaces exactly those bucket folders with dynamic partition overwrite.
+touches, merges the batch in, writes the merged rows once to the shared work
+folder (cutting the lineage, so the folder can be overwritten), and replaces
+exactly those bucket folders with dynamic partition overwrite.
 Replaying the same batch gives the same folders, so a stream restarted from
 its checkpoint neither loses nor doubles rows.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmenta.plans.sinks import empty_partitions, write_partitions
-from segmenta.session import work_dir
+from segmenta.session import materialize
 
 BUCKET = "bucket"
 
@@ -46,8 +47,7 @@ def touched_buckets(df: DataFrame) -> list[int]:
 
 def replace_buckets(table: DataFrame, path: str, buckets: list[int]) -> None:
     """Make `table` the new content of buckets `buckets` at `path` (emptied when it has none)."""
-    work_dir(table.sparkSession)
-    frozen = table.checkpoint()
+    frozen = materialize(table, "bucket_stage")
     write_partitions(frozen, path, [BUCKET])
     present = set(touched_buckets(frozen))
     empty = [{BUCKET: str(b)} for b in buckets if b not in present]
