@@ -1,12 +1,12 @@
 """Company groups: connected components of the root graph formed by corporate partners.
 
-Components are found by distributed min-label propagation with pointer
-jumping: every round each root takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Rounds repeat until no label
-changes; pointer jumping keeps the number of rounds near the logarithm of the
-graph's diameter. Each round is a few joins and combinable aggregations, and
-the labels are written to the shared work folder each round so lineage stays
-short and a lost executor costs one round at most.
+Components are found by distributed min-label hooking with pointer jumping:
+every round each root and its current label take the smallest label seen
+across its edges, then every root jumps to its label's label. Rounds repeat
+until no label changes; hooking trees and jumping keep the number of rounds
+small even on long chains. Each round is a few joins and combinable
+aggregations, and the labels are written to the shared work folder each
+round so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -31,7 +31,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, label) where label is the smallest vertex of the vertex's component.
 
     `edges` must hold both directions of every edge. Only vertices with an
-    edge appear. Raises if the labels have not settled after `max_rounds`.
+    edge appear. Each round, for every edge (u, v), both u and u's current
+    label take v's label as a candidate (hooking whole label trees onto
+    smaller ones, as in Shiloach-Vishkin), every vertex keeps its smallest
+    candidate, and then jumps to its label's label. Labels stay vertices of
+    the same component and only decrease, so at the fixed point every vertex
+    holds its component's smallest vertex. Raises if the labels have not
+    settled after `max_rounds`.
     """
     edges = edges.select("src", "dst")
     labels = (edges.groupBy("src")
@@ -39,12 +45,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
               .withColumnRenamed("src", "vertex"))
     labels = materialize(labels, "components")
     for _ in range(max_rounds):
-        # Smallest label seen among neighbours.
-        spread = (edges.join(labels.withColumnRenamed("vertex", "dst"), "dst")
-                  .groupBy("src").agg(F.min("label").alias("nlabel"))
-                  .withColumnRenamed("src", "vertex"))
-        merged = (labels.join(spread, "vertex", "left")
-                  .select("vertex", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
+        ends = (edges.join(labels.select(F.col("vertex").alias("src"), F.col("label").alias("ls")), "src")
+                .join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("ld")), "dst"))
+        candidates = (ends.select(F.col("src").alias("vertex"), F.col("ld").alias("label"))
+                      .unionByName(ends.select(F.col("ls").alias("vertex"), F.col("ld").alias("label")))
+                      .unionByName(labels))
+        merged = candidates.groupBy("vertex").agg(F.min("label").alias("label"))
         # Pointer jumping: take the label of the label.
         jumped = (merged.alias("v")
                   .join(merged.alias("p"), F.col("v.label") == F.col("p.vertex"), "left")
