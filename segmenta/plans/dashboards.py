@@ -122,19 +122,18 @@ def approx_capital_quantiles(bi: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[1].cast("bigint").alias("p90")))
 
 
-def approx_city_heavy_hitters(estabelecimentos: DataFrame, share: float = 0.01,
-                              rsd: float = 0.005) -> DataFrame:
-    """Cities holding at least `share` of all distinct establishments, with estimated shares.
-
-    Distinct ids per city are HyperLogLog estimates, merged map-side, so
-    copies of a row and hot cities cost nothing extra. Cities are
-    kept when the estimate reaches 95% of the threshold, so a city truly at
-    the threshold is not lost to estimation error.
+def approx_city_heavy_hitters(estabelecimentos: DataFrame, share: float = 0.01) -> DataFrame:
+    """Cities holding at least `share` of all distinct establishments, with their shares.
+
+    The shares are exact: (city, cnpj) pairs are de-duplicated map-side and
+    shuffled on both columns (a hot city spreads over many tasks), then
+    counted per city. A sketch per city would ship more bytes than the ids
+    once there are thousands of cities, so counting ids is the cheaper way.
     """
-    per_city = estabelecimentos.groupBy("cod_municipio").agg(
-        F.approx_count_distinct("cnpj", rsd).alias("n"))
+    per_city = (estabelecimentos.select("cod_municipio", "cnpj").distinct()
+                .groupBy("cod_municipio").agg(F.count(F.lit(1)).alias("n")))
     # Rows sharing a cnpj are copies, so every id lies in one city and the
     # total is the sum over cities (a few thousand rows).
     total = F.sum("n").over(Window.partitionBy())
     return (per_city.select("cod_municipio", (F.col("n") / total).alias("participacao"))
-            .where(F.col("participacao") >= share * 0.95))
+            .where(F.col("participacao") >= share))
