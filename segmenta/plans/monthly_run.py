@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.dates import month_label
+from segmenta.functions.dates import month_label, report_window
 from segmenta.plans import reports as rep
 from segmenta.plans.enriched import enriched_establishments
 from segmenta.plans.sinks import replace_plan_partitions
@@ -52,6 +52,24 @@ def _with_keys(report: DataFrame, run_month: str | None) -> DataFrame:
     return out
 
 
+def _report_counts(enriched: DataFrame, snapshot: DataFrame, as_of) -> DataFrame:
+    """Rows of each report per plan, all four counted in one pass over the enriched table."""
+    lo, hi = report_window(as_of)
+    previous = rep.previously_active(snapshot, month_label(as_of, -1)).withColumn("before", F.lit(True))
+    flagged = enriched.select("nome_plano", "cnpj", "situacao", "data_inicio_ativ",
+                              F.lower("uf_plano_src").alias("uf_plano")) \
+        .join(previous, ["nome_plano", "cnpj"], "left")
+    per_plan = flagged.groupBy("uf_plano", "nome_plano").agg(
+        F.count(F.lit(1)).alias("full"),
+        F.count(F.when(rep.is_active(), 1)).alias("bi"),
+        F.count(F.when(F.col("data_inicio_ativ").between(F.lit(lo), F.lit(hi)), 1)).alias("new_companies"),
+        F.count(F.when(~rep.is_active() & F.col("before"), 1)).alias("newly_inactive"))
+    stacked = F.explode(F.array(*[F.struct(F.lit(k).alias("report"), F.col(k).alias("rows"))
+                                  for k in REPORT_KINDS]))
+    return per_plan.select("uf_plano", "nome_plano", stacked.alias("c")) \
+        .select("c.report", "uf_plano", "nome_plano", "c.rows")
+
+
 def run_plan_reports(reg: Registry, out_dir: str, as_of: dt.date | str = rep.DEFAULT_AS_OF,
                      planos: DataFrame | None = None,
                      on_written: Callable[[str], None] | None = None) -> DataFrame:
@@ -82,14 +100,21 @@ def run_plan_reports(reg: Registry, out_dir: str, as_of: dt.date | str = rep.DEF
         "newly_inactive": (_with_keys(rep.newly_inactive(full, snapshot, as_of), month),
                            MONTHLY_PARTITIONS, month),
     }
+    counted = _report_counts(enriched, snapshot, as_of)
+    # One small job; the result has four rows per plan.
+    counts = spark.createDataFrame(counted.collect(), counted.schema)
     results = []
     for kind in REPORT_KINDS:
         df, parts, run_month = reports[kind]
-        counts = replace_plan_partitions(df, f"{out_dir}/{kind}", parts, _covered(planos, run_month))
+        kind_counts = counts.where(F.col("report") == kind).select("uf_plano", "nome_plano", "rows")
+        if run_month is not None:
+            kind_counts = kind_counts.withColumn("run_month", F.lit(run_month))
+        written = replace_plan_partitions(df, f"{out_dir}/{kind}", parts, _covered(planos, run_month),
+                                          counts=kind_counts)
         if run_month is None:
-            counts = counts.withColumn("run_month", F.lit(None).cast("string"))
-        results.append(counts.select(F.lit(kind).alias("report"), "nome_plano", "uf_plano",
-                                     "run_month", "rows"))
+            written = written.withColumn("run_month", F.lit(None).cast("string"))
+        results.append(written.select(F.lit(kind).alias("report"), "nome_plano", "uf_plano",
+                                      "run_month", "rows"))
         if on_written is not None:
             on_written(kind)
     out = results[0]

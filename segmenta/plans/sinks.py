@@ -58,25 +58,26 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def replace_plan_partitions(report: DataFrame, path: str, partition_by: list[str],
-                            covered: DataFrame) -> DataFrame:
+                            covered: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Write `report` so every covered plan's partition is replaced, also when it has no rows.
 
     `covered` holds one row per plan of the run with the partition values
     (every column of `partition_by`). Returns per covered plan the number of
     rows written, as (partition columns..., rows). The counts come from the
     report itself (one aggregation pass, its size bounded by the number of
-    plans), so a plan that now has no rows is known before its old partition
-    is emptied.
+    plans) unless the caller passes them as `counts` (same columns), so a plan
+    that now has no rows is known before its old partition is emptied.
     """
     spark = report.sparkSession
-    written = report.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("rows"))
-    counts = covered.select(*partition_by).distinct().join(written, partition_by, "left") \
+    if counts is None:
+        counts = report.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("rows"))
+    per_plan = covered.select(*partition_by).distinct().join(counts, partition_by, "left") \
         .select(*partition_by, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-    counted = counts.collect()
+    counted = per_plan.collect()
     write_partitions(report, path, partition_by)
     empty = [{c: r[c] for c in partition_by} for r in counted if r["rows"] == 0]
     empty_partitions(spark, path, report.schema, partition_by, empty)
-    return spark.createDataFrame(counted, counts.schema)
+    return spark.createDataFrame(counted, per_plan.schema)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
