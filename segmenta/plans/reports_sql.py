@@ -170,3 +170,93 @@ NEWLY_INACTIVE_SQL = ENRICHED_ESTABLISHMENTS_CTE + (
     f"SELECT {_FULL} FROM enriched_bi e WHERE situacao IS DISTINCT FROM 'Ativa' AND EXISTS ("
     "SELECT 1 FROM snapshot s WHERE s.run_month = '2024-09' AND s.situacao = 'Ativa' "
     "AND s.nome_plano = e.nome_plano AND s.cnpj = e.cnpj)")
+
+_PREVIOUS = ("(SELECT DISTINCT nome_plano, cnpj, situacao FROM snapshot WHERE run_month = '2024-09')")
+
+PREVIOUS_SNAPSHOT_SCAN_SQL = f"SELECT nome_plano, cnpj, situacao FROM {_PREVIOUS}"
+
+SNAPSHOT_MERGE_LATEST_SQL = """
+WITH last AS (SELECT nome_plano, cnpj, max(run_month) AS run_month FROM snapshot GROUP BY ALL)
+SELECT l.nome_plano, l.cnpj, min(s.situacao) AS situacao, l.run_month
+FROM last l JOIN snapshot s USING (nome_plano, cnpj, run_month)
+GROUP BY l.nome_plano, l.cnpj, l.run_month
+"""
+
+STATUS_TRANSITIONS_SQL = ENRICHED_ESTABLISHMENTS_CTE + f"""
+SELECT p.nome_plano, p.situacao AS situacao_anterior, e.situacao AS situacao_atual,
+       count(DISTINCT p.cnpj) AS estabelecimentos
+FROM {_PREVIOUS} p JOIN enriched_bi e ON e.nome_plano = p.nome_plano AND e.cnpj = p.cnpj
+GROUP BY ALL
+"""
+
+REACTIVATED_ESTABLISHMENTS_SQL = ENRICHED_ESTABLISHMENTS_CTE + f"""
+SELECT p.nome_plano, p.cnpj, p.situacao AS situacao_anterior
+FROM {_PREVIOUS} p
+WHERE p.situacao IS NOT NULL AND p.situacao <> 'Ativa' AND EXISTS (
+    SELECT 1 FROM enriched_bi e WHERE e.nome_plano = p.nome_plano AND e.cnpj = p.cnpj AND e.situacao = 'Ativa')
+"""
+
+VANISHED_ESTABLISHMENTS_SQL = ENRICHED_ESTABLISHMENTS_CTE + f"""
+SELECT p.nome_plano, p.cnpj, p.situacao AS situacao_anterior
+FROM {_PREVIOUS} p
+WHERE NOT EXISTS (SELECT 1 FROM enriched_bi e WHERE e.nome_plano = p.nome_plano AND e.cnpj = p.cnpj)
+"""
+
+PLAN_SUMMARY_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+, prev AS (SELECT DISTINCT nome_plano, cnpj FROM snapshot WHERE run_month = '2024-09' AND situacao = 'Ativa')
+SELECT p.nome_plano, p.uf,
+    (SELECT count(*) FROM enriched_bi e WHERE e.nome_plano = p.nome_plano) AS estabelecimentos,
+    (SELECT count(*) FROM enriched_bi e WHERE e.nome_plano = p.nome_plano AND e.situacao = 'Ativa') AS ativos,
+    (SELECT count(*) FROM enriched_bi e WHERE e.nome_plano = p.nome_plano
+        AND e.data_inicio_ativ BETWEEN DATE '2024-08-15' AND DATE '2024-09-15') AS novas,
+    (SELECT count(*) FROM enriched_bi e JOIN prev v ON v.nome_plano = e.nome_plano AND v.cnpj = e.cnpj
+        WHERE e.nome_plano = p.nome_plano AND e.situacao IS DISTINCT FROM 'Ativa') AS recem_inativas,
+    (SELECT count(DISTINCT cnpj_basico) FROM enriched_bi e WHERE e.nome_plano = p.nome_plano) AS raizes
+FROM planos p
+"""
+
+MONTHLY_OPENINGS_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+SELECT nome_plano, strftime(data_inicio_ativ, '%Y-%m') AS mes, count(*) AS aberturas,
+       count(*) FILTER (WHERE situacao = 'Ativa') AS ativas
+FROM enriched_bi WHERE data_inicio_ativ IS NOT NULL GROUP BY ALL
+"""
+
+BI_CAPITAL_BAND_COUNTS_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+SELECT nome_plano, faixa_capital_social, min(ordenando_capital_social) AS ordenando_capital_social,
+       count(*) AS estabelecimentos, sum(capital_social) AS capital_total
+FROM enriched_bi WHERE situacao = 'Ativa' GROUP BY nome_plano, faixa_capital_social
+"""
+
+BI_HEADCOUNT_BAND_COUNTS_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+SELECT nome_plano, empregados_porte_BI, count(*) AS estabelecimentos,
+       count(numero_empregados_rais_2021) AS com_rais, sum(numero_empregados_rais_2021) AS empregados_rais
+FROM enriched_bi WHERE situacao = 'Ativa' GROUP BY ALL
+"""
+
+BI_CITY_ACTIVITY_COUNTS_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+SELECT nome_plano, municipio, cnae_fiscal, count(*) AS estabelecimentos,
+       count(*) FILTER (WHERE mei = 'Sim') AS mei
+FROM enriched_bi WHERE situacao = 'Ativa' GROUP BY ALL
+"""
+
+TOP_ACTIVITIES_PER_PLAN_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+SELECT nome_plano, posicao, cnae_fiscal, cnae, estabelecimentos FROM (
+    SELECT nome_plano, cnae_fiscal, max(cnae) AS cnae, count(*) AS estabelecimentos,
+           CAST(row_number() OVER (PARTITION BY nome_plano
+                ORDER BY count(*) DESC, cnae_fiscal ASC NULLS LAST) AS INTEGER) AS posicao
+    FROM enriched_bi WHERE situacao = 'Ativa' GROUP BY nome_plano, cnae_fiscal)
+WHERE posicao <= 10
+"""
+
+LARGEST_COMPANIES_PER_PLAN_SQL = ENRICHED_ESTABLISHMENTS_CTE + """
+, roots AS (
+    SELECT nome_plano, cnpj_basico, max(razao_social) AS razao_social, max(capital_social) AS capital_social
+    FROM enriched_bi WHERE capital_social IS NOT NULL GROUP BY ALL),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY nome_plano ORDER BY capital_social DESC, cnpj_basico)
+           AS INTEGER) AS posicao FROM roots),
+rows_per_root AS (SELECT nome_plano, cnpj_basico, count(*) AS estabelecimentos FROM enriched_bi GROUP BY ALL)
+SELECT r.nome_plano, r.posicao, r.cnpj_basico, r.razao_social, r.capital_social, c.estabelecimentos
+FROM ranked r JOIN rows_per_root c USING (nome_plano, cnpj_basico)
+WHERE r.posicao <= 20
+"""
