@@ -33,16 +33,25 @@ def describe(df: DataFrame, lookup: DataFrame, code: str, name: str) -> DataFram
     return df.join(lookup.select(F.col("id").alias(code), F.col("descricao").alias(name)), code, "left")
 
 
-def establishment_enrichment(scope: DataFrame, reg: Registry) -> DataFrame:
+def establishment_enrichment(scope: DataFrame, reg: Registry, narrow: bool = True) -> DataFrame:
     """Raw enrichment of scope rows: one output row per input row, nothing decoded.
 
     Adds the company's stored columns, the six simples columns, and the
     descriptions cnae, natureza_juridica, municipio and qualificacao_responsavel.
-    The opening date is parsed; every other value is stored text.
+    The opening date is parsed; every other value is stored text. With
+    `narrow`, the company and simples tables are first semi-joined to the
+    scope's roots: Spark broadcasts the roots when they are small, so only
+    matching company rows are shuffled, and otherwise the semi-join's
+    partitioning on cnpj_basico is reused by the enrichment join.
     """
+    companies = company_columns(reg.empresas)
     simples = reg.simples.select(*SIMPLES_COLUMNS)
+    if narrow:
+        roots = scope.select("cnpj_basico").distinct()
+        companies = companies.join(roots, "cnpj_basico", "left_semi")
+        simples = simples.join(roots, "cnpj_basico", "left_semi")
     out = (scope
-           .join(company_columns(reg.empresas), "cnpj_basico", "left")
+           .join(companies, "cnpj_basico", "left")
            .join(simples, "cnpj_basico", "left"))
     out = describe(out, reg.cnaes, "cnae_fiscal", "cnae")
     out = describe(out, reg.naturezas_juridicas, "natureza_juridica_codigo", "natureza_juridica")

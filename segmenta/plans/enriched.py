@@ -104,7 +104,7 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
         partners = partners.join(scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
     summary = _partner_columns(partner_summary(partners), reg.qualificacoes)
 
-    raw = establishment_enrichment(scope, reg)
+    raw = establishment_enrichment(scope, reg, narrow=narrow)
     out = raw.join(summary, "cnpj_basico", "left")
     if partner_count == "report":
         branches = branches_per_root(scope)
