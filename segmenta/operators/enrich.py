@@ -60,11 +60,13 @@ def establishment_enrichment(scope: DataFrame, reg: Registry, narrow: bool = Tru
     lead = ["nome_plano"] if "nome_plano" in scope.columns else []
     estab = [parse_opening_date("data_inicio_ativ").alias("data_inicio_ativ")
              if c == "data_inicio_ativ" else F.col(c) for c in ESTABELECIMENTOS_COLUMNS]
+    # Columns the caller added to the scope rows are carried through at the end.
+    carried = [c for c in scope.columns if c not in ESTABELECIMENTOS_COLUMNS and c != "nome_plano"]
     return out.select(
         *lead, *estab,
         "razao_social", "natureza_juridica_codigo", "qualif_resp", "capital_social_texto",
         "porte_texto", "ente_federativo", *SIMPLES_COLUMNS[1:],
-        "cnae", "natureza_juridica", "municipio", "qualificacao_responsavel")
+        "cnae", "natureza_juridica", "municipio", "qualificacao_responsavel", *carried)
 
 
 def decode_countries(df: DataFrame, paises: DataFrame | None, column: str = "pais") -> DataFrame:

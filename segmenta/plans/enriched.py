@@ -104,7 +104,14 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
         partners = partners.join(scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
     summary = _partner_columns(partner_summary(partners), reg.qualificacoes)
 
-    raw = establishment_enrichment(scope, reg, narrow=narrow)
+    # The headcount joins on cnpj first: a scope de-duplicated on cnpj is
+    # already partitioned that way, so the wide rows are shuffled once more
+    # only, for the company-level joins on cnpj_basico.
+    if reg.rais is not None:
+        counted = attach_headcount(scope, reg.rais, narrow=narrow)
+    else:
+        counted = scope.withColumn("numero_empregados_rais_2021", F.lit(None).cast("bigint"))
+    raw = establishment_enrichment(counted, reg, narrow=narrow)
     out = raw.join(summary, "cnpj_basico", "left")
     if partner_count == "report":
         branches = branches_per_root(scope)
@@ -112,10 +119,6 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
             "qtd_socios", report_partner_count(F.col("estabelecimentos"), F.col("qtd_socios_real")))
     else:
         out = out.withColumn("qtd_socios", F.coalesce("qtd_socios_real", F.lit(0)).cast("bigint"))
-    if reg.rais is not None:
-        out = attach_headcount(out, reg.rais, narrow=narrow)
-    else:
-        out = out.withColumn("numero_empregados_rais_2021", F.lit(None).cast("bigint"))
     out = decode_labels(out, reg.motivos)
     out = decode_countries(out, reg.paises)
     out = out.withColumn("empregados_both_BI",
