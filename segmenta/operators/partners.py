@@ -96,9 +96,11 @@ def partner_rows(scope: DataFrame, socios: DataFrame, qualificacoes: DataFrame)
     """One row per plan, in-scope establishment and distinct partner of its company.
 
     A root without partners gives one row with null partner columns. The
-    partner's role is decoded as qualificacao_socio_descricao.
+    partner's role is decoded as qualificacao_socio_descricao. Partners are
+    narrowed to the scope's roots before they are de-duplicated.
     """
-    partners = distinct_partners(socios).drop("cnpj")
+    roots = scope.select("cnpj_basico").distinct()
+    partners = distinct_partners(socios.join(roots, "cnpj_basico", "left_semi")).drop("cnpj")
     roles = qualificacoes.select(F.col("id").alias("qualificacao_socio"),
                                  F.col("descricao").alias("qualificacao_socio_descricao"))
     out = (scope.select("nome_plano", "cnpj", "cnpj_basico")
