@@ -83,9 +83,9 @@ def report_partner_count(branches: F.Column, partners: F.Column) -> F.Column:
 
 def partner_count(scope: DataFrame, socios: DataFrame) -> DataFrame:
     """qtd_socios per plan and root with in-scope establishments."""
-    per_root = distinct_partners(socios).join(
-        scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi"
-    ).groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("p"))
+    roots = scope.select("cnpj_basico").distinct()
+    per_root = distinct_partners(socios.join(roots, "cnpj_basico", "left_semi")) \
+        .groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("p"))
     return (branches_per_root(scope)
             .join(per_root, "cnpj_basico", "left")
             .select("nome_plano", "cnpj_basico",
@@ -120,8 +120,8 @@ def roots_without_partner(scope: DataFrame, socios: DataFrame) -> DataFrame:
 def multi_branch_roots(scope: DataFrame, socios: DataFrame) -> DataFrame:
     """Roots with two or more in-scope establishments in one plan, with both partner counts."""
     multi = branches_per_root(scope).where(F.col("estabelecimentos") >= 2)
-    real = distinct_partners(socios).join(multi.select("cnpj_basico").distinct(), "cnpj_basico",
-                                          "left_semi") \
+    roots = multi.select("cnpj_basico").distinct()
+    real = distinct_partners(socios.join(roots, "cnpj_basico", "left_semi")) \
         .groupBy("cnpj_basico").agg(F.count(F.lit(1)).alias("socios_reais"))
     return (multi.join(real, "cnpj_basico", "left")
             .select("nome_plano", "cnpj_basico",

@@ -26,9 +26,7 @@ from segmenta.functions.labels import decode_yes_no, title_case
 from segmenta.functions.mei import mei_flag
 from segmenta.operators.enrich import decode_countries, establishment_enrichment
 from segmenta.operators.headcount import attach_headcount
-from segmenta.operators.partners import (
-    branches_per_root, distinct_partners, partner_summary, report_partner_count,
-)
+from segmenta.operators.partners import branches_per_root, partner_summary, report_partner_count
 from segmenta.operators.scope import select_scope
 from segmenta.schemas import FULL_REPORT_COLUMNS
 from segmenta.session import materialize
@@ -99,10 +97,10 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
     `narrow` semi-joins the partner and headcount tables to the scope's keys
     first, which pays off when the scope is a small part of the registry.
     """
-    partners = distinct_partners(reg.socios)
+    socios = reg.socios
     if narrow:
-        partners = partners.join(scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
-    summary = _partner_columns(partner_summary(partners), reg.qualificacoes)
+        socios = socios.join(scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
+    summary = _partner_columns(partner_summary(socios), reg.qualificacoes)
 
     # The headcount joins on cnpj first: a scope de-duplicated on cnpj is
     # already partitioned that way, so the wide rows are shuffled once more
