@@ -341,7 +341,7 @@ def headcount_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign establishments with their country code and, when a country lookup exists, its name."""
-    reg = registry(spark, folder)
+    reg = load_registry(spark, folder, tables=["paises"])
     foreign = reg.estabelecimentos.where(F.col("cod_pais").isNotNull()) \
         .select("cnpj", "cod_pais", "nm_cidade_exterior").dropDuplicates(["cnpj"])
     return decode_countries(foreign, reg.paises)

@@ -84,6 +84,9 @@ class Registry:
 REQUIRED = ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
             "naturezas_juridicas", "qualificacoes", "motivos"]
 OPTIONAL = ["rais", "snapshot", "planos", "paises"]
+# Optional tables read unless the caller names others; the country lookup is
+# read only on request.
+DEFAULT_OPTIONAL = ["rais", "snapshot", "planos"]
 
 
 def _read_optional(spark: SparkSession, path: str, name: str, verify: bool) -> DataFrame | None:
@@ -99,15 +102,17 @@ def load_registry(spark: SparkSession, folder: str, tables: list[str] | None = N
                   verify: bool = False) -> Registry:
     """Load the registry stored as ``{folder}/{table}.parquet``.
 
-    `tables` limits which optional tables are read; required tables are always
+    `tables` names the optional tables to read (default: rais, snapshot and
+    planos; a missing one is None); required tables are always
     bound lazily (nothing is scanned until an action runs). `verify` checks
     every stored table for its declared columns.
     """
     values: dict[str, DataFrame | None] = {}
     for name in REQUIRED:
         values[name] = read_table(spark, f"{folder}/{name}.parquet", name, verify=verify)
+    wanted_tables = DEFAULT_OPTIONAL if tables is None else tables
     for name in OPTIONAL:
         path = f"{folder}/{name}.parquet"
-        wanted = tables is None or name in tables
+        wanted = name in wanted_tables
         values[name] = _read_optional(spark, path, name, verify) if wanted else None
     return Registry(**values)
