@@ -45,8 +45,7 @@ def resolve_cities(planos: DataFrame, municipios: DataFrame) -> DataFrame:
     several ids; the scope's state test separates them later.
     """
     cities = plan_cities(planos)
-    return (cities.join(F.broadcast(municipios.select(F.col("descricao").alias("cidade"), "id")),
-                        "cidade", "inner")
+    return (cities.join(municipios.select(F.col("descricao").alias("cidade"), "id"), "cidade", "inner")
             .select("nome_plano", "cidade", "id")
             .distinct())
 
@@ -54,9 +53,8 @@ def resolve_cities(planos: DataFrame, municipios: DataFrame) -> DataFrame:
 def plan_city_keys(planos: DataFrame, municipios: DataFrame) -> DataFrame:
     """Distinct (nome_plano, uf, cod_municipio) of the plans' resolved cities."""
     cities = plan_cities(planos)
-    return (cities.join(F.broadcast(municipios.select(F.col("descricao").alias("cidade"),
-                                                      F.col("id").alias("cod_municipio"))),
-                        "cidade", "inner")
+    return (cities.join(municipios.select(F.col("descricao").alias("cidade"),
+                                          F.col("id").alias("cod_municipio")), "cidade", "inner")
             .select("nome_plano", "uf", "cod_municipio")
             .distinct())
 
@@ -165,10 +163,9 @@ def plan_validation(planos: DataFrame, municipios: DataFrame, cnaes: DataFrame)
     """
     cities = planos.select("nome_plano", F.explode("cidades").alias("item"))
     acts = planos.select("nome_plano", F.explode("cnaes").alias("item"))
-    unknown_city = (cities.join(F.broadcast(municipios.select(F.col("descricao").alias("item"))),
-                                "item", "left_anti")
+    unknown_city = (cities.join(municipios.select(F.col("descricao").alias("item")), "item", "left_anti")
                     .select("nome_plano", F.lit("cidade_desconhecida").alias("tipo"), "item"))
-    unknown_act = (acts.join(F.broadcast(cnaes.select(F.col("id").alias("item"))), "item", "left_anti")
+    unknown_act = (acts.join(cnaes.select(F.col("id").alias("item")), "item", "left_anti")
                    .select("nome_plano", F.lit("cnae_desconhecido").alias("tipo"), "item"))
     repeated = (cities.withColumn("lista", F.lit("cidades"))
                 .unionByName(acts.withColumn("lista", F.lit("cnaes")))
