@@ -11,6 +11,9 @@ rows, which dynamic overwrite alone would leave untouched.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +36,39 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .parquet(path))
 
 
+def _partitions_with_files(spark: SparkSession, path: str, schema: T.StructType,
+                           partition_by: list[str]) -> set[tuple]:
+    """Partition values (as text) of the folders under `path` that hold data files."""
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return set()
+        raise
+    found = set()
+    depth = len(partition_by)
+    for f in files:
+        # File URIs end in <col>=<value>/.../<file>; values carry Spark's path
+        # escaping inside the URI's own percent-encoding, so both are undone.
+        values = {}
+        for segment in f.split("/")[-depth - 1:-1]:
+            key, _, value = unquote(segment).partition("=")
+            values[unquote(key)] = unquote(value)
+        found.add(tuple(values.get(c) for c in partition_by))
+    return found
+
+
 def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: list[str], specs: list[dict[str, str]]) -> None:
     """Empty the partitions named by `specs` (partition column -> value) under `path`.
 
-    Uses an external table over the folder and a static partition overwrite
-    with no rows; dropping that table afterwards leaves the data in place.
+    Only partitions that hold files are touched (none, on a folder's first
+    run). Uses an external table over the folder and a static partition
+    overwrite with no rows; dropping that table afterwards leaves the data in
+    place.
     """
+    present = _partitions_with_files(spark, path, schema, partition_by)
+    specs = [spec for spec in specs if tuple(spec[c] for c in partition_by) in present]
     if not specs:
         return
     name = f"segmenta_sink_{uuid.uuid4().hex}"

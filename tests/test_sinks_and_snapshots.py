@@ -131,3 +131,17 @@ def test_jdbc_ranges_cover_every_root_once():
 
     for v in roots:
         assert sum(holds(p, v) for p in preds) == 1, v
+
+
+def test_emptying_handles_escaped_partition_values(spark):
+    # Made-up plan names holding characters that partition paths escape.
+    schema = "nome_plano string, cnpj string, uf_plano string"
+    names = ["a/b=c", "d'e f", "São-João%"]
+    path = fresh_dir() + "/r"
+    first = spark.createDataFrame([(n, str(i), "ba") for i, n in enumerate(names)], schema)
+    covered = spark.createDataFrame([(n, "ba") for n in names], "nome_plano string, uf_plano string")
+    replace_plan_partitions(first, path, ["uf_plano", "nome_plano"], covered)
+    second = spark.createDataFrame([("d'e f", "9", "ba")], schema)
+    replace_plan_partitions(second, path, ["uf_plano", "nome_plano"], covered)
+    back = read_report(spark, path, first.schema).select(*first.columns)
+    assert [tuple(r) for r in back.collect()] == [("d'e f", "9", "ba")]
