@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.operators.joins import bounded_local
+from segmenta.operators.joins import MAX_BROADCAST_ROWS, bounded_local
 
 SCOPE_KEYS = ["uf", "cod_municipio", "cnae_fiscal"]
 
@@ -88,17 +88,19 @@ def prefilter(estabelecimentos: DataFrame, rows: list | None,
     return out
 
 
-def select_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame) -> DataFrame:
+def select_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame,
+                 max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every (plan, establishment) pair in scope, all stored columns plus nome_plano.
 
     One row per (nome_plano, cnpj): repeated input rows count once (rows that
     share a cnpj are copies). An establishment in two overlapping plans gives
     two rows. The plan-key table is computed once and broadcast behind a row
-    bound; the registry is scanned once with literal state and activity
+    bound (`max_keys`; beyond it the keys are joined by a shuffle join and no
+    literal filters are added); the registry is scanned once with literal state and activity
     filters pushed to the scan, filtered map-side by the key join, and only
     the in-scope rows are shuffled for the de-duplication.
     """
-    keys, rows = bounded_local(plan_keys(planos, municipios))
+    keys, rows = bounded_local(plan_keys(planos, municipios), max_keys)
     scoped = prefilter(estabelecimentos, rows).join(keys, SCOPE_KEYS, "inner")
     return scoped.dropDuplicates(["nome_plano", "cnpj"])
 

@@ -175,3 +175,10 @@ def test_partner_groups_match_union_find(spark):
     exp = {v: (min(m), len(m)) for m in comps.values() if len(m) >= 2 for v in m}
     got = {x.cnpj_basico: (x.grupo, x.tamanho) for x in q.partner_company_groups(spark, data_dir(folder)).collect()}
     assert got == exp
+
+
+def test_scope_beyond_the_broadcast_bound_is_the_same(spark):
+    reg = load_registry(spark, data_dir("sf0.01"))
+    bounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
+    unbounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios, max_keys=0)
+    assert sorted(bounded.collect()) == sorted(unbounded.select(*bounded.columns).collect())
