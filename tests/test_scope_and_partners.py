@@ -182,3 +182,24 @@ def test_scope_beyond_the_broadcast_bound_is_the_same(spark):
     bounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
     unbounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios, max_keys=0)
     assert sorted(bounded.collect()) == sorted(unbounded.select(*bounded.columns).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_secondary_activity_scope_matches_brute_force(spark, folder):
+    t = frames(folder)
+    estab = t["estabelecimentos"].drop_duplicates("cnpj")
+    exp = {}
+    for p in t["planos"].itertuples():
+        ids = set(t["municipios"][t["municipios"].descricao.isin(list(p.cidades))].id)
+        codes = set(p.cnaes)
+        rows = estab[(estab.uf == p.uf) & estab.cod_municipio.isin(ids)]
+        for r in rows.itertuples():
+            items = [] if r.cnae_fiscal_secundaria is None else \
+                [x.strip() for x in r.cnae_fiscal_secundaria.split(",") if x.strip()]
+            primary = r.cnae_fiscal in codes
+            secondary = any(x in codes for x in items)
+            if primary or secondary:
+                exp[(p.nome_plano, r.cnpj)] = (primary, secondary)
+    got = {(r.nome_plano, r.cnpj): (r.by_primary, r.by_secondary)
+           for r in q.secondary_activity_scope(spark, data_dir(folder)).collect()}
+    assert got == exp
