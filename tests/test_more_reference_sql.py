@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, data_dir
 from segmenta import queries as q
+from segmenta.functions import columns_sql as C
 from segmenta.operators import scope_sql as S
 from segmenta.plans import reports_sql as R
 
@@ -45,3 +46,20 @@ CASES = [
 def test_job_equals_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), sql, d)
+
+
+COLUMN_CASES = [
+    (q.opening_date_parse, C.OPENING_DATE_PARSE_SQL),
+    (q.capital_bands, C.CAPITAL_BANDS_SQL),
+    (q.headcount_band, C.HEADCOUNT_BAND_SQL),
+    (q.label_normalization, C.LABEL_NORMALIZATION_SQL),
+    (q.root_branch_summary, C.ROOT_BRANCH_SUMMARY_SQL),
+    (q.state_capital_band_distribution, C.STATE_CAPITAL_BAND_DISTRIBUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", COLUMN_CASES, ids=[c[0].__name__ for c in COLUMN_CASES])
+def test_column_job_equals_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    assert_same_rows(job(spark, d), sql, d)
