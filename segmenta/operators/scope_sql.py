@@ -115,3 +115,52 @@ SELECT CASE WHEN regexp_matches(e.razao_social, '...[0-9]{3}.[0-9]{3}') THEN 'Si
 FROM empresas e LEFT JOIN simples s ON s.cnpj_basico = e.cnpj_basico
 GROUP BY ALL
 """
+
+BEST_HEADCOUNT_SQL = _PLAN_KEYS + """
+, bands AS (
+    SELECT cnpj_basico,
+        CASE WHEN regexp_matches(razao_social, '...[0-9]{3}.[0-9]{3}') THEN '00 (MEI)'
+             WHEN tc = 'Micro Empresa' THEN '01 a 09 (Micro Empresa)'
+             WHEN tc = 'Pequeno Porte' THEN '10 a 49 (Pequeno porte)'
+             WHEN tc = 'Demais' THEN 'acima de 50 (Demais)' END AS band
+    FROM (SELECT cnpj_basico, razao_social,
+                 array_to_string(list_transform(regexp_extract_all(porte, '(\\p{L}+|\\P{L}+)'),
+                     lambda x: upper(x[1]) || lower(x[2:])), '') AS tc FROM empresas))
+SELECT s.nome_plano, s.cnpj, b.band AS empregados_porte_BI, r.n AS numero_empregados_rais_2021,
+       coalesce(CAST(r.n AS VARCHAR), b.band) AS empregados_both_BI
+FROM scope s LEFT JOIN bands b ON b.cnpj_basico = s.cnpj_basico
+LEFT JOIN (SELECT cnpj, max(qtd_vinculos_ativos) AS n FROM rais GROUP BY cnpj) r ON r.cnpj = s.cnpj
+"""
+
+SECONDARY_ACTIVITY_EXPLODE_SQL = """
+WITH items AS (
+    SELECT cnpj, cnae_fiscal, trim(x.item) AS code, x.pos
+    FROM (SELECT DISTINCT cnpj, cnae_fiscal, cnae_fiscal_secundaria FROM estabelecimentos),
+         LATERAL (SELECT unnest(string_split(cnae_fiscal_secundaria, ',')) AS item,
+                         generate_subscripts(string_split(cnae_fiscal_secundaria, ','), 1) AS pos) x
+), kept AS (
+    SELECT cnpj, cnae_fiscal, code, row_number() OVER (PARTITION BY cnpj ORDER BY pos) AS position
+    FROM items WHERE code <> ''
+)
+SELECT cnpj, code AS cnae_secundario, CAST(min(position) AS INTEGER) AS posicao,
+       coalesce(max(code = cnae_fiscal), false) AS principal
+FROM kept GROUP BY cnpj, code
+"""
+
+PLAN_VALIDATION_SQL = """
+WITH c AS (SELECT nome_plano, unnest(cidades) AS item FROM planos),
+a AS (SELECT nome_plano, unnest(cnaes) AS item FROM planos)
+SELECT DISTINCT nome_plano, 'cidade_desconhecida' AS tipo, item FROM c
+    WHERE item NOT IN (SELECT descricao FROM municipios)
+UNION SELECT DISTINCT nome_plano, 'cnae_desconhecido', item FROM a WHERE item NOT IN (SELECT id FROM cnaes)
+UNION SELECT nome_plano, 'item_repetido', item FROM c GROUP BY ALL HAVING count(*) > 1
+UNION SELECT nome_plano, 'item_repetido', item FROM a GROUP BY ALL HAVING count(*) > 1
+UNION SELECT nome_plano, 'lista_vazia', 'cidades' FROM planos WHERE coalesce(len(cidades), 0) = 0
+UNION SELECT nome_plano, 'lista_vazia', 'cnaes' FROM planos WHERE coalesce(len(cnaes), 0) = 0
+"""
+
+DUPLICATE_ROWS_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {t}) AS linhas, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distintas, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repetidas"
+    for t in ["estabelecimentos", "empresas", "simples", "socios", "rais", "snapshot"])

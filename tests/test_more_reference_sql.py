@@ -26,6 +26,10 @@ CASES = [
     (q.mei_flag, S.MEI_FLAG_SQL),
     (q.status_reason, S.STATUS_REASON_SQL),
     (q.mei_status_consistency, S.MEI_STATUS_CONSISTENCY_SQL),
+    (q.best_headcount, S.BEST_HEADCOUNT_SQL),
+    (q.secondary_activity_explode, S.SECONDARY_ACTIVITY_EXPLODE_SQL),
+    (q.plan_validation, S.PLAN_VALIDATION_SQL),
+    (q.duplicate_rows_audit, S.DUPLICATE_ROWS_AUDIT_SQL),
     (q.previous_snapshot_scan, R.PREVIOUS_SNAPSHOT_SCAN_SQL),
     (q.snapshot_merge_latest, R.SNAPSHOT_MERGE_LATEST_SQL),
     (q.status_transitions, R.STATUS_TRANSITIONS_SQL),
