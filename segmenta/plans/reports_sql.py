@@ -260,3 +260,27 @@ SELECT r.nome_plano, r.posicao, r.cnpj_basico, r.razao_social, r.capital_social,
 FROM ranked r JOIN rows_per_root c USING (nome_plano, cnpj_basico)
 WHERE r.posicao <= 20
 """
+
+
+def _registry_wide_cte() -> str:
+    """The enriched CTE without plans: every distinct establishment, true partner counts."""
+    cte = ENRICHED_ESTABLISHMENTS_CTE
+    swaps = [
+        ("""    SELECT DISTINCT k.nome_plano, e.*
+    FROM estabelecimentos e JOIN plan_keys k
+      ON e.uf = k.uf AND e.cod_municipio = k.cod_municipio AND e.cnae_fiscal = k.cnae_fiscal""",
+         """    SELECT DISTINCT CAST(NULL AS VARCHAR) AS nome_plano, e.* FROM estabelecimentos e"""),
+        ("""    SELECT nome_plano, cnpj_basico, count(*) AS qtd_socios FROM expanded GROUP BY ALL""",
+         """    SELECT cnpj_basico, count(*) AS qtd_socios FROM partners GROUP BY cnpj_basico"""),
+        ("""    LEFT JOIN qtd ON qtd.nome_plano = s.nome_plano AND qtd.cnpj_basico = s.cnpj_basico""",
+         """    LEFT JOIN qtd ON qtd.cnpj_basico = s.cnpj_basico"""),
+        ("""           qtd.qtd_socios, r.tipo_socio""", """           coalesce(qtd.qtd_socios, 0) AS qtd_socios, r.tipo_socio"""),
+    ]
+    for old, new in swaps:
+        assert old in cte, old
+        cte = cte.replace(old, new)
+    return cte
+
+
+REGISTRY_WIDE_ENRICHMENT_SQL = _registry_wide_cte() + "SELECT " + _FULL.replace("nome_plano, ", "", 1) \
+    + " FROM enriched_bi"

@@ -42,6 +42,7 @@ CASES = [
     (q.bi_city_activity_counts, R.BI_CITY_ACTIVITY_COUNTS_SQL),
     (q.top_activities_per_plan, R.TOP_ACTIVITIES_PER_PLAN_SQL),
     (q.largest_companies_per_plan, R.LARGEST_COMPANIES_PER_PLAN_SQL),
+    (q.registry_wide_enrichment, R.REGISTRY_WIDE_ENRICHMENT_SQL),
 ]
 
 
