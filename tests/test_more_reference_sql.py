@@ -27,6 +27,7 @@ CASES = [
     (q.status_reason, S.STATUS_REASON_SQL),
     (q.mei_status_consistency, S.MEI_STATUS_CONSISTENCY_SQL),
     (q.best_headcount, S.BEST_HEADCOUNT_SQL),
+    (q.establishment_enrichment, S.ESTABLISHMENT_ENRICHMENT_SQL),
     (q.secondary_activity_explode, S.SECONDARY_ACTIVITY_EXPLODE_SQL),
     (q.plan_validation, S.PLAN_VALIDATION_SQL),
     (q.duplicate_rows_audit, S.DUPLICATE_ROWS_AUDIT_SQL),
