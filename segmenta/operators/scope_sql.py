@@ -204,3 +204,30 @@ LEFT JOIN naturezas_juridicas nj ON nj.id = em.natureza_juridica
 LEFT JOIN municipios mu ON mu.id = s.cod_municipio
 LEFT JOIN qualificacoes q ON q.id = em.qualif_resp
 """
+
+UNMATCHED_CODES_SQL = """
+SELECT 'estabelecimentos.cnae_fiscal' AS fonte, cnae_fiscal AS codigo, count(DISTINCT cnpj) AS linhas
+FROM estabelecimentos WHERE cnae_fiscal <> '' AND cnae_fiscal NOT IN (SELECT id FROM cnaes) GROUP BY ALL
+UNION ALL
+SELECT 'estabelecimentos.cod_municipio', cod_municipio, count(DISTINCT cnpj)
+FROM estabelecimentos WHERE cod_municipio <> '' AND cod_municipio NOT IN (SELECT id FROM municipios)
+GROUP BY ALL
+UNION ALL
+SELECT 'estabelecimentos.motivo_situacao', motivo_situacao, count(DISTINCT cnpj)
+FROM estabelecimentos
+WHERE motivo_situacao <> '' AND coalesce(
+    (CASE WHEN regexp_full_match(motivo_situacao, '[0-9]+') THEN TRY_CAST(motivo_situacao AS BIGINT) END)
+    NOT IN (SELECT motivo_situacao FROM motivos), true)
+GROUP BY ALL
+UNION ALL
+SELECT 'empresas.natureza_juridica', natureza_juridica, count(DISTINCT cnpj_basico)
+FROM empresas WHERE natureza_juridica <> '' AND natureza_juridica NOT IN (SELECT id FROM naturezas_juridicas)
+GROUP BY ALL
+UNION ALL
+SELECT 'empresas.qualif_resp', qualif_resp, count(DISTINCT cnpj_basico)
+FROM empresas WHERE qualif_resp <> '' AND qualif_resp NOT IN (SELECT id FROM qualificacoes) GROUP BY ALL
+UNION ALL
+SELECT 'socios.qualificacao_socio', qualificacao_socio, count(*)
+FROM (SELECT DISTINCT * FROM socios)
+WHERE qualificacao_socio <> '' AND qualificacao_socio NOT IN (SELECT id FROM qualificacoes) GROUP BY ALL
+"""

@@ -31,6 +31,7 @@ CASES = [
     (q.secondary_activity_explode, S.SECONDARY_ACTIVITY_EXPLODE_SQL),
     (q.plan_validation, S.PLAN_VALIDATION_SQL),
     (q.duplicate_rows_audit, S.DUPLICATE_ROWS_AUDIT_SQL),
+    (q.unmatched_codes, S.UNMATCHED_CODES_SQL),
     (q.previous_snapshot_scan, R.PREVIOUS_SNAPSHOT_SCAN_SQL),
     (q.snapshot_merge_latest, R.SNAPSHOT_MERGE_LATEST_SQL),
     (q.status_transitions, R.STATUS_TRANSITIONS_SQL),
