@@ -231,3 +231,29 @@ SELECT 'socios.qualificacao_socio', qualificacao_socio, count(*)
 FROM (SELECT DISTINCT * FROM socios)
 WHERE qualificacao_socio <> '' AND qualificacao_socio NOT IN (SELECT id FROM qualificacoes) GROUP BY ALL
 """
+
+
+def _check_digit(expr: str, n: int, weights: list[int]) -> str:
+    w = "[" + ", ".join(str(x) for x in weights) + "]"
+    total = f"list_sum(list_transform(generate_series(1, {n}), lambda i: CAST(substr({expr}, i, 1) AS INTEGER) * {w}[i]))"
+    return f"(CASE WHEN {total} % 11 < 2 THEN 0 ELSE 11 - {total} % 11 END)"
+
+
+def _failure(expr: str, parts_ok: str) -> str:
+    d13 = _check_digit(expr, 12, [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])
+    d14 = _check_digit(expr, 13, [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])
+    return (f"CASE WHEN NOT coalesce(regexp_full_match({expr}, '[0-9]{{14}}'), false) THEN 'length' "
+            f"WHEN NOT ({parts_ok}) THEN 'parts' "
+            f"WHEN {d13} <> CAST(substr({expr}, 13, 1) AS INTEGER) "
+            f"OR {d14} <> CAST(substr({expr}, 14, 1) AS INTEGER) THEN 'check_digits' END")
+
+
+CNPJ_CHECK_DIGIT_VALIDATION_SQL = f"""
+SELECT DISTINCT 'estabelecimentos' AS tabela, cnpj,
+       {_failure("cnpj", "cnpj IS NOT DISTINCT FROM cnpj_basico || cnpj_ordem || cnpj_dv")} AS motivo
+FROM estabelecimentos
+WHERE {_failure("cnpj", "cnpj IS NOT DISTINCT FROM cnpj_basico || cnpj_ordem || cnpj_dv")} IS NOT NULL
+UNION ALL
+SELECT 'rais', cnpj, {_failure("cnpj", "true")} FROM (SELECT DISTINCT cnpj FROM rais)
+WHERE {_failure("cnpj", "true")} IS NOT NULL
+"""

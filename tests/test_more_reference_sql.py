@@ -32,6 +32,7 @@ CASES = [
     (q.plan_validation, S.PLAN_VALIDATION_SQL),
     (q.duplicate_rows_audit, S.DUPLICATE_ROWS_AUDIT_SQL),
     (q.unmatched_codes, S.UNMATCHED_CODES_SQL),
+    (q.cnpj_check_digit_validation, S.CNPJ_CHECK_DIGIT_VALIDATION_SQL),
     (q.previous_snapshot_scan, R.PREVIOUS_SNAPSHOT_SCAN_SQL),
     (q.snapshot_merge_latest, R.SNAPSHOT_MERGE_LATEST_SQL),
     (q.status_transitions, R.STATUS_TRANSITIONS_SQL),
