@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import packing, quality, secrets, simple8b, toxicity
+from segmenta.llm import contamination, packing, quality, secrets, similar, simple8b, toxicity
 from segmenta.llm.training import fold
 from segmenta.session import new_output_dir
 
@@ -50,3 +50,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in any document."""
+    return contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component under links of five-word shingle similarity of 0.75 or more."""
+    return similar.link_components(_table(spark, folder, "documents"))
