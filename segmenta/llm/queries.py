@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import contamination, packing, quality, secrets, similar, simple8b, toxicity
+from segmenta.llm import (contamination, lines, packing, pages, passages, quality, secrets, similar, simple8b,
+                          toxicity)
 from segmenta.llm.training import fold
 from segmenta.session import new_output_dir
 
@@ -60,3 +61,18 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component under links of five-word shingle similarity of 0.75 or more."""
     return similar.link_components(_table(spark, folder, "documents"))
+
+
+def line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and repetition counts of every document, and whether it passes the quality rules."""
+    return lines.judge(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

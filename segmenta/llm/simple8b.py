@@ -122,13 +122,17 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document in the files at `path`.
 
     `start` is the number of ids of all documents before it. Only one count per
-    chunk of documents is summed up in order; the ids are decoded in parallel.
+    file is summed up in a single task; the ids are decoded in parallel.
     """
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
-    # Chunks of one file that begin with the same id keep the order in which they were written.
-    place = F.struct("first_doc", F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    chunks = files.select(place.alias("chunk"), "n_ids")
-    starts = chunks.select("chunk", (F.sum("n_ids").over(Window.orderBy("chunk")) - F.col("n_ids")).alias("chunk_start"))
+    file, row = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    chunks = files.select(file, row, "first_doc", "n_ids")
+    # Ids before each file, then before each chunk of the file.
+    totals = chunks.groupBy("file").agg(F.min(F.struct("first_doc", "file")).alias("place"), F.sum("n_ids").alias("n"))
+    before = totals.select("file", (F.sum("n").over(Window.orderBy("place")) - F.col("n")).alias("before"))
+    within = F.sum("n_ids").over(Window.partitionBy("file").orderBy("row")) - F.col("n_ids")
+    starts = (chunks.withColumn("within", within).join(before, "file")
+              .select("file", "row", (F.col("before") + F.col("within")).alias("chunk_start")))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,6 +147,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(raw[a * 4:b * 4]) for a, b in
                                            zip((ends - sizes).tolist(), ends.tolist())], pa.int64())})
 
-    return (files.withColumn("chunk", place).join(starts, "chunk")
+    return (files.select("*", file, row).join(starts, ["file", "row"])
             .select("chunk_start", "doc_ids", "doc_tokens", "words", "block_words", "escapes")
             .mapInArrow(decoded, "doc_id long, start long, n_tokens long, ids_crc32 long"))
