@@ -8,10 +8,11 @@ link to a member if it overlaps enough with the union, so few groups are ever op
 and compared member by member.
 
 Of each document only its rarest shingles need to stand in the matrix: two
-sets with a Jaccard similarity of t share at least one among the first
-(1 - t) n + 1 of their n elements in any fixed order. Shingles known to be
-frequent come last in that order, so passages that many documents share
-rarely bring groups together. The order changes the work, never the result.
+sets with a Jaccard similarity of t share at least s among the first
+(1 - t) n + s of their n elements in any fixed order. With s a fixed part of n,
+documents that merely have a passage in common don't reach the bound. Shingles
+known to be frequent come last in that order, so passages that many documents
+share rarely bring groups together. The order changes the work, never the result.
 """
 
 from __future__ import annotations
@@ -29,11 +30,15 @@ from segmenta.session import materialize
 
 # Sets link when 100 * shared >= 75 * union.
 PERCENT = 75
+# The matrix has so many more tokens of a set of n that linking sets share n // SHARED_PART + 1 there.
+SHARED_PART = 12
 GROUP_MEMBERS = 256       # a group holds no more; the next alike document starts another of the same root
 OPEN_GROUPS = 8           # groups of one bucket that a document is held against; the matrix finds the rest
 COUNTED_SHINGLES = 4 << 20
 FREQUENT_FROM, FREQUENT_MOST = 8, 1 << 20
 HOT_KEY, HOT_PART, HOT_MOST = 1000, 500, 10_000
+# Groups meet a hub with which they share so many of the smallest hashes of their first documents.
+SKETCH, SKETCH_SHARED = 8, 3
 BROADCAST_ROWS = 200_000
 
 
@@ -117,20 +122,21 @@ class _Group:
         at = np.searchsorted(frequent, shingles)
         often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
         ordered = np.concatenate([shingles[~often], shingles[often]])
-        smaller = n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
-        larger = n - -(-PERCENT * n // 100) + 1
+        smaller = n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1 + n // SHARED_PART
+        larger = n - -(-PERCENT * n // 100) + 1 + n // SHARED_PART
         self.near.append(ordered[:smaller])
         self.far.append(ordered[smaller:larger])
 
     def column(self) -> tuple:
         near = distinct_sorted(np.concatenate(self.near)) if self.near else np.zeros(0, np.uint64)
         far = distinct_sorted(np.concatenate(self.far)) if self.far else near
-        return (None, None, self.doc, self.root, self.least, self.most, near.view(np.int64),
-                np.setdiff1d(far, near, assume_unique=True).view(np.int64))
+        return (None, self.members, self.doc, self.root, self.least, self.most, near.view(np.int64),
+                np.setdiff1d(far, near, assume_unique=True).view(np.int64), self.first[:SKETCH].view(np.int64))
 
 
-GROUPED = ("doc_id long, n_shingles long, group long, root long, least long, most long, "
-           "near array<long>, far array<long>")
+# `size` is the number of a document's shingles, or of a group's members.
+GROUPED = ("doc_id long, size long, group long, root long, least long, most long, "
+           "near array<long>, far array<long>, sketch array<long>")
 
 
 def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, int]]) -> DataFrame:
@@ -158,8 +164,8 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
         last, open_groups, out = None, [], []
 
         def written() -> pa.RecordBatch:
-            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 2
-            names = ["doc_id", "n_shingles", "group", "root", "least", "most", "near", "far"]
+            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 3
+            names = ["doc_id", "size", "group", "root", "least", "most", "near", "far", "sketch"]
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
         for batch in batches:
@@ -171,12 +177,14 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
                         out += [g.column() for g in open_groups if g.members]
                         last, open_groups = key, []
                     group = next((g for g in open_groups if links(g.first, shingles)), None)
-                    if group is None or group.members >= GROUP_MEMBERS:
-                        if group is not None:
-                            open_groups.remove(group)
-                            out.append(group.column())
-                        group = _Group(doc, group and group.root, shingles)
+                    if group is None:
+                        group = _Group(doc, None, shingles)
                         open_groups.append(group)
+                    elif group.members >= GROUP_MEMBERS or group.members == 0:
+                        # A full group, or a visitor's: the next one has the same root and first set.
+                        if group.members:
+                            out.append(group.column())
+                        open_groups[open_groups.index(group)] = group = _Group(doc, group.root, group.first)
                         if len(open_groups) > OPEN_GROUPS:
                             closed = open_groups.pop(1)  # the first stays: crowded buckets share it
                             if closed.members:
@@ -184,7 +192,7 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
                     if not guest:
                         if len(shingles):
                             group.add(shingles, frequent)
-                        out.append((doc, len(shingles), group.doc, group.root, None, None, None, None))
+                        out.append((doc, len(shingles), group.doc, group.root, None, None, None, None, None))
                 if len(out) >= 2000:
                     yield written()
                     out = []
@@ -197,8 +205,30 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
             .mapInArrow(grouping, GROUPED))
 
 
+def _hub_pairs(columns: DataFrame) -> DataFrame:
+    """Each group with the smallest root among those that share enough of its sketch: at most a few pairs a group."""
+    sketch = columns.select("group", "root", "size", F.explode("sketch").alias("token"))
+    hubs = sketch.groupBy("token").agg(F.min("root").alias("hub"), F.max("root").alias("last")).where("hub < last")
+    return (sketch.join(hubs, "token").where(F.col("root") != F.col("hub"))
+            .groupBy("group", "root", "hub").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= SKETCH_SHARED)
+            .select(F.col("group").alias("query"), F.col("root").alias("query_root"),
+                    F.col("hub").alias("target"), F.col("hub").alias("target_root")))
+
+
+def _checked_broadcast(rows: DataFrame) -> DataFrame:
+    """The written table `rows`, to be broadcast if it is small."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """(root, label) of the roots that have a link."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return connected_components(both).withColumnRenamed("vertex", "root")
+
+
 def _candidate_groups(columns: DataFrame) -> DataFrame:
-    """(query, query_root, target, target_root): groups of different roots whose columns share a token."""
+    """(query, query_root, target, target_root): groups of different roots whose columns share enough tokens."""
     tokens = columns.select(
         "group", "root", F.explode(F.concat(
             F.transform("near", lambda t: F.struct(t.alias("token"), F.lit(True).alias("near"))),
@@ -207,26 +237,31 @@ def _candidate_groups(columns: DataFrame) -> DataFrame:
     a, b = tokens.alias("a"), tokens.alias("b")
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root"))
                     & (F.col("a.near") | F.col("b.near")))
-             .select(F.col("a.group").alias("query"), F.col("b.group").alias("target")).distinct())
-    sizes = columns.select("group", "root", "least", "most")
+             .groupBy(F.col("a.group").alias("query"), F.col("b.group").alias("target"))
+             .agg(F.count(F.lit(1)).alias("shared")))
+    sizes = columns.groupBy("group").agg(F.first("root").alias("root"), F.min("least").alias("least"),
+                                         F.max("most").alias("most"), F.sum("size").alias("size"))
     side = lambda name: sizes.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}")
-                                                                    for c in ("root", "least", "most")])
+                                                                    for c in ("root", "least", "most", "size")])
+    few = F.col("query_size") <= F.col("target_size")
+    pick = lambda a, b, name: F.when(few, F.col(a)).otherwise(F.col(b)).alias(name)
     return (pairs.join(side("query"), "query").join(side("target"), "target")
             .where((100 * F.col("query_most") >= PERCENT * F.col("target_least"))
-                   & (100 * F.col("target_most") >= PERCENT * F.col("query_least")))
-            .select("query", "query_root", "target", "target_root"))
+                   & (100 * F.col("target_most") >= PERCENT * F.col("query_least"))
+                   & (F.col("shared") > F.floor(F.least("query_least", "target_least") / SHARED_PART)))
+            .select(pick("query", "target", "query"), pick("query_root", "target_root", "query_root"),
+                    pick("target", "query", "target"), pick("target_root", "query_root", "target_root")))
 
 
 def _linked_roots(docs: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(src, dst) roots with linking documents: the query group's documents are held against the opened target."""
+    """(src, dst) roots with linking documents: those of the smaller group are held against the opened target."""
     wanted = (candidates.select("target", F.lit(0).alias("role"), F.col("target").alias("group"),
                                 F.col("target_root").alias("root")).distinct()
               .unionByName(candidates.select("target", F.lit(1).alias("role"), F.col("query").alias("group"),
                                              F.col("query_root").alias("root"))))
     wanted = materialize(wanted.join(members.select("group", "doc_id"), "group")
                          .select("target", "role", "root", "doc_id"), "opened")
-    few = wanted.count() <= BROADCAST_ROWS
-    texts = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("target", "role", "root", "text")
+    texts = docs.join(_checked_broadcast(wanted), "doc_id").select("target", "role", "root", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, sets, union, root, found = None, [], None, 0, set()
@@ -267,11 +302,17 @@ def link_components(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent, hot = _frequencies(docs)
     grouped = materialize(_grouped(docs, frequent, hot), "grouped")
-    members = grouped.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "group", "root")
-    candidates = materialize(_candidate_groups(grouped.where(F.col("doc_id").isNull())), "candidates")
-    edges = materialize(_linked_roots(docs, members, candidates), "links")
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = connected_components(both).withColumnRenamed("vertex", "root")
+    members = (grouped.where(F.col("doc_id").isNotNull())
+               .select("doc_id", F.col("size").alias("n_shingles"), "group", "root"))
+    columns = grouped.where(F.col("doc_id").isNull())
+    firsts = columns.select("group", F.col("group").alias("doc_id")).distinct()
+    near = materialize(_linked_roots(docs, firsts, _hub_pairs(columns)), "links")
+    joined = materialize(_components(near), "labels")
+    relabelled = (columns.join(_checked_broadcast(joined), "root", "left")
+                  .withColumn("root", F.coalesce("label", "root")))
+    candidates = materialize(_candidate_groups(relabelled), "candidates")
+    edges = near.unionByName(materialize(_linked_roots(docs, members, candidates), "links"))
+    labels = _components(edges)
     roots = (members.groupBy("root").agg(F.min("doc_id").alias("least")).join(labels, "root", "left")
              .select("root", "least", F.coalesce("label", "root").alias("label")))
     named = roots.groupBy("label").agg(F.min("least").alias("component_id"))
