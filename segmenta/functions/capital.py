@@ -25,7 +25,7 @@ CAPITAL_BANDS: list[tuple[int | None, str]] = [
 UNKNOWN_BAND = "Não informado"
 UNKNOWN_RANK = 13
 
-_DECIMAL = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+_DECIMAL = r"^([+-]?)([0-9]*)(\.[0-9]*)?\z"
 
 
 def _col(c: Column | str) -> Column:

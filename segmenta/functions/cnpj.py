@@ -27,7 +27,7 @@ def _check_digit(c: Column, weights: list[int]) -> Column:
 
 def well_formed(c: Column | str) -> Column:
     """True when the id is exactly 14 ASCII digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]{14}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]{14}\z"), F.lit(False))
 
 
 def check_digits_valid(c: Column | str) -> Column:

@@ -16,10 +16,10 @@ def reason_code(c: Column | str) -> Column:
     Only text made of ASCII digits converts; null, empty or other text gives null.
     """
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def is_ascii_digits(c: Column | str, length: int | None = None) -> Column:
     """True when the text is made of ASCII digits only (of `length` digits if given)."""
     n = "+" if length is None else "{%d}" % length
-    return _col(c).rlike(f"^[0-9]{n}$")
+    return _col(c).rlike(rf"^[0-9]{n}\z")

@@ -19,7 +19,7 @@ from segmenta.session import materialize
 
 def partner_edges(socios: DataFrame) -> DataFrame:
     """Undirected (src, dst) root pairs linked by a corporate partner, both directions, distinct."""
-    linked = (socios.where((F.col("tipo_socio") == "1") & F.col("cnpj_cpf_socio").rlike("^[0-9]{14}$"))
+    linked = (socios.where((F.col("tipo_socio") == "1") & F.col("cnpj_cpf_socio").rlike(r"^[0-9]{14}\z"))
               .select(F.col("cnpj_basico").alias("src"),
                       F.substring("cnpj_cpf_socio", 1, 8).alias("dst"))
               .where(F.col("src") != F.col("dst")))
@@ -27,7 +27,7 @@ def partner_edges(socios: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, label) where label is the smallest vertex of the vertex's component.
 
     `edges` must hold both directions of every edge. Only vertices with an
@@ -36,15 +36,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     smaller ones, as in Shiloach-Vishkin), every vertex keeps its smallest
     candidate, and then jumps to its label's label. Labels stay vertices of
     the same component and only decrease, so at the fixed point every vertex
-    holds its component's smallest vertex. Raises if the labels have not
-    settled after `max_rounds`.
+    holds its component's smallest vertex.
     """
     edges = edges.select("src", "dst")
     labels = (edges.groupBy("src")
               .agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "vertex"))
     labels = materialize(labels, "components")
-    for _ in range(max_rounds):
+    while True:
         ends = (edges.join(labels.select(F.col("vertex").alias("src"), F.col("label").alias("ls")), "src")
                 .join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("ld")), "dst"))
         candidates = (ends.select(F.col("src").alias("vertex"), F.col("ld").alias("label"))
@@ -63,7 +62,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def partner_company_groups(socios: DataFrame) -> DataFrame:

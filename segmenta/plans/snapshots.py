@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.plans.sinks import write_partitions
+from segmenta.plans.sinks import empty_partitions, write_partitions
 from segmenta.schemas import TABLE_SCHEMAS
 
 SNAPSHOT_COLUMNS = ["cnpj", "situacao", "nome_plano", "run_month"]
@@ -24,11 +24,15 @@ def init_store(snapshot: DataFrame, store: str) -> None:
 
 
 def publish(report: DataFrame, store: str, run_month: str) -> None:
-    """Write this run's statuses as month `run_month`, replacing that month if present.
+    """Write this run's statuses as month `run_month`, replacing that month if present, also by no rows.
 
     Other months' partitions are left as they are.
     """
-    write_partitions(snapshot_rows(report, run_month), store, ["run_month"])
+    rows = snapshot_rows(report, run_month)
+    if rows.isEmpty():
+        empty_partitions(report.sparkSession, store, rows.schema, ["run_month"], [{"run_month": run_month}])
+    else:
+        write_partitions(rows, store, ["run_month"])
 
 
 def read_store(spark, store: str) -> DataFrame:

@@ -84,9 +84,8 @@ class Registry:
 REQUIRED = ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
             "naturezas_juridicas", "qualificacoes", "motivos"]
 OPTIONAL = ["rais", "snapshot", "planos", "paises"]
-# Optional tables read unless the caller names others; the country lookup is
-# read only on request.
-DEFAULT_OPTIONAL = ["rais", "snapshot", "planos"]
+# Optional tables read unless the caller names others.
+DEFAULT_OPTIONAL = OPTIONAL
 
 
 def _read_optional(spark: SparkSession, path: str, name: str, verify: bool) -> DataFrame | None:

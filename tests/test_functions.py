@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.capital import CAPITAL_BANDS, capital_band, capital_band_rank, truncate_capital
 from segmenta.functions.cnpj import check_digits_valid, well_formed
-from segmenta.functions.codes import reason_code
+from segmenta.functions.codes import is_ascii_digits, reason_code
 from segmenta.functions.dates import month_label, parse_opening_date, report_window
 from segmenta.functions.headcount import best_headcount, headcount_band
 from segmenta.functions.labels import decode_yes_no, is_active_text, title_case
@@ -133,3 +133,10 @@ def test_fast_title_case_equals_run_by_run_version(spark):
     df = spark.createDataFrame([(w,) for w in words], "v string")
     rows = df.select(title_case("v").alias("a"), title_case_by_runs("v").alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_patterns_reject_a_trailing_line_break(spark):
+    df = spark.createDataFrame([("01\n", "10000\n", "11222333000181\n")], "code string, capital string, cnpj string")
+    row = df.select(is_ascii_digits("code").alias("code"), truncate_capital("capital").alias("capital"),
+                    is_ascii_digits("cnpj", 14).alias("cnpj")).first()
+    assert tuple(row) == (False, None, False)

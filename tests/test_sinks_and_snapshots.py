@@ -145,3 +145,12 @@ def test_emptying_handles_escaped_partition_values(spark):
     replace_plan_partitions(second, path, ["uf_plano", "nome_plano"], covered)
     back = read_report(spark, path, first.schema).select(*first.columns)
     assert [tuple(r) for r in back.collect()] == [("d'e f", "9", "ba")]
+
+
+def test_publishing_a_month_again_without_rows_empties_it(spark, tmp_path):
+    store = str(tmp_path / "store")
+    report = spark.createDataFrame([("1", "Ativa", "a")], "cnpj string, situacao string, nome_plano string")
+    snap.publish(report, store, "2024-08")
+    snap.publish(report, store, "2024-09")
+    snap.publish(report.limit(0), store, "2024-09")
+    assert [r.run_month for r in snap.read_store(spark, store).collect()] == ["2024-08"]
