@@ -5,7 +5,9 @@ share their smallest shingle hashes meet in one task, and each joins a group who
 first document it links to. For every group the union of its members' tokens is
 stored, one column of a matrix of tokens and groups. A query document can only
 link to a member if it overlaps enough with the union, so few groups are ever opened
-and compared member by member.
+and compared member by member. The union also stands as a bit map of about four
+bits a token: bits of one group that the other lacks are tokens which surely
+differ, and too many of them rule a pair out before any text is read.
 
 Of each document only its rarest shingles need to stand in the matrix: two
 sets with a Jaccard similarity of t share at least s among the first
@@ -52,6 +54,23 @@ def links(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
 
 
+def bit_map(shingles: np.ndarray, size: int) -> np.ndarray:
+    """`size` bytes (a power of two) with the bit of every shingle set."""
+    bits = np.zeros(8 * size, bool)
+    bits[(shingles & np.uint64(8 * size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def _folded(bits: np.ndarray, size: int) -> np.ndarray:
+    return bits if len(bits) == size else np.bitwise_or.reduce(bits.reshape(-1, size))
+
+
+def surely_apart(core: np.ndarray, union: np.ndarray) -> int:
+    """A number of tokens that every set behind `core` has and no set behind `union`: never too large."""
+    size = min(len(core), len(union))
+    return int(np.bitwise_count(_folded(core, size) & ~_folded(union, size)).sum())
+
+
 def _bucket_key(shingles: np.ndarray) -> int:
     """What alike documents mostly share: their two smallest shingle hashes."""
     return int(mix(shingles[:2] * np.uint64(3)).sum(dtype=np.uint64).view(np.int64))
@@ -113,12 +132,18 @@ class _Group:
         self.doc, self.root, self.first = doc, doc if root is None else root, shingles
         self.members, self.near, self.far = 0, [], []
         self.least = self.most = len(shingles)
+        self.union = self.core = None
 
     def add(self, shingles: np.ndarray, frequent: np.ndarray) -> None:
         """Note the member's first tokens: `near` suffice if it is the smaller of two sets, `far` come on top."""
         self.members += 1
         n = len(shingles)
         self.least, self.most = min(self.least, n), max(self.most, n)
+        if self.union is None:
+            self.union = self.core = bit_map(shingles, max(8, 1 << (n // 2).bit_length()))
+        else:
+            bits = bit_map(shingles, len(self.union))
+            self.union, self.core = self.union | bits, self.core & bits
         at = np.searchsorted(frequent, shingles)
         often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
         ordered = np.concatenate([shingles[~often], shingles[often]])
@@ -131,12 +156,13 @@ class _Group:
         near = distinct_sorted(np.concatenate(self.near)) if self.near else np.zeros(0, np.uint64)
         far = distinct_sorted(np.concatenate(self.far)) if self.far else near
         return (None, self.members, self.doc, self.root, self.least, self.most, near.view(np.int64),
-                np.setdiff1d(far, near, assume_unique=True).view(np.int64), self.first[:SKETCH].view(np.int64))
+                np.setdiff1d(far, near, assume_unique=True).view(np.int64), self.first[:SKETCH].view(np.int64),
+                self.union.tobytes(), self.core.tobytes() if self.members > 1 else None)
 
 
 # `size` is the number of a document's shingles, or of a group's members.
 GROUPED = ("doc_id long, size long, group long, root long, least long, most long, "
-           "near array<long>, far array<long>, sketch array<long>")
+           "near array<long>, far array<long>, sketch array<long>, union_bits binary, core_bits binary")
 
 
 def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, int]]) -> DataFrame:
@@ -164,8 +190,9 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
         last, open_groups, out = None, [], []
 
         def written() -> pa.RecordBatch:
-            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 3
-            names = ["doc_id", "size", "group", "root", "least", "most", "near", "far", "sketch"]
+            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 3 + [pa.binary()] * 2
+            names = ["doc_id", "size", "group", "root", "least", "most", "near", "far", "sketch",
+                     "union_bits", "core_bits"]
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
         for batch in batches:
@@ -192,7 +219,7 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
                     if not guest:
                         if len(shingles):
                             group.add(shingles, frequent)
-                        out.append((doc, len(shingles), group.doc, group.root, None, None, None, None, None))
+                        out.append((doc, len(shingles), group.doc, group.root, *[None] * 7))
                 if len(out) >= 2000:
                     yield written()
                     out = []
@@ -227,6 +254,26 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(both).withColumnRenamed("vertex", "root")
 
 
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups whose bit maps leave room for two members that link.
+
+    Linking sets a and b differ in at most (100 - p) / (100 + p) of |a| + |b| tokens.
+    Groups without a bit map (ids that stand on several rows) always pass.
+    """
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("most", "query_union_bits", "query_core_bits",
+                                                         "target_union_bits", "target_core_bits")]
+        kept = []
+        for most, a, a_core, b, b_core in zip(*columns):
+            if a is None or b is None:
+                kept.append(True)
+                continue
+            a, a_core, b, b_core = (np.frombuffer(x, np.uint8) for x in (a, a_core or a, b, b_core or b))
+            differ = surely_apart(a_core, b) + surely_apart(b_core, a)
+            kept.append((100 + PERCENT) * differ <= (100 - PERCENT) * most)
+        yield batch.select(["query", "query_root", "target", "target_root"]).filter(pa.array(kept, pa.bool_()))
+
+
 def _candidate_groups(columns: DataFrame) -> DataFrame:
     """(query, query_root, target, target_root): groups of different roots whose columns share enough tokens."""
     tokens = columns.select(
@@ -240,17 +287,22 @@ def _candidate_groups(columns: DataFrame) -> DataFrame:
              .groupBy(F.col("a.group").alias("query"), F.col("b.group").alias("target"))
              .agg(F.count(F.lit(1)).alias("shared")))
     sizes = columns.groupBy("group").agg(F.first("root").alias("root"), F.min("least").alias("least"),
-                                         F.max("most").alias("most"), F.sum("size").alias("size"))
+                                         F.max("most").alias("most"), F.sum("size").alias("size"),
+                                         *[F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
+                                           for c in ("union_bits", "core_bits")])
     side = lambda name: sizes.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}")
-                                                                    for c in ("root", "least", "most", "size")])
+                                                                    for c in ("root", "least", "most", "size", "union_bits", "core_bits")])
     few = F.col("query_size") <= F.col("target_size")
     pick = lambda a, b, name: F.when(few, F.col(a)).otherwise(F.col(b)).alias(name)
-    return (pairs.join(side("query"), "query").join(side("target"), "target")
+    alike = (pairs.join(side("query"), "query").join(side("target"), "target")
             .where((100 * F.col("query_most") >= PERCENT * F.col("target_least"))
                    & (100 * F.col("target_most") >= PERCENT * F.col("query_least"))
                    & (F.col("shared") > F.floor(F.least("query_least", "target_least") / SHARED_PART)))
             .select(pick("query", "target", "query"), pick("query_root", "target_root", "query_root"),
-                    pick("target", "query", "target"), pick("target_root", "query_root", "target_root")))
+                    pick("target", "query", "target"), pick("target_root", "query_root", "target_root"),
+                    (F.col("query_most") + F.col("target_most")).alias("most"),
+                    "query_union_bits", "query_core_bits", "target_union_bits", "target_core_bits"))
+    return alike.mapInArrow(_may_link, "query long, query_root long, target long, target_root long")
 
 
 def _linked_roots(docs: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -136,3 +136,13 @@ def test_empty_tables(spark):
     for result in (similar.link_components(docs), passages.repeated_passages(docs), packing.packed_documents(docs),
                    secrets.scan(docs), lines.judge(docs), contamination.find_passages(docs, benchmark)):
         assert result.count() == 0
+
+
+def test_bit_maps_never_count_too_many_differing_shingles():
+    rng = np.random.default_rng(5)
+    for small, large in ((1, 3), (40, 60), (900, 5000)):
+        pool = rng.integers(0, 2**63, 2 * large).astype(np.uint64)
+        a, b = np.unique(pool[:large]), np.unique(pool[small:small + large])
+        found = similar.surely_apart(similar.bit_map(a, 64), similar.bit_map(b, 1024))
+        assert 0 <= found <= len(np.setdiff1d(a, b))
+    assert similar.surely_apart(similar.bit_map(a, 4096), similar.bit_map(pool[-small:], 4096)) > len(a) // 2
