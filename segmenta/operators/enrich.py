@@ -1,10 +1,10 @@
 """Establishment enrichment: company, tax-regime and lookup descriptions.
 
-The scope is small next to the registry, so it drives every join: the
-company-level tables join on cnpj_basico and share one shuffle of the scope
-(Spark keeps the scope's hash partitioning across consecutive joins on the
-same key), and the fixed-size lookups are joined without hints so Spark
-broadcasts them when their measured size is under the broadcast threshold.
+Company-level tables are joined to each other first, one row per company, and
+written; the establishments then join that table once. A chain with a large
+share of all establishments is split over tasks there by adaptive execution,
+which it doesn't do for several joins in a row on the same key. Fixed-size
+lookups are joined without hints, so Spark broadcasts them under its threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.dates import parse_opening_date
 from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, SIMPLES_COLUMNS
+from segmenta.session import materialize
 from segmenta.sources.registry import Registry
 
 
@@ -33,26 +34,36 @@ def describe(df: DataFrame, lookup: DataFrame, code: str, name: str) -> DataFram
     return df.join(lookup.select(F.col("id").alias(code), F.col("descricao").alias(name)), code, "left")
 
 
-def establishment_enrichment(scope: DataFrame, reg: Registry, narrow: bool = True) -> DataFrame:
+def company_table(reg: Registry, roots: DataFrame | None = None, partners: DataFrame | None = None) -> DataFrame:
+    """One written row per company: its stored columns, tax regime and, if given, `partners` columns.
+
+    With `roots` (cnpj_basico and any more columns, such as a plan and its
+    branches) there is one row for each of its rows; else one per company in any table.
+    """
+    tables = [company_columns(reg.empresas), reg.simples.select(*SIMPLES_COLUMNS)] + ([partners] if partners else [])
+    how = "full" if roots is None else "left"
+    if roots is None:
+        out = tables.pop(0)
+    else:
+        # Narrowed first, so a plan of a few cities doesn't shuffle every company.
+        out, wanted = roots, roots.select("cnpj_basico").distinct()
+        tables = [t.join(wanted, "cnpj_basico", "left_semi") for t in tables]
+    for table in tables:
+        out = out.join(table, "cnpj_basico", how)
+    return materialize(out, "companies")
+
+
+def establishment_enrichment(scope: DataFrame, reg: Registry, companies: DataFrame | None = None) -> DataFrame:
     """Raw enrichment of scope rows: one output row per input row, nothing decoded.
 
     Adds the company's stored columns, the six simples columns, and the
     descriptions cnae, natureza_juridica, municipio and qualificacao_responsavel.
-    The opening date is parsed; every other value is stored text. With
-    `narrow`, the company and simples tables are first semi-joined to the
-    scope's roots: Spark broadcasts the roots when they are small, so only
-    matching company rows are shuffled, and otherwise the semi-join's
-    partitioning on cnpj_basico is reused by the enrichment join.
+    The opening date is parsed; every other value is stored text. `companies` is
+    a `company_table`, by plan if it has nome_plano; its further columns come last.
     """
-    companies = company_columns(reg.empresas)
-    simples = reg.simples.select(*SIMPLES_COLUMNS)
-    if narrow:
-        roots = scope.select("cnpj_basico").distinct()
-        companies = companies.join(roots, "cnpj_basico", "left_semi")
-        simples = simples.join(roots, "cnpj_basico", "left_semi")
-    out = (scope
-           .join(companies, "cnpj_basico", "left")
-           .join(simples, "cnpj_basico", "left"))
+    companies = company_table(reg) if companies is None else companies
+    keys = [c for c in ("nome_plano", "cnpj_basico") if c in companies.columns]
+    out = scope.join(companies, keys, "left")
     out = describe(out, reg.cnaes, "cnae_fiscal", "cnae")
     out = describe(out, reg.naturezas_juridicas, "natureza_juridica_codigo", "natureza_juridica")
     out = describe(out, reg.municipios, "cod_municipio", "municipio")
@@ -60,8 +71,9 @@ def establishment_enrichment(scope: DataFrame, reg: Registry, narrow: bool = Tru
     lead = ["nome_plano"] if "nome_plano" in scope.columns else []
     estab = [parse_opening_date("data_inicio_ativ").alias("data_inicio_ativ")
              if c == "data_inicio_ativ" else F.col(c) for c in ESTABELECIMENTOS_COLUMNS]
-    # Columns the caller added to the scope rows are carried through at the end.
-    carried = [c for c in scope.columns if c not in ESTABELECIMENTOS_COLUMNS and c != "nome_plano"]
+    # Columns the caller added to the scope or company rows are carried through at the end.
+    named = {"nome_plano", *ESTABELECIMENTOS_COLUMNS, *company_columns(reg.empresas).columns, *SIMPLES_COLUMNS}
+    carried = [c for c in dict.fromkeys(scope.columns + companies.columns) if c not in named]
     return out.select(
         *lead, *estab,
         "razao_social", "natureza_juridica_codigo", "qualif_resp", "capital_social_texto",

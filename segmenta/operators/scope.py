@@ -2,9 +2,10 @@
 
 A plan names a state, a list of city names and a list of main activity codes.
 City names resolve to city ids by exact text; an establishment is in a plan's
-scope when its state, city id and main activity all match. All plans are
-resolved at once into a small key table that is broadcast to the registry
-scan, so selecting the scope of any number of plans is one map-only pass.
+scope when its state, city id and main activity all match. The registry is
+joined to the plans' cities first and to their activities second, so the
+product of both lists is never built. Both key tables are written once: Spark
+knows their size and broadcasts them under its own threshold.
 """
 
 from __future__ import annotations
@@ -12,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.operators.joins import MAX_BROADCAST_ROWS, bounded_local
-
-SCOPE_KEYS = ["uf", "cod_municipio", "cnae_fiscal"]
+from segmenta.session import materialize
 
 
 def plan_items(planos: DataFrame) -> DataFrame:
@@ -59,64 +58,43 @@ def plan_city_keys(planos: DataFrame, municipios: DataFrame) -> DataFrame:
             .distinct())
 
 
-def plan_keys(planos: DataFrame, municipios: DataFrame) -> DataFrame:
-    """Distinct (nome_plano, uf, cod_municipio, cnae_fiscal) that put an establishment in a plan.
-
-    Its size is bounded by the plan definitions (cities x activities per plan).
-    """
-    acts = plan_activities(planos).withColumnRenamed("cnae", "cnae_fiscal")
-    return (plan_city_keys(planos, municipios)
-            .join(acts, "nome_plano", "inner")
-            .select("nome_plano", *SCOPE_KEYS)
-            .distinct())
-
-
-def prefilter(estabelecimentos: DataFrame, rows: list | None,
-              columns: tuple[str, ...] = ("uf", "cnae_fiscal"), max_values: int = 1000) -> DataFrame:
-    """Literal IN filters from the plan key rows, so they reach the Parquet scan.
-
-    Skipped when the keys were too many to collect, or for a column with
-    very many distinct values; the key join still applies the exact test.
-    """
-    if rows is None:
-        return estabelecimentos
-    out = estabelecimentos
-    for c in columns:
-        values = sorted({r[c] for r in rows if r[c] is not None})
-        if len(values) <= max_values:
-            out = out.where(F.col(c).isin(values))
-    return out
+def in_plan_cities(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame) -> DataFrame:
+    """Establishments in the cities of each plan, with nome_plano; the plans' states are filtered in the scan."""
+    states = [r.uf for r in planos.where(F.col("uf").isNotNull()).select("uf").distinct().collect()]
+    cities = materialize(plan_city_keys(planos, municipios), "plan-cities")
+    return estabelecimentos.where(F.col("uf").isin(states)).join(cities, ["uf", "cod_municipio"])
 
 
 def select_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame,
-                 max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every (plan, establishment) pair in scope, all stored columns plus nome_plano.
+                 columns: list[str] | None = None) -> DataFrame:
+    """Every (plan, establishment) pair in scope: nome_plano and the stored `columns` (all if None).
 
     One row per (nome_plano, cnpj): repeated input rows count once (rows that
     share a cnpj are copies). An establishment in two overlapping plans gives
-    two rows. The plan-key table is computed once and broadcast behind a row
-    bound (`max_keys`; beyond it the keys are joined by a shuffle join and no
-    literal filters are added); the registry is scanned once with literal state and activity
-    filters pushed to the scan, filtered map-side by the key join, and only
-    the in-scope rows are shuffled for the de-duplication.
+    two rows. The registry is scanned once, with the plans' states and
+    activities filtered in the scan; only in-scope rows with the wanted
+    columns are shuffled for the de-duplication.
     """
-    keys, rows = bounded_local(plan_keys(planos, municipios), max_keys)
-    scoped = prefilter(estabelecimentos, rows).join(keys, SCOPE_KEYS, "inner")
-    return scoped.dropDuplicates(["nome_plano", "cnpj"])
+    columns = columns or estabelecimentos.columns
+    activities = materialize(plan_activities(planos).withColumnRenamed("cnae", "cnae_fiscal"), "plan-activities")
+    codes = [r.cnae_fiscal for r in activities.select("cnae_fiscal").distinct().dropna().collect()]
+    scoped = (in_plan_cities(estabelecimentos, planos, municipios).where(F.col("cnae_fiscal").isin(codes))
+              .join(activities, ["nome_plano", "cnae_fiscal"]))
+    return scoped.select("nome_plano", *columns).dropDuplicates(["nome_plano", "cnpj"])
 
 
 def multi_plan_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame) -> DataFrame:
     """nome_plano and the stored cnpj, cnpj_basico, cod_municipio, cnae_fiscal, uf per scope row."""
-    return select_scope(estabelecimentos, planos, municipios).select(
-        "nome_plano", "cnpj", "cnpj_basico", "cod_municipio", "cnae_fiscal", "uf")
+    return select_scope(estabelecimentos, planos, municipios,
+                        ["cnpj", "cnpj_basico", "cod_municipio", "cnae_fiscal", "uf"])
 
 
 def plan_scope(estabelecimentos: DataFrame, planos: DataFrame, municipios: DataFrame,
                nome_plano: str) -> DataFrame:
     """The scope of one plan: stored cnpj, cnpj_basico, cod_municipio, cnae_fiscal, uf, situacao."""
     one = planos.where(F.col("nome_plano") == nome_plano)
-    return select_scope(estabelecimentos, one, municipios).select(
-        "cnpj", "cnpj_basico", "cod_municipio", "cnae_fiscal", "uf", "situacao")
+    return select_scope(estabelecimentos, one, municipios,
+                        ["cnpj", "cnpj_basico", "cod_municipio", "cnae_fiscal", "uf", "situacao"]).drop("nome_plano")
 
 
 def secondary_items(c: str = "cnae_fiscal_secundaria") -> F.Column:
@@ -129,12 +107,11 @@ def secondary_activity_scope(estabelecimentos: DataFrame, planos: DataFrame,
                              municipios: DataFrame) -> DataFrame:
     """Scope widened to establishments whose secondary activities include a plan code.
 
-    Rows are first narrowed to the plans' (state, city) pairs with a broadcast
-    semi-join, so only candidate establishments have their lists exploded.
+    Rows are first narrowed to the plans' cities, so only candidate
+    establishments have their lists exploded.
     """
-    city_keys, city_rows = bounded_local(plan_city_keys(planos, municipios))
-    acts, _ = bounded_local(plan_activities(planos).withColumnRenamed("cnae", "code"))
-    cand = prefilter(estabelecimentos, city_rows, ("uf",)).join(city_keys, ["uf", "cod_municipio"], "inner")
+    acts = materialize(plan_activities(planos).withColumnRenamed("cnae", "code"), "plan-activities")
+    cand = in_plan_cities(estabelecimentos, planos, municipios)
     codes = cand.select(
         "nome_plano", "cnpj",
         F.explode(F.array_union(

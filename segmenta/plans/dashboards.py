@@ -64,15 +64,14 @@ def top_activities_per_plan(bi: DataFrame, k: int = 10) -> DataFrame:
 
 def largest_companies_per_plan(report: DataFrame, k: int = 20) -> DataFrame:
     """The k company roots with the largest share capital among each plan's report rows."""
-    roots = (report.where(F.col("capital_social").isNotNull())
-             .groupBy("nome_plano", "cnpj_basico")
+    roots = (report.groupBy("nome_plano", "cnpj_basico")
              .agg(F.max("capital_social").alias("capital_social"),
-                  F.max("razao_social").alias("razao_social")))
+                  F.max(F.when(F.col("capital_social").isNotNull(), F.col("razao_social"))).alias("razao_social"),
+                  F.count(F.lit(1)).alias("estabelecimentos"))
+             .where(F.col("capital_social").isNotNull()))
     w = Window.partitionBy("nome_plano").orderBy(F.col("capital_social").desc(),
                                                  F.col("cnpj_basico").asc())
-    top = roots.withColumn("posicao", F.row_number().over(w).cast("int")).where(F.col("posicao") <= k)
-    rows = report.groupBy("nome_plano", "cnpj_basico").agg(F.count(F.lit(1)).alias("estabelecimentos"))
-    return (top.join(rows, ["nome_plano", "cnpj_basico"], "left")
+    return (roots.withColumn("posicao", F.row_number().over(w).cast("int")).where(F.col("posicao") <= k)
             .select("nome_plano", "posicao", "cnpj_basico", "razao_social", "capital_social",
                     "estabelecimentos"))
 

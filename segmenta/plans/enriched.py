@@ -2,15 +2,14 @@
 
 This is the table the four reports are cut from. It is built as one lazy plan:
 
-1. scope: the registry filtered by a broadcast plan-key table (map-only), then
+1. scope: the registry joined to the plans' cities and activities (map-only), then
    de-duplicated per (plan, cnpj) and materialized once in the shared work
-   folder, since the joins, the branch counts and the semi-joins all read it;
-2. company, tax-regime and partner data joined on cnpj_basico (one shuffle of
-   the scope, each company-level table shuffled once after being narrowed to
-   the scope's roots);
-3. reason, city, activity, legal-form and role descriptions from fixed-size
+   folder, since the final join, the branch counts and the semi-joins all read it;
+2. company, tax-regime and partner data and the branch counts joined to one
+   written table with a row per plan and company;
+3. the yearly headcount joined on cnpj after de-duplication, then the company table once;
+4. reason, city, activity, legal-form and role descriptions from fixed-size
    lookups, which Spark broadcasts under its size threshold;
-4. the yearly headcount joined on cnpj after de-duplication;
 5. label decoding and classification as native column expressions.
 """
 
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.capital import capital_band, capital_band_rank, truncate_capital
 from segmenta.functions.codes import reason_code
+from segmenta.functions.dates import parse_opening_date
 from segmenta.functions.headcount import best_headcount, headcount_band
 from segmenta.functions.labels import decode_yes_no, title_case
 from segmenta.functions.mei import mei_flag
-from segmenta.operators.enrich import decode_countries, establishment_enrichment
+from segmenta.operators.enrich import company_columns, company_table, decode_countries, establishment_enrichment
 from segmenta.operators.headcount import attach_headcount
 from segmenta.operators.partners import branches_per_root, partner_summary, report_partner_count
 from segmenta.operators.scope import select_scope
@@ -54,7 +54,7 @@ def _roles(qualificacoes: DataFrame) -> DataFrame:
 def decode_labels(df: DataFrame, motivos: DataFrame) -> DataFrame:
     """Decode and classify an enriched table in place (columns keep report names).
 
-    Expects the raw enrichment columns; adds mei, capital band and rank,
+    Expects the raw enrichment columns with city names decoded; adds mei, capital band and rank,
     headcount band and status-reason description.
     """
     out = df.withColumn("motivo_int", reason_code("motivo_situacao")) \
@@ -67,7 +67,6 @@ def decode_labels(df: DataFrame, motivos: DataFrame) -> DataFrame:
     return out.withColumns({
         "situacao": title_case("situacao"),
         "matriz_filial": title_case("matriz_filial"),
-        "municipio": title_case("municipio"),
         "porte": porte,
         "opcao_simples": decode_yes_no("opcao_simples"),
         "mei": mei,
@@ -101,20 +100,20 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
     if narrow:
         socios = socios.join(scope.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
     summary = _partner_columns(partner_summary(socios), reg.qualificacoes)
+    roots = branches_per_root(scope) if partner_count == "report" else None
+    companies = company_table(reg, roots, summary)
 
     # The headcount joins on cnpj first: a scope de-duplicated on cnpj is
     # already partitioned that way, so the wide rows are shuffled once more
-    # only, for the company-level joins on cnpj_basico.
+    # only, for the company table.
     if reg.rais is not None:
         counted = attach_headcount(scope, reg.rais, narrow=narrow)
     else:
         counted = scope.withColumn("numero_empregados_rais_2021", F.lit(None).cast("bigint"))
-    raw = establishment_enrichment(counted, reg, narrow=narrow)
-    out = raw.join(summary, "cnpj_basico", "left")
+    cities = reg.municipios.withColumn("descricao", title_case("descricao"))
+    out = establishment_enrichment(counted, reg.replace(municipios=cities), companies)
     if partner_count == "report":
-        branches = branches_per_root(scope)
-        out = out.join(branches, ["nome_plano", "cnpj_basico"], "left").withColumn(
-            "qtd_socios", report_partner_count(F.col("estabelecimentos"), F.col("qtd_socios_real")))
+        out = out.withColumn("qtd_socios", report_partner_count(F.col("estabelecimentos"), F.col("qtd_socios_real")))
     else:
         out = out.withColumn("qtd_socios", F.coalesce("qtd_socios_real", F.lit(0)).cast("bigint"))
     out = decode_labels(out, reg.motivos)
@@ -124,6 +123,28 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
     return out
 
 
+def plan_establishments(reg: Registry, planos: DataFrame | None = None) -> DataFrame:
+    """What reports know of in-scope establishments from the registry alone, for summaries.
+
+    nome_plano, cnpj, cnpj_basico, cod_municipio, cnae_fiscal, situacao in
+    title case and the parsed data_inicio_ativ; no company-level table is read.
+    """
+    columns = ["cnpj", "cnpj_basico", "cod_municipio", "cnae_fiscal", "situacao", "data_inicio_ativ"]
+    scope = select_scope(reg.estabelecimentos, reg.planos if planos is None else planos, reg.municipios, columns)
+    return scope.withColumns({"situacao": title_case("situacao"),
+                              "data_inicio_ativ": parse_opening_date("data_inicio_ativ")})
+
+
+def with_company(establishments: DataFrame, reg: Registry) -> DataFrame:
+    """`establishments` with the reports' company columns that need no other table than empresas."""
+    decoded = company_columns(reg.empresas).select(
+        "cnpj_basico", "razao_social", truncate_capital("capital_social_texto").alias("capital_social"),
+        mei_flag("razao_social").alias("mei"), title_case("porte_texto").alias("porte"))
+    return (establishments.join(decoded, "cnpj_basico", "left")
+            .withColumns({"faixa_capital_social": capital_band("capital_social"),
+                          "empregados_porte_BI": headcount_band("mei", "porte")}))
+
+
 def enriched_establishments(reg: Registry, planos: DataFrame | None = None) -> DataFrame:
     """One row per plan and in-scope establishment, every status, with all report columns.
 

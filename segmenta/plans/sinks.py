@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenta.session import materialize
+
 
 def _sql_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -29,8 +31,12 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write `df` under `path`, replacing only the partitions present in `df`."""
-    (df.write.mode("overwrite")
+    """Write `df` under `path`, replacing only the partitions present in `df`.
+
+    Rows are regrouped by partition first: small partitions get one file, and
+    large ones are split over tasks by size.
+    """
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
@@ -93,12 +99,12 @@ def replace_plan_partitions(report: DataFrame, path: str, partition_by: list[str
     `covered` holds one row per plan of the run with the partition values
     (every column of `partition_by`). Returns per covered plan the number of
     rows written, as (partition columns..., rows). The counts come from the
-    report itself (one aggregation pass, its size bounded by the number of
-    plans) unless the caller passes them as `counts` (same columns), so a plan
+    report itself, which is computed once into the work folder for that, unless the caller passes them as `counts` (same columns), so a plan
     that now has no rows is known before its old partition is emptied.
     """
     spark = report.sparkSession
     if counts is None:
+        report = materialize(report, "report")
         counts = report.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("rows"))
     per_plan = covered.select(*partition_by).distinct().join(counts, partition_by, "left") \
         .select(*partition_by, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from segmenta.plans.sinks import empty_partitions, write_partitions
 from segmenta.schemas import TABLE_SCHEMAS
 
-SNAPSHOT_COLUMNS = ["cnpj", "situacao", "nome_plano", "run_month"]
+STATUS_COLUMNS = ["cnpj", "situacao", "nome_plano"]
+SNAPSHOT_COLUMNS = [*STATUS_COLUMNS, "run_month"]
 
 
 def snapshot_rows(report: DataFrame, run_month: str) -> DataFrame:
     """(cnpj, situacao, nome_plano, run_month) per full-report row, one per (plan, cnpj)."""
-    return (report.select("cnpj", "situacao", "nome_plano")
+    return (report.select(*STATUS_COLUMNS)
             .dropDuplicates(["nome_plano", "cnpj"])
             .withColumn("run_month", F.lit(run_month)))
 

@@ -22,7 +22,7 @@ from segmenta.functions.labels import decode_yes_no, is_active_text, title_case
 from segmenta.functions.mei import mei_flag as mei_flag_col
 from segmenta.operators import audits, graph, partners, scope, secondary
 from segmenta.operators import headcount as hc
-from segmenta.operators.enrich import decode_countries, establishment_enrichment as enrich_raw
+from segmenta.operators.enrich import company_table, decode_countries, describe, establishment_enrichment as enrich_raw
 from segmenta.plans import dashboards as dash
 from segmenta.plans import enriched as enr
 from segmenta.plans import reports as rep
@@ -47,10 +47,9 @@ def _enriched(spark: SparkSession, folder: str) -> tuple[Registry, DataFrame]:
     return reg, enr.enriched_establishments(reg)
 
 
-def _scope(reg: Registry, reused: bool = False) -> DataFrame:
-    """The plans' scope; materialized once when the caller reads it more than once."""
-    out = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
-    return materialize(out) if reused else out
+def _scope(reg: Registry, columns: list[str] | None = None) -> DataFrame:
+    """The plans' scope with nome_plano and the stored `columns`, written once for jobs that read it several times."""
+    return materialize(scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios, columns), "scope")
 
 
 # --- The four plan reports ------------------------------------------------------------
@@ -124,11 +123,11 @@ def newly_inactive_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
     """This month's statuses published twice into a copy of the snapshot store; the month read back."""
-    reg, e = _enriched(spark, folder)
+    reg = registry(spark, folder)
     store = new_output_dir(spark, "snapshot_store")
     snap.init_store(reg.snapshot, store)
     month = month_label(AS_OF)
-    report = rep.full_report(e)
+    report = materialize(enr.plan_establishments(reg).select(*snap.STATUS_COLUMNS), "statuses")
     snap.publish(report, store, month)
     snap.publish(report, store, month)
     return snap.read_store(spark, store).where(F.col("run_month") == month)
@@ -211,19 +210,20 @@ def plan_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def establishment_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope establishments joined to company, tax-regime and lookup data, undecoded."""
     reg = registry(spark, folder)
-    return enrich_raw(_scope(reg), reg)
+    rows = _scope(reg)
+    return enrich_raw(rows, reg, company_table(reg, rows.select("cnpj_basico").distinct()))
 
 
 def partner_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per plan, in-scope establishment and partner of its company."""
     reg = registry(spark, folder)
-    return partners.partner_rows(_scope(reg), reg.socios, reg.qualificacoes)
+    return partners.partner_rows(_scope(reg, ["cnpj", "cnpj_basico"]), reg.socios, reg.qualificacoes)
 
 
 def partner_count(spark: SparkSession, folder: str) -> DataFrame:
     """The reports' qtd_socios per plan and root."""
     reg = registry(spark, folder)
-    return partners.partner_count(_scope(reg, reused=True), reg.socios)
+    return partners.partner_count(_scope(reg, ["cnpj", "cnpj_basico"]), reg.socios)
 
 
 def partner_count_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,13 +240,13 @@ def representative_partner(spark: SparkSession, folder: str) -> DataFrame:
 def roots_without_partner(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope roots with no partner on record."""
     reg = registry(spark, folder)
-    return partners.roots_without_partner(_scope(reg), reg.socios)
+    return partners.roots_without_partner(_scope(reg, ["cnpj", "cnpj_basico"]), reg.socios)
 
 
 def multi_branch_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Roots with two or more in-scope establishments in one plan."""
     reg = registry(spark, folder)
-    return partners.multi_branch_roots(_scope(reg), reg.socios)
+    return partners.multi_branch_roots(_scope(reg, ["cnpj", "cnpj_basico"]), reg.socios)
 
 
 def status_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +269,7 @@ def headcount_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def headcount_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly headcount of each plan's in-scope establishments."""
     reg = registry(spark, folder)
-    rows = scope.multi_plan_scope(reg.estabelecimentos, reg.planos, reg.municipios) \
-        .select("nome_plano", "cnpj")
+    rows = _scope(reg, ["cnpj"])
     return hc.attach_headcount(rows, reg.rais).select("nome_plano", "cnpj",
                                                       "numero_empregados_rais_2021")
 
@@ -278,8 +277,7 @@ def headcount_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def best_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """The BI headcount column for each plan's in-scope establishments."""
     reg = registry(spark, folder)
-    rows = scope.multi_plan_scope(reg.estabelecimentos, reg.planos, reg.municipios) \
-        .select("nome_plano", "cnpj", "cnpj_basico")
+    rows = _scope(reg, ["cnpj", "cnpj_basico"])
     companies = reg.empresas.select(
         "cnpj_basico",
         headcount_band_col(mei_flag_col("razao_social"), title_case("porte")).alias("empregados_porte_BI"))
@@ -361,52 +359,63 @@ def registry_wide_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Per plan, establishments by previous and current status."""
-    reg, e = _enriched(spark, folder)
-    return rep.status_transitions(rep.full_report(e), reg.snapshot, AS_OF)
+    reg = registry(spark, folder)
+    return rep.status_transitions(enr.plan_establishments(reg), reg.snapshot, AS_OF)
 
 
 def reactivated_establishments(spark: SparkSession, folder: str) -> DataFrame:
     """Active now, not active in last month's report."""
-    reg, e = _enriched(spark, folder)
-    return rep.reactivated_establishments(rep.full_report(e), reg.snapshot, AS_OF)
+    reg = registry(spark, folder)
+    return rep.reactivated_establishments(enr.plan_establishments(reg), reg.snapshot, AS_OF)
 
 
 def vanished_establishments(spark: SparkSession, folder: str) -> DataFrame:
     """In last month's report, missing from this month's."""
-    reg, e = _enriched(spark, folder)
-    return rep.vanished_establishments(rep.full_report(e), reg.snapshot, AS_OF)
+    reg = registry(spark, folder)
+    return rep.vanished_establishments(enr.plan_establishments(reg), reg.snapshot, AS_OF)
 
 
 def plan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per plan, the sizes of the four reports and the number of roots."""
-    reg, e = _enriched(spark, folder)
-    return rep.plan_summary(reg.planos, rep.full_report(e), reg.snapshot, AS_OF)
+    reg = registry(spark, folder)
+    return rep.plan_summary(reg.planos, enr.plan_establishments(reg), reg.snapshot, AS_OF)
 
 
 # --- Dashboards, rankings and approximations ------------------------------------------
 
+def _active_with_company(reg: Registry) -> DataFrame:
+    return enr.with_company(enr.plan_establishments(reg).where(rep.is_active()), reg)
+
+
 def bi_capital_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.bi_capital_band_counts(rep.bi_report(_enriched(spark, folder)[1]))
+    return dash.bi_capital_band_counts(_active_with_company(registry(spark, folder)))
 
 
 def bi_headcount_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.bi_headcount_band_counts(rep.bi_report(_enriched(spark, folder)[1]))
+    reg = registry(spark, folder)
+    rows = hc.attach_headcount(_active_with_company(reg), reg.rais, narrow=False)
+    return dash.bi_headcount_band_counts(rows)
 
 
 def bi_city_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.bi_city_activity_counts(rep.bi_report(_enriched(spark, folder)[1]))
+    reg = registry(spark, folder)
+    cities = reg.municipios.withColumn("descricao", title_case("descricao"))
+    return dash.bi_city_activity_counts(describe(_active_with_company(reg), cities, "cod_municipio", "municipio"))
 
 
 def monthly_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.monthly_openings(rep.full_report(_enriched(spark, folder)[1]))
+    return dash.monthly_openings(enr.plan_establishments(registry(spark, folder)))
 
 
 def top_activities_per_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.top_activities_per_plan(rep.bi_report(_enriched(spark, folder)[1]))
+    reg = registry(spark, folder)
+    active = enr.plan_establishments(reg).where(rep.is_active())
+    return dash.top_activities_per_plan(describe(active, reg.cnaes, "cnae_fiscal", "cnae"))
 
 
 def largest_companies_per_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.largest_companies_per_plan(rep.full_report(_enriched(spark, folder)[1]))
+    reg = registry(spark, folder)
+    return dash.largest_companies_per_plan(enr.with_company(enr.plan_establishments(reg), reg))
 
 
 def state_capital_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,12 +429,12 @@ def mei_status_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_plan_counts(spark: SparkSession, folder: str) -> DataFrame:
-    reg, e = _enriched(spark, folder)
-    return dash.approx_plan_counts(reg.planos, rep.full_report(e))
+    reg = registry(spark, folder)
+    return dash.approx_plan_counts(reg.planos, enr.plan_establishments(reg))
 
 
 def approx_capital_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return dash.approx_capital_quantiles(rep.bi_report(_enriched(spark, folder)[1]))
+    return dash.approx_capital_quantiles(_active_with_company(registry(spark, folder)))
 
 
 def approx_city_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:

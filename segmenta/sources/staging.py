@@ -22,15 +22,13 @@ def staged_establishments(estabelecimentos: DataFrame) -> DataFrame:
     return estabelecimentos.dropDuplicates(["cnpj"]).select(*cols)
 
 
-def stage_registry(reg: Registry, out_dir: str, files_per_state: int = 8) -> dict[str, str]:
+def stage_registry(reg: Registry, out_dir: str) -> dict[str, str]:
     """Write every registry table under `out_dir` with its declared schema.
 
     Establishments are de-duplicated and partitioned by uf, so a plan's
-    state filter prunes whole folders. Before the write they are spread over
-    (uf, hash bucket of cnpj) with `files_per_state` buckets: each state is
-    written by at most that many tasks (a state holding a third of the rows
-    still spreads over several), instead of every task writing a small file
-    for every state. Returns table name -> staged path.
+    state filter prunes whole folders. Rows are regrouped by state before the
+    write: a small state gets one file, and one holding a third of the registry
+    is split over as many tasks as its size asks for. Returns table name -> staged path.
     """
     paths = {}
     for name in REQUIRED + ["rais", "snapshot", "planos"]:
@@ -39,8 +37,7 @@ def stage_registry(reg: Registry, out_dir: str, files_per_state: int = 8) -> dic
             continue
         path = f"{out_dir}/{name}"
         if name == "estabelecimentos":
-            spread = F.pmod(F.xxhash64("cnpj"), F.lit(files_per_state))
-            (staged_establishments(df).repartition("uf", spread)
+            (staged_establishments(df).hint("rebalance", F.col("uf"))
              .write.mode("overwrite").partitionBy("uf").parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)

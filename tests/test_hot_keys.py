@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from registry_fixture import golden_registry
+from segmenta.operators.enrich import company_table
 from segmenta.operators.partners import partner_count, representative_partner
 from segmenta.operators.scope import select_scope
 from segmenta.plans.enriched import enriched_establishments
+from segmenta.session import materialize
 
 BRANCHES = 3000
 PARTNERS = 400
@@ -58,3 +60,27 @@ def test_hot_root_report_rows(spark):
     assert (agg.n, agg.ids) == (BRANCHES, BRANCHES)
     assert agg.lo == agg.hi == BRANCHES * PARTNERS
     assert agg.h == 9
+
+
+def test_the_join_with_the_company_table_is_split_for_a_hot_root(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {k: spark.conf.get(k) for k in settings}
+    reg = hot_registry(spark)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        # Made-up rows: many small companies beside the hot one, over several input files.
+        small = spark.range(4000).select(
+            F.format_string("S%05d", "id").alias("cnpj_basico"), F.format_string("S%08d", "id").alias("cnpj"))
+        rows = reg.estabelecimentos.unionByName(small, allowMissingColumns=True).repartition(16)
+        rows = materialize(rows, "establishments")
+        companies = company_table(reg)
+        joined = rows.join(companies, "cnpj_basico", "left")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -34,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan_text(q.plan_scope(spark, data_dir("sf0.01")))
     scans = [block for block in text.split("\n\n") if "estabelecimentos.parquet" in block]
     assert scans and all("nome_fantasia" not in block for block in scans)
+
+
+def test_plan_summary_reads_no_company_tables(spark):
+    text = plan_text(q.plan_summary(spark, data_dir("sf0.01")))
+    for table in ["empresas", "simples", "socios", "rais"]:
+        assert f"{table}.parquet" not in text, table
+    assert text.count("/estabelecimentos.parquet") == 1

@@ -177,11 +177,17 @@ def test_partner_groups_match_union_find(spark):
     assert got == exp
 
 
-def test_scope_beyond_the_broadcast_bound_is_the_same(spark):
+def test_a_plan_of_all_cities_and_activities_takes_the_whole_state(spark):
     reg = load_registry(spark, data_dir("sf0.01"))
-    bounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios)
-    unbounded = scope.select_scope(reg.estabelecimentos, reg.planos, reg.municipios, max_keys=0)
-    assert sorted(bounded.collect()) == sorted(unbounded.select(*bounded.columns).collect())
+    t = frames("sf0.01")
+    everything = spark.createDataFrame(
+        [("tudo", sorted(set(t["municipios"].descricao)), sorted(set(t["cnaes"].id)), "SP")],
+        "nome_plano string, cidades array<string>, cnaes array<string>, uf string")
+    estab = t["estabelecimentos"]
+    expected = set(estab[(estab.uf == "SP") & estab.cod_municipio.isin(set(t["municipios"].id))
+                         & estab.cnae_fiscal.isin(set(t["cnaes"].id))].cnpj)
+    got = [r.cnpj for r in scope.select_scope(reg.estabelecimentos, everything, reg.municipios, ["cnpj"]).collect()]
+    assert expected and sorted(got) == sorted(expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
