@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder that receives the four report folders")
     parser.add_argument("--as-of", default=dt.date.today().isoformat(), help="run date, yyyy-MM-dd")
     parser.add_argument("--plans", help="plan definitions to run instead of the registry's planos")
+    parser.add_argument("--snapshots", help="folder of published statuses, kept between runs (default: <out>/snapshots)")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName("segmenta-monthly-run")
@@ -33,8 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     reg = load_registry(spark, args.registry)
     planos = read_table(spark, args.plans, "planos") if args.plans else None
-    run_plan_reports(reg, args.out, args.as_of, planos=planos) \
-        .orderBy("report", "nome_plano").show(1000, truncate=False)
+    written = run_plan_reports(reg, args.out, args.as_of, planos=planos,
+                               snapshot_store=args.snapshots or f"{args.out}/snapshots")
+    written.orderBy("report", "nome_plano").show(written.count(), truncate=False)
 
 
 if __name__ == "__main__":

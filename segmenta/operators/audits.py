@@ -12,19 +12,23 @@ from segmenta.functions.codes import reason_code
 from segmenta.sources.registry import Registry
 
 
-def _unmatched(rows: DataFrame, code: str, ids: DataFrame, fonte: str,
-               row_id: list[str], key: F.Column | None = None) -> DataFrame:
-    """Codes of `rows` absent from `ids`, with the distinct source rows using each.
+def _unmatched(table: str, rows: DataFrame, row_id: list[str], lookups: dict[str, DataFrame],
+               keys: dict[str, F.Column]) -> DataFrame:
+    """Codes of the `lookups` columns that their lookup's `id` lacks, with the distinct rows using each.
 
-    The anti-join against the (broadcast-sized) lookup runs first, so only
-    unmatched rows are shuffled for counting.
+    All columns are tested in one scan. The anti-join with the lookups runs
+    first, so only unmatched rows are shuffled for counting.
     """
-    probe = rows.where(F.col(code).isNotNull() & (F.col(code) != "")) \
-        .withColumn("__key", key if key is not None else F.col(code))
-    missing = probe.join(ids.select(F.col("id").alias("__key")), "__key", "left_anti")
-    return (missing.select(F.col(code).alias("codigo"), *row_id).distinct()
-            .groupBy("codigo").agg(F.count(F.lit(1)).alias("linhas"))
-            .select(F.lit(fonte).alias("fonte"), "codigo", "linhas"))
+    items = F.explode(F.array(*[
+        F.struct(F.lit(f"{table}.{c}").alias("fonte"), F.col(c).alias("codigo"),
+                 keys.get(c, F.col(c)).cast("string").alias("key")) for c in lookups]))
+    known = reduce(DataFrame.unionByName, [
+        ids.select(F.lit(f"{table}.{c}").alias("fonte"), F.col("id").cast("string").alias("key"))
+        for c, ids in lookups.items()])
+    used = rows.select(*row_id, items.alias("item")).select(
+        F.struct(*row_id).alias("row"), "item.fonte", "item.codigo", "item.key").where("codigo != ''")
+    return (used.join(known, ["fonte", "key"], "left_anti").select("fonte", "codigo", "row").distinct()
+            .groupBy("fonte", "codigo").agg(F.count(F.lit(1)).alias("linhas")))
 
 
 def unmatched_codes(reg: Registry) -> DataFrame:
@@ -33,20 +37,14 @@ def unmatched_codes(reg: Registry) -> DataFrame:
     Establishment rows are identified by cnpj (rows sharing it are copies);
     company rows by cnpj_basico; partner rows by all their columns.
     """
-    estab, emp, soc = reg.estabelecimentos, reg.empresas, reg.socios
-    motivos = reg.motivos.select(F.col("motivo_situacao").alias("id"))
-    parts = [
-        _unmatched(estab, "cnae_fiscal", reg.cnaes, "estabelecimentos.cnae_fiscal", ["cnpj"]),
-        _unmatched(estab, "cod_municipio", reg.municipios, "estabelecimentos.cod_municipio", ["cnpj"]),
-        _unmatched(estab, "motivo_situacao", motivos, "estabelecimentos.motivo_situacao", ["cnpj"],
-                   key=reason_code("motivo_situacao")),
-        _unmatched(emp, "natureza_juridica", reg.naturezas_juridicas, "empresas.natureza_juridica",
-                   ["cnpj_basico"]),
-        _unmatched(emp, "qualif_resp", reg.qualificacoes, "empresas.qualif_resp", ["cnpj_basico"]),
-        _unmatched(soc, "qualificacao_socio", reg.qualificacoes, "socios.qualificacao_socio",
-                   soc.columns),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    reasons = reg.motivos.select(F.col("motivo_situacao").alias("id"))
+    return (_unmatched("estabelecimentos", reg.estabelecimentos, ["cnpj"],
+                       {"cnae_fiscal": reg.cnaes, "cod_municipio": reg.municipios, "motivo_situacao": reasons},
+                       {"motivo_situacao": reason_code("motivo_situacao")})
+            .unionByName(_unmatched("empresas", reg.empresas, ["cnpj_basico"],
+                                    {"natureza_juridica": reg.naturezas_juridicas, "qualif_resp": reg.qualificacoes}, {}))
+            .unionByName(_unmatched("socios", reg.socios, reg.socios.columns,
+                                    {"qualificacao_socio": reg.qualificacoes}, {})))
 
 
 def duplicate_rows_audit(tables: dict[str, DataFrame]) -> DataFrame:

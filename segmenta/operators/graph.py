@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the same component and only decrease, so at the fixed point every vertex
     holds its component's smallest vertex.
     """
-    edges = edges.select("src", "dst")
+    edges = materialize(edges.select("src", "dst"), "edges")
     labels = (edges.groupBy("src")
               .agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "vertex"))

@@ -10,12 +10,21 @@ knows their size and broadcasts them under its own threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.session import materialize
 
 
+def plans_from_definitions(spark: SparkSession, definitions: Iterable[dict]) -> DataFrame:
+    """A plan table from records with nome_plano, cidades, cnaes and uf; a single activity may be plain text."""
+    rows = [(d["nome_plano"], list(d["cidades"]), [d["cnaes"]] if isinstance(d["cnaes"], str) else list(d["cnaes"]),
+             d["uf"]) for d in definitions]
+    return spark.createDataFrame(rows, "nome_plano string, cidades array<string>, cnaes array<string>, uf string")
+
+
 def plan_items(planos: DataFrame) -> DataFrame:
     """One row per distinct (nome_plano, uf, cidade, cnae): every pair of list items.
 

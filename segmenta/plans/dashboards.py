@@ -9,10 +9,13 @@ summaries) that are combined map-side and never shuffle the raw values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.capital import capital_band, capital_band_rank, rank_of_band_label, truncate_capital
+from segmenta.functions.dates import parse_opening_date
 from segmenta.functions.labels import is_active_text
 from segmenta.functions.mei import mei_flag
 from segmenta.plans.reports import is_active
@@ -136,3 +139,29 @@ def approx_city_heavy_hitters(estabelecimentos: DataFrame, share: float = 0.01)
     total = F.sum("n").over(Window.partitionBy())
     return (per_city.select("cod_municipio", (F.col("n") / total).alias("participacao"))
             .where(F.col("participacao") >= share))
+
+
+def cohort_survival(estabelecimentos: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per state and opening year, how many establishments were still active at the end of each later year.
+
+    One that isn't active ended on the date of its status; without a real
+    date there, it is left out. Establishments are first counted per state,
+    opening year and year of their end, so only a few rows are spread over years.
+    """
+    opened, ended = parse_opening_date("data_inicio_ativ"), F.col("data_situacao")
+    ended = F.when(ended.rlike(r"^[0-9]{8}\z"), parse_opening_date("data_situacao"))
+    rows = (estabelecimentos.select("cnpj", "uf", "situacao", "data_inicio_ativ", "data_situacao")
+            .dropDuplicates(["cnpj"])
+            .where(F.col("situacao").isNotNull() & (opened <= F.lit(as_of)))
+            .select("uf", F.year(opened).alias("ano_abertura"), is_active_text("situacao").alias("active"),
+                    F.year(ended).alias("fim"))
+            .where(F.col("active") | F.col("fim").isNotNull()))
+    counts = (rows.groupBy("uf", "ano_abertura", F.when(~F.col("active"), F.col("fim")).alias("fim"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    years = F.explode(F.sequence("ano_abertura", F.lit(as_of.year - 1))).alias("ano")
+    return (counts.where(F.col("ano_abertura") < as_of.year).select("*", years)
+            .groupBy("uf", "ano_abertura", "ano")
+            .agg(F.sum("n").alias("abertas"),
+                 F.coalesce(F.sum(F.when(F.col("fim").isNull() | (F.col("fim") > F.col("ano")), F.col("n"))),
+                            F.lit(0)).alias("ativas"))
+            .withColumn("taxa", F.col("ativas") / F.col("abertas")))

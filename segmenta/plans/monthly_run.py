@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.dates import month_label, report_window
 from segmenta.plans import reports as rep
+from segmenta.plans import snapshots as snap
 from segmenta.plans.enriched import enriched_establishments
 from segmenta.plans.sinks import replace_plan_partitions
 from segmenta.schemas import BI_REPORT_COLUMNS, FULL_REPORT_COLUMNS, TABLE_SCHEMAS
@@ -72,13 +73,17 @@ def _report_counts(enriched: DataFrame, snapshot: DataFrame, as_of) -> DataFrame
 
 def run_plan_reports(reg: Registry, out_dir: str, as_of: dt.date | str = rep.DEFAULT_AS_OF,
                      planos: DataFrame | None = None,
-                     on_written: Callable[[str], None] | None = None) -> DataFrame:
+                     on_written: Callable[[str], None] | None = None,
+                     snapshot_store: str | None = None) -> DataFrame:
     """Run all plans at once and write the four reports under `out_dir`.
 
     Returns one row per report kind and plan: report, nome_plano, uf_plano,
     run_month ('yyyy-MM' of `as_of`, null for 'bi') and rows written. A
     plan with no rows counts 0 and its partition is emptied. `on_written`,
     when given, is called with each report kind once its folder is committed.
+    `snapshot_store` is a folder kept from run to run: last month's statuses
+    are read from it, besides the registry's snapshot table, and this run's
+    statuses are published there for the next one.
     """
     spark = reg.estabelecimentos.sparkSession
     planos = planos if planos is not None else reg.planos
@@ -91,6 +96,8 @@ def run_plan_reports(reg: Registry, out_dir: str, as_of: dt.date | str = rep.DEF
     full = enriched.select("nome_plano", *FULL_REPORT_COLUMNS, "uf_plano_src")
     snapshot = reg.snapshot if reg.snapshot is not None else \
         spark.createDataFrame([], TABLE_SCHEMAS["snapshot"])
+    if snapshot_store is not None:
+        snapshot = snap.with_store(snapshot, snap.read_store(spark, snapshot_store))
     reports = {
         "full": (_with_keys(full, month), MONTHLY_PARTITIONS, month),
         "bi": (_with_keys(enriched.where(rep.is_active())
@@ -117,6 +124,8 @@ def run_plan_reports(reg: Registry, out_dir: str, as_of: dt.date | str = rep.DEF
                                       "run_month", "rows"))
         if on_written is not None:
             on_written(kind)
+    if snapshot_store is not None:
+        snap.publish(full, snapshot_store, month, planos)
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)

@@ -447,6 +447,24 @@ def root_headcount_sum(spark: SparkSession, folder: str) -> DataFrame:
     return hc.root_headcount_sum(registry(spark, folder).rais)
 
 
+def headcount_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees of each plan's activities in two yearly files, and the change between them."""
+    reg = registry(spark, folder)
+    later = read_headcount(spark, f"{folder}/rais_2022.parquet")
+    return hc.headcount_change(_scope(reg, ["cnpj", "cnae_fiscal"]), reg.rais, later)
+
+
+def headcount_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The establishment behind each headcount id, mistyped check digits mended."""
+    reg = registry(spark, folder)
+    return hc.repair_headcount_ids(reg.rais, reg.estabelecimentos)
+
+
+def cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival of establishments by state and opening year."""
+    return dash.cohort_survival(registry(spark, folder).estabelecimentos, AS_OF)
+
+
 def headcount_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return hc.headcount_conflicts(registry(spark, folder).rais)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +85,6 @@ class Registry:
 REQUIRED = ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
             "naturezas_juridicas", "qualificacoes", "motivos"]
 OPTIONAL = ["rais", "snapshot", "planos", "paises"]
-# Optional tables read unless the caller names others.
-DEFAULT_OPTIONAL = OPTIONAL
 
 
 def _read_optional(spark: SparkSession, path: str, name: str, verify: bool) -> DataFrame | None:
@@ -98,20 +97,22 @@ def _read_optional(spark: SparkSession, path: str, name: str, verify: bool) -> D
 
 
 def load_registry(spark: SparkSession, folder: str, tables: list[str] | None = None,
-                  verify: bool = False) -> Registry:
+                  verify: bool = True) -> Registry:
     """Load the registry stored as ``{folder}/{table}.parquet``.
 
-    `tables` names the optional tables to read (default: rais, snapshot and
-    planos; a missing one is None); required tables are always
-    bound lazily (nothing is scanned until an action runs). `verify` checks
-    every stored table for its declared columns.
+    `tables` names the optional tables to read (all by default; a missing
+    one is None). Tables are bound lazily: nothing is scanned until an action
+    runs. With `verify`, every table's stored columns are looked up first and a
+    missing declared column fails the load instead of giving nulls.
     """
-    values: dict[str, DataFrame | None] = {}
-    for name in REQUIRED:
-        values[name] = read_table(spark, f"{folder}/{name}.parquet", name, verify=verify)
-    wanted_tables = DEFAULT_OPTIONAL if tables is None else tables
-    for name in OPTIONAL:
+    wanted = OPTIONAL if tables is None else tables
+
+    def read(name: str) -> DataFrame | None:
         path = f"{folder}/{name}.parquet"
-        wanted = name in wanted_tables
-        values[name] = _read_optional(spark, path, name, verify) if wanted else None
-    return Registry(**values)
+        if name in REQUIRED:
+            return read_table(spark, path, name, verify=verify)
+        return _read_optional(spark, path, name, verify) if name in wanted else None
+
+    names = REQUIRED + OPTIONAL
+    with ThreadPoolExecutor(len(names)) as pool:
+        return Registry(**dict(zip(names, pool.map(read, names))))

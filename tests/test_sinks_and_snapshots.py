@@ -154,3 +154,24 @@ def test_publishing_a_month_again_without_rows_empties_it(spark, tmp_path):
     snap.publish(report, store, "2024-09")
     snap.publish(report.limit(0), store, "2024-09")
     assert [r.run_month for r in snap.read_store(spark, store).collect()] == ["2024-08"]
+
+
+def test_statuses_of_some_plans_leave_the_other_plans_alone(spark, tmp_path):
+    # Made-up statuses of two plans; the second run covers only plan "a", now without rows.
+    store = str(tmp_path / "store")
+    report = spark.createDataFrame([("1", "Ativa", "a"), ("2", "Ativa", "b")],
+                                   "cnpj string, situacao string, nome_plano string")
+    plans = report.select("nome_plano")
+    snap.publish(report, store, "2024-09", plans)
+    snap.publish(report.limit(0), store, "2024-09", plans.where("nome_plano = 'a'"))
+    assert [(r.nome_plano, r.cnpj) for r in snap.read_store(spark, store).collect()] == [("b", "2")]
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
+    from segmenta.sources.registry import MissingColumnError, load_registry
+    for name in ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
+                 "naturezas_juridicas", "qualificacoes", "motivos"]:
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.drop("uf").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(MissingColumnError):
+        load_registry(spark, str(tmp_path))
