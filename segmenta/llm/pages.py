@@ -44,6 +44,13 @@ LABELLED = np.array([
     (9, 0.0, 6, 1.0, 80, 0.0, 1, 0, 1), (80, 0.0, 9, 0.0, 60, 0.0, 1, 0, 1), (60, 0.1, 80, 0.0, 2, 0.0, 1, 0, 1),
     (2, 0.0, 60, 0.1, 45, 0.0, 1, 0, 1), (45, 0.3, 2, 0.0, 12, 0.0, 1, 0, 1), (12, 1.0, 45, 0.3, 1, 0.0, 1, 0, 1),
     (1, 0.0, 12, 0.5, 10, 0.1, 1, 0, 1), (150, 0.0, 8, 0.0, 9, 0.5, 1, 0, 1), (4, 0.0, 1, 1.0, 7, 0.0, 1, 0, 1),
+    # the last block of a page, the only one, and those before a menu or a paragraph of links
+    (55, 0.0, 70, 0.0, 0, 0.0, 1, 0, 1), (3, 0.0, 40, 0.0, 0, 0.0, 1, 0, 1), (8, 1.0, 50, 0.0, 0, 0.0, 1, 0, 1),
+    (65, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1), (2, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1), (50, 0.0, 60, 0.0, 1, 1.0, 1, 0, 1),
+    (4, 0.0, 9, 0.0, 2, 1.0, 1, 0, 1), (35, 0.1, 0, 0.0, 12, 1.0, 1, 0, 1), (6, 1.0, 2, 1.0, 3, 1.0, 1, 0, 1),
+    # short paragraphs, also beside links
+    (4, 0.0, 5, 0.0, 3, 0.0, 1, 0, 1), (5, 0.0, 3, 1.0, 4, 0.0, 1, 0, 1), (3, 1.0, 4, 0.0, 5, 0.0, 1, 0, 1),
+    (5, 0.0, 1, 1.0, 0, 0.0, 1, 0, 1), (4, 0.5, 2, 1.0, 1, 1.0, 1, 0, 1), (2, 1.0, 1, 1.0, 60, 0.0, 1, 0, 1),
     # inside an article, yet not its text: sharing bars, adverts, comments, forms
     (3, 1.0, 80, 0.0, 60, 0.0, 1, 1, 0), (12, 0.0, 60, 0.0, 45, 0.0, 1, 1, 0), (70, 0.0, 30, 0.0, 25, 0.0, 1, 1, 0),
     (5, 0.0, 90, 0.0, 2, 0.0, 1, 1, 0), (2, 0.5, 5, 0.0, 40, 0.0, 1, 1, 0),
@@ -53,6 +60,10 @@ LABELLED = np.array([
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 1, 1.0, 9, 0.0, 0, 0, 0), (9, 0.0, 2, 1.0, 5, 0.8, 0, 0, 0),
     (5, 0.8, 9, 0.0, 1, 1.0, 0, 0, 0), (25, 0.9, 3, 1.0, 20, 0.9, 0, 0, 0), (7, 0.0, 1, 1.0, 4, 0.0, 0, 0, 0),
     (4, 0.0, 7, 0.0, 0, 0.0, 0, 0, 0), (8, 0.4, 65, 0.0, 0, 0.0, 0, 0, 0),
+    # such pages too end in their text, have a single block, or go on with a menu
+    (60, 0.0, 70, 0.0, 0, 0.0, 0, 0, 1), (45, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (50, 0.0, 60, 0.0, 1, 1.0, 0, 0, 1),
+    (1, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0), (3, 1.0, 0, 0.0, 70, 0.0, 0, 0, 0), (40, 0.9, 2, 1.0, 55, 0.0, 0, 0, 0),
+    (60, 0.0, 1, 1.0, 50, 0.0, 0, 0, 1), (45, 0.0, 2, 1.0, 0, 0.0, 0, 0, 1), (70, 0.1, 5, 1.0, 1, 1.0, 0, 0, 1),
     # menus, sidebars, notices, footers
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (9, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0), (40, 0.0, 12, 0.0, 0, 0.0, 0, 1, 0),
     (60, 0.0, 8, 0.2, 70, 0.0, 0, 1, 0), (15, 0.2, 60, 0.0, 0, 0.0, 0, 1, 0), (3, 0.0, 15, 0.0, 80, 0.0, 0, 1, 0),

@@ -119,6 +119,23 @@ def test_main_text_of_pages():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+@pytest.mark.parametrize("after", ["", "<nav><a href=x>Home</a></nav>", "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"])
+@pytest.mark.parametrize("words", [2, 12, 80])
+def test_main_text_keeps_an_articles_last_and_only_paragraph(after, words):
+    one, two = prose(1, words), prose(2, words)
+    link = "<p><a href=z>More of this</a></p>"
+    assert pages.main_text(f"<article><p>{one}</p></article>{after}") == one
+    assert pages.main_text(f"<article><p>{one}</p><p>{two}</p></article>{after}") == f"{one} {two}"
+    assert pages.main_text(f"<article><p>{one}</p>{link}<p>{two}</p></article>{after}") == f"{one} More of this {two}"
+
+
+def test_main_text_of_pages_without_an_article_element():
+    one, two = prose(1, 60), prose(2, 60)
+    menu = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+    assert pages.main_text(f"<p>{one}</p>") == one
+    assert pages.main_text(f"{menu}<p>{one}</p><p>{two}</p>{menu}") == f"{one} {two}"
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_learn_and_score_odd_rows(spark, module, label):
     marked = [prose(k, 40) + (" vile wretch vile wretch" if k % 2 else "") for k in range(300)]
