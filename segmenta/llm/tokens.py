@@ -2,7 +2,8 @@
 
 A byte-level tokenizer splits a text before white space that follows a visible
 character, whatever comes later, so the pieces between such places have ids of
-their own. Texts repeat most of their pieces: a slice's distinct pieces are
+their own. Tokens added to the vocabulary, such as <|endoftext|>, are taken out of the
+text before that and are pieces too. Texts repeat most of their pieces: a slice's distinct pieces are
 encoded with the tokenizers library, kept in a bounded cache, and the ids of
 every document are gathered from there.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 
 import numpy as np
 
@@ -23,10 +25,27 @@ END_ID = 0
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def added_spans(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes]) -> list[tuple[int, int]]:
+    """(start, end) of the added tokens in the rows, from left to right; none reaches over a row's end."""
+    raw, spans, at = data.tobytes(), [], 0
+    while found := added.search(raw, at):
+        start, end = found.span()
+        row_end = int(offsets[np.searchsorted(offsets, start, side="right")])
+        if end > row_end:
+            found = added.search(raw, start, row_end)
+            if not found:
+                at = row_end
+                continue
+            start, end = found.span()
+        spans.append((start, end))
+        at = end
+    return spans
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes] | None = None) -> np.ndarray:
     """Byte positions where the tokenizer's pieces surely start.
 
-    These are each row's start, white space after a visible character, and
+    These are the start and end of each token that `added` finds, each row's start, white space after a visible character, and
     ASCII punctuation other than an apostrophe after a letter. Some white space
     outside ASCII ends in the same byte as common letters, so of the characters
     outside ASCII only two-byte ones past U+00BF count as visible.
@@ -41,6 +60,9 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         letter = (kind[:-1] == _LETTER) | latin
         visible = (kind[:-1] >= _VISIBLE) | wide
         starts[1:-1] = visible & (kind[1:] == _SPACE) | letter & (kind[1:] == _MARK)
+    for start, end in added_spans(data, offsets, added) if added else ():
+        starts[start:end] = False
+        starts[[start, end]] = True
     starts[offsets] = True
     starts[-1] = False
     return np.flatnonzero(starts)
@@ -65,7 +87,8 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
+        self.added = re.compile(b"|".join(map(re.escape, reversed(added)))) if added else None
         self.forget()
 
     def forget(self) -> None:
@@ -93,7 +116,7 @@ class PieceEncoder:
         """(ids, first id of each row and the total): each row's ids followed by the end id."""
         if self.used > CACHED_IDS:
             self.forget()
-        starts = piece_starts(data, offsets)
+        starts = piece_starts(data, offsets, self.added)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         keys = span_hashes(data, starts, ends)
         slots = (keys % np.uint64(CACHE_SLOTS)).astype(np.int64)

@@ -5,10 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from segmenta.llm import (contamination, lines, packing, pages, passages, quality, secrets, similar, simple8b,
                           toxicity)
+from segmenta.llm.text import shingle_sets, utf8
 from segmenta.llm.tokens import encoder, tokenizer_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, spans string"
@@ -40,8 +43,17 @@ def test_simple8b_round_trip():
         assert (simple8b.decode(*simple8b.encode(ids), len(ids)) == ids).all()
 
 
+def test_added_tokens_in_texts_have_their_own_ids():
+    texts = ["<|endoftext|>", "a<|endoftext|><|endoftext|> b", "", "x <|endof", "text|> y", "<|<|endoftext|>|> é<|endoftext|>é", "<|endoftext"]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    ids, firsts = encoder(tokenizer_path()).encode(*utf8(pa.array(texts)))
+    assert [ids[a:b - 1].tolist() for a, b in zip(firsts, firsts[1:])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_and_packing_hold_every_id(spark, texts, tmp_path):
-    tokenizer = encoder(tokenizer_path()).tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    texts = [*texts, "one <|endoftext|> two<|endoftext|>three"]
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for t in texts]
     docs = documents(spark, texts)
     simple8b.write_tokens(docs, str(tmp_path / "tokens"))
