@@ -213,7 +213,8 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
                             out.append(group.column())
                         open_groups[open_groups.index(group)] = group = _Group(doc, group.root, group.first)
                         if len(open_groups) > OPEN_GROUPS:
-                            closed = open_groups.pop(1)  # the first stays: crowded buckets share it
+                            # The first stays, as crowded buckets share it, and so does the one just started.
+                            closed = open_groups.pop(2 if open_groups[1] is group else 1)
                             if closed.members:
                                 out.append(closed.column())
                     if not guest:

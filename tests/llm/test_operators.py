@@ -89,6 +89,24 @@ def test_similar_documents_match_all_pairs(spark, texts):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_document_after_a_full_group_links_to_other_roots(spark):
+    smallest = lambda texts: np.array([x[0] for x in shingle_sets(*utf8(pa.array(texts)))])
+    # Six words whose two shingles have small hashes bring all documents into one bucket.
+    starts = [prose(k, 5) for k in range(20000)]
+    start = starts[int(smallest(starts).argmin())].split()
+    words = prose(1, 20000).split()
+    start.append(words[int(smallest([" ".join([*start[1:], w]) for w in words]).argmin())])
+    other = lambda seed: " ".join([*start, *prose(seed, 100).split()])
+    copy = other(200).split()
+    bridge = copy[:-12] + prose(300, 12).split()
+    end = bridge[:40] + prose(301, 8).split() + bridge[48:]
+    texts = [other(100), " ".join(copy), *[other(101 + k) for k in range(7)], *[" ".join(copy)] * 255,
+             " ".join(bridge), " ".join(end)]
+    assert len({similar._bucket_key(s) for s in shingle_sets(*utf8(pa.array(texts)))}) == 1
+    got = {r.doc_id: r.component_id for r in similar.link_components(documents(spark, texts)).collect()}
+    assert got == {k: k if k == 0 or 2 <= k < 9 else 1 for k in range(len(texts))}
+
+
 def test_repeated_passage_is_found_in_both_documents(spark, texts):
     found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
     assert {(8, 9), (9, 8), (0, 1), (1, 0), (2, 0)} <= found
