@@ -11,7 +11,6 @@ pieces of its length, without any task seeing all pieces of one length.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): every document's ids and its end id, cut only beyond `size`.
+    """(doc_id, piece, start, length, ids): every document's ids and its end id, cut only beyond `size`.
 
     A longer document is cut into pieces of `size` tokens; what is over comes first.
     A null text counts as empty and has its end id alone.
@@ -46,14 +45,14 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQU
                 piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 ends = counts[owner] - (pieces[owner] - 1 - piece) * size
                 starts = np.maximum(ends - size, 0)
-                raw, at = memoryview(ids.astype("<u4").tobytes()), firsts[owner] * 4
-                sums = [zlib.crc32(raw[a:b]) for a, b in zip((at + starts * 4).tolist(), (at + ends * 4).tolist())]
+                # The pieces of a slice follow each other without gaps.
+                bounds = np.append(firsts[owner] + starts, firsts[-1]).astype(np.int32)
                 yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(owner)),
                                        "piece": pa.array(piece, pa.int32()), "start": starts, "length": ends - starts,
-                                       "ids_crc32": pa.array(sums, pa.int64())})
+                                       "ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))})
 
     return (docs.select(docs.doc_id.cast("long").alias("doc_id"), "text")
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
+            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>"))
 
 
 def plan_fillings(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -140,5 +139,9 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize, cut and pack all documents; one row per piece with its sequence and place there."""
-    return pack(materialize(token_pieces(docs, tokenizer), "pieces"))
+    """Tokenize, cut and pack all documents; one row per piece with its ids, its sequence and place there.
+
+    The pieces of a sequence stand together in order, so their `ids` in a row are the sequence.
+    """
+    return (pack(materialize(token_pieces(docs, tokenizer), "pieces"))
+            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +46,17 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return packing.packed_documents(_table(spark, folder, "documents"))
+    """All documents packed into sequences of at most 2048 tokens, with a digest of each piece's ids."""
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            raw, ends = memoryview(ids.values.to_numpy().astype("<u4").tobytes()), ids.offsets.to_pylist()
+            sums = [zlib.crc32(raw[a * 4:b * 4]) for a, b in zip(ends, ends[1:])]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
+
+    return packing.packed_documents(_table(spark, folder, "documents")).mapInArrow(
+        digested, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

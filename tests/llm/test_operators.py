@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from segmenta.llm import (contamination, lines, packing, pages, passages, quality, secrets, similar, simple8b,
-                          toxicity)
+from segmenta.llm import (contamination, lines, packing, pages, passages, quality, queries, secrets, similar,
+                          simple8b, toxicity)
 from segmenta.llm.text import shingle_sets, utf8
 from segmenta.llm.tokens import encoder, tokenizer_path
 
@@ -61,8 +61,11 @@ def test_token_files_and_packing_hold_every_id(spark, texts, tmp_path):
     starts = [0, *itertools.accumulate(map(len, ids))][:-1]
     assert [tuple(r) for r in rows] == [(i, s, len(x), zlib.crc32(x.tobytes())) for i, (s, x) in enumerate(zip(starts, ids))]
     sequences = {}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {(p.doc_id, p.piece): p.ids_crc32 for p in queries.packed_sequences(spark, str(tmp_path)).collect()}
     for p in packing.packed_documents(docs).collect():
-        assert zlib.crc32(ids[p.doc_id][p.start:p.start + p.length].tobytes()) == p.ids_crc32
+        assert p.ids == ids[p.doc_id][p.start:p.start + p.length].tolist()
+        assert digests[p.doc_id, p.piece] == zlib.crc32(np.array(p.ids, "<u4").tobytes())
         sequences.setdefault(p.sequence_id, []).append((p.offset, p.length))
     assert sum(n for s in sequences.values() for _, n in s) == sum(map(len, ids))
     for pieces in sequences.values():
