@@ -3,7 +3,7 @@
 Lines that many documents of one host carry are menus, notices and other
 boilerplate, whatever they say. Each line is hashed in a normalised form, the
 documents that hold it are counted per host, lines above the limit are taken
-away, and documents with too little left are rejected.
+out of the texts, and documents with too little left are rejected.
 """
 
 from __future__ import annotations
@@ -57,39 +57,64 @@ def repeated_window_words(words: Column) -> Column:
     return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(repeats(w)))
 
 
-def document_counts(docs: DataFrame) -> DataFrame:
-    """Per row its host, word and line counts, and its distinct normalised lines with their words."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    keyed = F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, _GAPS, " ")))).alias("line"),
-        F.size(_words(line)).cast("long").alias("words")))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("host"),
-                        text.alias("text"), _words(text).alias("words"), lines.alias("lines"))
-            .select("doc_id", "host", F.monotonically_increasing_id().alias("row"),
-                    F.size("words").cast("long").alias("n_words"),
-                    F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
-                    F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                    repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
-                    keyed.alias("lines")))
+def _visible(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, _GAPS, " "))))
+
+
+def common_lines(docs: DataFrame) -> DataFrame:
+    """(line_host, common): the keys of each host's boilerplate lines; hosts without any are left out.
+
+    A host has at most 1 / LINE_SHARE times as many as its documents have lines on average.
+    """
+    host = F.coalesce("source", F.lit("")).alias("line_host")
+    # Within a document a line counts once.
+    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _visible), _line_key))
+    sizes = docs.groupBy(host).agg(F.count(F.lit(1)).alias("documents"))
+    return (docs.select(host, F.explode(keys).alias("line")).groupBy("line_host", "line")
+            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LINE_DOCUMENTS)
+            .join(sizes, "line_host").where(F.col("n") > LINE_SHARE * F.col("documents"))
+            .groupBy("line_host").agg(F.collect_list("line").alias("common")))
+
+
+def without_common_lines(docs: DataFrame) -> DataFrame:
+    """`docs` with clean_text: each text without its host's boilerplate lines, all other lines as they were.
+
+    Null texts stay null; rows without a source count as one host.
+    """
+    common = materialize(common_lines(docs), "lines")
+
+    def cleaned(lines: Column) -> Column:
+        keys = F.transform(lines, _line_key)
+        return _let(keys, lambda k: _let(F.array_intersect(k, "common"), lambda found: F.when(
+            F.size(found) == 0, F.col("text")).otherwise(F.array_join(
+                F.filter(lines, lambda line, i: ~_visible(line) | ~F.array_contains(found, F.get(k, i))), "\n"))))
+
+    text = F.when(F.col("common").isNull(), F.col("text")).otherwise(cleaned(F.split("text", "\n")))
+    return (docs.join(common, F.coalesce(docs.source, F.lit("")) == common.line_host, "left")
+            .select(*[docs[c] for c in docs.columns], text.alias("clean_text")))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) of every row.
 
-    A null text has no words; rows without a source count as one host.
+    `docs` are those of `without_common_lines`. A null text has no words.
     """
-    counts = materialize(document_counts(docs), "lines")
-    held = counts.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    # Within a document a line counts once.
-    once = counts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    sizes = counts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    common = (once.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LINE_DOCUMENTS)
-              .join(sizes, "host").where(F.col("n") > LINE_SHARE * F.col("documents")).select("host", "line"))
-    removed = held.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed"))
+    text = F.coalesce("text", F.lit(""))
+    words_left = F.when(F.col("clean_text") == F.col("text"), F.size("words")).otherwise(
+        F.size(_words(F.coalesce("clean_text", F.lit("")))))
+    counts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "clean_text",
+                          _words(text).alias("words"), F.filter(F.split(text, "\n"), _visible).alias("lines"))
+              .select("doc_id", F.size("words").cast("long").alias("n_words"),
+                      F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
+                      F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+                      (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                      repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
+                      words_left.alias("left")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return (counts.drop("lines", "host").join(removed, "row", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & (left >= LEFT_SHARE * F.col("n_words"))).alias("kept")))
+    return counts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"),
+                         (~failed & (F.col("left") >= LEFT_SHARE * F.col("n_words"))).alias("kept"))

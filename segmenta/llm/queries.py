@@ -78,7 +78,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and repetition counts of every document, and whether it passes the quality rules."""
-    return lines.judge(_table(spark, folder, "documents"))
+    return lines.judge(lines.without_common_lines(_table(spark, folder, "documents")))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,11 +139,19 @@ def test_weak_candidates_count_only_beside_an_identifier():
 def test_line_rules_drop_documents_of_common_lines(spark):
     common = "\n".join(prose(100 + k, 12) for k in range(6))
     rows = documents(spark, [common + "\n" + prose(k, 10) for k in range(30)] + [prose(50, 80), "a b c " * 30, None])
-    got = {r.doc_id: r for r in lines.judge(rows).collect()}
+    got = {r.doc_id: r for r in lines.judge(lines.without_common_lines(rows)).collect()}
     assert not any(got[k].kept for k in range(30)) and got[30].kept
     assert (got[31].n_repeat_words, got[31].base_failed, got[32].n_words) == (90, True, 0)
 
 
+def test_common_lines_are_taken_out_of_the_texts(spark):
+    menu = "Home | News  |\tContact"
+    texts = [f"{menu.upper() if k % 2 else menu}\n{prose(k, 9)}\n\n {prose(k + 50, 9)}\n{menu}" for k in range(12)]
+    rows = lines.without_common_lines(documents(spark, [*texts, "one\n\ntwo", None, ""])).orderBy("doc_id").collect()
+    assert [r.clean_text for r in rows] == [f"{prose(k, 9)}\n\n {prose(k + 50, 9)}" for k in range(12)] + ["one\n\ntwo", None, ""]
+    assert [r.text for r in rows[:12]] == texts
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy now</div>"
             "<article><h1>Head</h1><p>One &amp; <b>t</b>wo.<p>Of.</p><div class=comments><p>Nice post</p></div></article>"
@@ -184,7 +192,7 @@ def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (similar.link_components(docs), passages.repeated_passages(docs), packing.packed_documents(docs),
-                   secrets.scan(docs), lines.judge(docs), contamination.find_passages(docs, benchmark)):
+                   secrets.scan(docs), lines.judge(lines.without_common_lines(docs)), contamination.find_passages(docs, benchmark)):
         assert result.count() == 0
 
 
