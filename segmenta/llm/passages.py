@@ -1,15 +1,18 @@
 """Passages that repeat across documents, found with compact windows.
 
-For a hash function, the smallest token hash of a stretch of text is the root of
-the Cartesian tree over the stretch, and neighbouring stretches mostly share their
-root. A compact window is a run of stretches with the same roots under all hash functions;
-its roots are its signature. Stretches that are near copies mostly have a common
-signature, and exact copies always do. So only one row per window is shuffled,
-each document meets the first one with its signature, and the two are compared.
+Near copies of a passage differ in so few words that a long run of words is the same in
+both. Such runs are told by their roots: the smallest hash of a dozen words in
+a stretch of text is the root of the Cartesian tree over the stretch, and
+neighbouring stretches mostly share their root. A compact window is a run of
+stretches with one root, its signature. Stretches are as short as the run that
+near copies surely share, so near copies have a common signature, and exact ones
+too. Only one row per window is shuffled, each document meets the first one with
+its signature, and the two are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,6 @@ from segmenta.llm.text import SHINGLE_WORDS, distinct_sorted, lower_ascii, mix,
 from segmenta.session import materialize
 
 LEAST_WORDS = 50
-HASHES = 3
 # Stretches of equal length have a Jaccard similarity of 0.75 when 6 of 7 shingles are shared.
 SHARED = 6 / 7
 PART_MEMBERS = 200
@@ -34,25 +36,43 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return shingles(span_hashes(data, starts, ends), rows)
 
 
-def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, signature) of every compact window of stretches of `width` tokens; shorter rows have none."""
-    n = len(tokens) - width + 1
+def common_run(width: int) -> int:
+    """Shingles in a row that a stretch of `width` surely shares with a near copy.
+
+    A word changed, added or removed, or a cut between parts, takes at least SHINGLE_WORDS - 1
+    shingles away, which leaves room for few of them. The shared shingles lie between those.
+    """
+    shared = math.ceil(SHARED * width)
+    return -(-shared // ((width - shared) // (SHINGLE_WORDS - 1) + 1))
+
+
+def root_length(width: int) -> int:
+    """Shingles that are hashed together to one root: longer ones are rarer, shorter ones make fewer windows."""
+    return max(2 * common_run(width) // 5, 1)
+
+
+def compact_windows(tokens: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, signature, first token of the root) of every compact window; rows of less than `width` tokens have none."""
+    run, length = common_run(width), root_length(width)
+    n, reach = len(tokens) - run + 1, run - length + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    signature = np.zeros(n, np.uint64)
-    for k in range(HASHES):
-        roots, reach = mix(tokens ^ np.uint64(0x9E3779B97F4A7C15 * (k + 1) % 2**64)), 1
-        while reach < width:
-            step = min(reach, width - reach)
-            roots = np.minimum(roots[:-step], roots[step:])
-            reach += step
-        signature = mix(signature * np.uint64(3) + roots)
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    same_row = row[:n] == row[width - 1:]
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes = np.zeros(len(tokens) - length + 1, np.uint64)
+    for k in range(length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + tokens[k:k + len(hashes)]
+    hashes = mix(hashes)
+    roots, done = hashes, 1
+    while done < reach:
+        step = min(done, reach - done)
+        roots = np.minimum(roots[:-step], roots[step:])
+        done += step
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
     new = np.ones(n, bool)
-    new[1:] = (signature[1:] != signature[:-1]) | (row[1:n] != row[:n - 1])
-    chosen = same_row & new
-    return row[:n][chosen], signature[chosen]
+    new[1:] = (roots[1:] != roots[:-1]) | (row[1:n] != row[:n - 1])
+    chosen = np.flatnonzero((row[:n] == row[run - 1:]) & new & (sizes[row[:n]] >= width))
+    places = chosen + hashes[chosen[:, None] + np.arange(reach)].argmin(axis=1)
+    return row[chosen], roots[chosen], places
 
 
 def shared_stretches(tokens: np.ndarray, other: np.ndarray, width: int) -> list[tuple[int, int]]:
@@ -81,7 +101,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
-                rows, signatures = compact_windows(*_sequences(data, offsets), width)
+                rows, signatures, _ = compact_windows(*_sequences(data, offsets), width)
                 pairs = np.unique(np.stack([rows.astype(np.uint64), signatures]), axis=1) if len(rows) else None
                 if pairs is not None:
                     yield pa.record_batch({"signature": pairs[1].view(np.int64),

@@ -116,6 +116,20 @@ def test_repeated_passage_is_found_in_both_documents(spark, texts):
     assert not {d for d, _ in found} & {3, 4, 5, 6, 7, 10, 11}
 
 
+@pytest.mark.parametrize("words", [50, 60, 80])
+def test_every_passage_with_an_edited_word_is_found(spark, words):
+    texts = []
+    for k in range(100):
+        passage = prose(1000 + k, words).split()
+        at = k % (words - 2) + 1
+        edited = passage[:at] + [["changed"], [], ["added", passage[at]]][k % 3] + passage[at + 1:]
+        texts += [" ".join([prose(2 * k, 30), *passage, prose(2 * k + 1, 30)]),
+                  " ".join([prose(5000 + k, 20), *edited, "end", prose(6000 + k, 40)])]
+    # A word less leaves 49 of 50 words: those passages reach the length with a word of their surroundings.
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found >= {pair for k in range(100) for pair in ((2 * k, 2 * k + 1), (2 * k + 1, 2 * k))}
+
+
 def test_benchmark_passage_with_edits_is_found(spark):
     item = prose(7, 40)
     edited = item.replace(item[60:62], "zz", 1).upper()
