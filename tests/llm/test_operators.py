@@ -130,6 +130,19 @@ def test_every_passage_with_an_edited_word_is_found(spark, words):
     assert found >= {pair for k in range(100) for pair in ((2 * k, 2 * k + 1), (2 * k + 1, 2 * k))}
 
 
+def test_passages_are_found_though_the_first_document_has_only_a_part(spark):
+    texts, pairs = [], set()
+    for k in range(60):
+        passage = prose(1000 + k, 50).split()
+        near = [*passage[:44], "changed", *passage[45:]]
+        n = len(texts)
+        for j, part in enumerate((passage[:40], passage, passage, near)):
+            texts.append(" ".join([prose(10 * k + j, 30), *part, prose(7000 + 10 * k + j, 30)]))
+        pairs |= {(n + 1, n + 2), (n + 2, n + 1), (n + 3, n + 1)}
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found >= pairs and not {k % 4 for pair in found for k in pair} & {0}
+
+
 def test_benchmark_passage_with_edits_is_found(spark):
     item = prose(7, 40)
     edited = item.replace(item[60:62], "zz", 1).upper()
