@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import (contamination, lines, packing, pages, passages, quality, secrets, similar, simple8b,
-                          toxicity)
+from segmenta.llm import (contamination, lexical, lines, packing, pages, passages, quality, secrets, similar, simple8b,
+                          toxicity, vector_groups)
 from segmenta.llm.training import fold
 from segmenta.session import new_output_dir
 
@@ -89,3 +89,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-scoring documents of every benchmark item."""
+    return lexical.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def grouped_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of nearly equal ones, and whether it is the one to keep."""
+    return vector_groups.vector_groups(_table(spark, folder, "embeddings"))
