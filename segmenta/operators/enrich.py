@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.dates import parse_opening_date
 from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, SIMPLES_COLUMNS
 from segmenta.session import materialize
 from segmenta.sources.registry import Registry
@@ -56,9 +55,9 @@ def company_table(reg: Registry, roots: DataFrame | None = None, partners: DataF
 def establishment_enrichment(scope: DataFrame, reg: Registry, companies: DataFrame | None = None) -> DataFrame:
     """Raw enrichment of scope rows: one output row per input row, nothing decoded.
 
-    Adds the company's stored columns, the six simples columns, and the
-    descriptions cnae, natureza_juridica, municipio and qualificacao_responsavel.
-    The opening date is parsed; every other value is stored text. `companies` is
+    Adds the company's stored columns, the six simples columns, and the descriptions
+    cnae, natureza_juridica, municipio, qualificacao_responsavel and pais (null
+    without a country table). Every value is stored text, dates too. `companies` is
     a `company_table`, by plan if it has nome_plano; its further columns come last.
     """
     companies = company_table(reg) if companies is None else companies
@@ -68,17 +67,16 @@ def establishment_enrichment(scope: DataFrame, reg: Registry, companies: DataFra
     out = describe(out, reg.naturezas_juridicas, "natureza_juridica_codigo", "natureza_juridica")
     out = describe(out, reg.municipios, "cod_municipio", "municipio")
     out = describe(out, reg.qualificacoes, "qualif_resp", "qualificacao_responsavel")
+    out = decode_countries(out, reg.paises)
     lead = ["nome_plano"] if "nome_plano" in scope.columns else []
-    estab = [parse_opening_date("data_inicio_ativ").alias("data_inicio_ativ")
-             if c == "data_inicio_ativ" else F.col(c) for c in ESTABELECIMENTOS_COLUMNS]
     # Columns the caller added to the scope or company rows are carried through at the end.
     named = {"nome_plano", *ESTABELECIMENTOS_COLUMNS, *company_columns(reg.empresas).columns, *SIMPLES_COLUMNS}
     carried = [c for c in dict.fromkeys(scope.columns + companies.columns) if c not in named]
     return out.select(
-        *lead, *estab,
+        *lead, *ESTABELECIMENTOS_COLUMNS,
         "razao_social", "natureza_juridica_codigo", "qualif_resp", "capital_social_texto",
         "porte_texto", "ente_federativo", *SIMPLES_COLUMNS[1:],
-        "cnae", "natureza_juridica", "municipio", "qualificacao_responsavel", *carried)
+        "cnae", "natureza_juridica", "municipio", "qualificacao_responsavel", "pais", *carried)
 
 
 def decode_countries(df: DataFrame, paises: DataFrame | None, column: str = "pais") -> DataFrame:

@@ -171,15 +171,6 @@ _ESTAB_COLUMNS = ["cnpj_basico", "cnpj_ordem", "cnpj_dv", "matriz_filial", "nome
                   "complemento", "bairro", "cep", "uf", "cod_municipio", "ddd_1", "telefone_1", "ddd_2",
                   "telefone_2", "ddd_fax", "num_fax", "email", "sit_especial", "data_sit_especial", "cnpj"]
 
-
-def _estab_select() -> str:
-    parsed = ("CASE WHEN regexp_full_match(s.data_inicio_ativ, '[0-9]{8}') "
-              "THEN try_strptime(s.data_inicio_ativ, '%Y%m%d')::DATE "
-              "WHEN regexp_full_match(s.data_inicio_ativ, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-              "THEN try_strptime(s.data_inicio_ativ, '%Y-%m-%d')::DATE END AS data_inicio_ativ")
-    return ", ".join(parsed if c == "data_inicio_ativ" else f"s.{c}" for c in _ESTAB_COLUMNS)
-
-
 ESTABLISHMENT_ENRICHMENT_SQL = f"""
 WITH plan_city AS (SELECT DISTINCT nome_plano, uf, unnest(cidades) AS cidade FROM planos),
 plan_act AS (SELECT DISTINCT nome_plano, unnest(cnaes) AS cnae FROM planos),
@@ -190,13 +181,14 @@ scope AS (
     JOIN plan_city c ON c.cidade = m.descricao AND c.uf = e.uf
     JOIN plan_act a ON a.nome_plano = c.nome_plano AND a.cnae = e.cnae_fiscal
 )
-SELECT s.nome_plano, {_estab_select()},
+SELECT s.nome_plano, {", ".join(f"s.{c}" for c in _ESTAB_COLUMNS)},
        em.razao_social, em.natureza_juridica AS natureza_juridica_codigo, em.qualif_resp,
        em.capital_social AS capital_social_texto, em.porte AS porte_texto, em.ente_federativo,
        si.opcao_simples, si.data_opcao, si.data_exclusao, si.opcao_mei, si.data_opcao_mei, si.data_exclusao_mei,
        cn.descricao AS cnae, nj.descricao AS natureza_juridica, mu.descricao AS municipio,
-       q.descricao AS qualificacao_responsavel
+       q.descricao AS qualificacao_responsavel, pa.descricao AS pais
 FROM scope s
+LEFT JOIN paises pa ON pa.id = s.cod_pais
 LEFT JOIN empresas em ON em.cnpj_basico = s.cnpj_basico
 LEFT JOIN simples si ON si.cnpj_basico = s.cnpj_basico
 LEFT JOIN cnaes cn ON cn.id = s.cnae_fiscal

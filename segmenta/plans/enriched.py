@@ -24,7 +24,7 @@ from segmenta.functions.dates import parse_opening_date
 from segmenta.functions.headcount import best_headcount, headcount_band
 from segmenta.functions.labels import decode_yes_no, title_case
 from segmenta.functions.mei import mei_flag
-from segmenta.operators.enrich import company_columns, company_table, decode_countries, establishment_enrichment
+from segmenta.operators.enrich import company_columns, company_table, establishment_enrichment
 from segmenta.operators.headcount import attach_headcount
 from segmenta.operators.partners import branches_per_root, partner_summary, report_partner_count
 from segmenta.operators.scope import select_scope
@@ -54,8 +54,8 @@ def _roles(qualificacoes: DataFrame) -> DataFrame:
 def decode_labels(df: DataFrame, motivos: DataFrame) -> DataFrame:
     """Decode and classify an enriched table in place (columns keep report names).
 
-    Expects the raw enrichment columns with city names decoded; adds mei, capital band and rank,
-    headcount band and status-reason description.
+    Expects the raw enrichment columns with city names decoded; parses the opening date and adds
+    mei, capital band and rank, headcount band and status-reason description.
     """
     out = df.withColumn("motivo_int", reason_code("motivo_situacao")) \
         .join(_reasons(motivos), "motivo_int", "left")
@@ -66,6 +66,7 @@ def decode_labels(df: DataFrame, motivos: DataFrame) -> DataFrame:
     capital, porte, mei = F.col("capital_num"), F.col("porte_tc"), F.col("mei_flag")
     return out.withColumns({
         "situacao": title_case("situacao"),
+        "data_inicio_ativ": parse_opening_date("data_inicio_ativ"),
         "matriz_filial": title_case("matriz_filial"),
         "porte": porte,
         "opcao_simples": decode_yes_no("opcao_simples"),
@@ -117,7 +118,6 @@ def enrich(scope: DataFrame, reg: Registry, partner_count: str = "report",
     else:
         out = out.withColumn("qtd_socios", F.coalesce("qtd_socios_real", F.lit(0)).cast("bigint"))
     out = decode_labels(out, reg.motivos)
-    out = decode_countries(out, reg.paises)
     out = out.withColumn("empregados_both_BI",
                          best_headcount("numero_empregados_rais_2021", "empregados_porte_BI"))
     return out

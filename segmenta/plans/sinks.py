@@ -1,19 +1,18 @@
 """Report sinks: partitioned Parquet folders whose partitions are replaced per run.
 
 A run replaces exactly the partitions of the plans it covers. Plans with rows
-are written with dynamic partition overwrite (Spark stages the files and
-swaps whole partition folders at commit, so a stopped job leaves no partial
-partition and a rerun never doubles rows). A covered plan that now has no
-rows gets its partition emptied with a static ``INSERT OVERWRITE`` of no
-rows, which dynamic overwrite alone would leave untouched.
+are written with dynamic partition overwrite: Spark stages all files first and
+then swaps whole partition folders, so a stopped job leaves no partial partition
+and a rerun never doubles rows. Dynamic overwrite leaves the partition of a covered
+plan without rows as it was, so its folder is overwritten with an empty table.
+
+Only folders of the run's own plans and month are looked up, each by its name. The
+cost doesn't depend on how many months and plans the report folder holds.
 """
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,7 @@ from pyspark.sql import types as T
 
 from segmenta.session import materialize
 
-
-def _sql_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+EMPTIED_TOGETHER = 16
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -42,54 +35,35 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .parquet(path))
 
 
-def _partitions_with_files(spark: SparkSession, path: str, schema: T.StructType,
-                           partition_by: list[str]) -> set[tuple]:
-    """Partition values (as text) of the folders under `path` that hold data files."""
-    try:
-        files = spark.read.schema(schema).parquet(path).inputFiles()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return set()
-        raise
-    found = set()
-    depth = len(partition_by)
-    for f in files:
-        # File URIs end in <col>=<value>/.../<file>; values carry Spark's path
-        # escaping inside the URI's own percent-encoding, so both are undone.
-        values = {}
-        for segment in f.split("/")[-depth - 1:-1]:
-            key, _, value = unquote(segment).partition("=")
-            values[unquote(key)] = unquote(value)
-        found.add(tuple(values.get(c) for c in partition_by))
-    return found
+def partition_folder(spark: SparkSession, path: str, spec: dict[str, str]) -> str:
+    """The folder under `path` that holds one partition (column -> value, in folder order)."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path.rstrip("/"), *(names.getPartitionPathString(c, v) for c, v in spec.items())])
+
+
+def existing_folders(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of the `folders` that exist, each asked for by name; nothing is listed."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def exists(folder: str) -> bool:
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return place.getFileSystem(conf).exists(place)
+
+    with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
+        return [f for f, there in zip(folders, pool.map(exists, folders)) if there]
 
 
 def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: list[str], specs: list[dict[str, str]]) -> None:
-    """Empty the partitions named by `specs` (partition column -> value) under `path`.
+    """Empty the partitions named by `specs` (partition column -> value) under `path`, all at once.
 
-    Only partitions that hold files are touched (none, on a folder's first
-    run). Uses an external table over the folder and a static partition
-    overwrite with no rows; dropping that table afterwards leaves the data in
-    place.
+    Partitions that don't exist are left out, so a folder's first run writes nothing here.
     """
-    present = _partitions_with_files(spark, path, schema, partition_by)
-    specs = [spec for spec in specs if tuple(spec[c] for c in partition_by) in present]
-    if not specs:
-        return
-    name = f"segmenta_sink_{uuid.uuid4().hex}"
-    data_cols = [f for f in schema.fields if f.name not in partition_by]
-    part_cols = [schema[c] for c in partition_by]
-    spark.sql(f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols + part_cols))}) USING parquet "
-              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) "
-              f"LOCATION {_sql_literal(path)}")
-    try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for spec in specs:
-            part = ", ".join(f"`{c}` = {_sql_literal(spec[c])}" for c in partition_by)
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT {nulls} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folders = existing_folders(spark, [partition_folder(spark, path, {c: spec[c] for c in partition_by})
+                                       for spec in specs])
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_by]))
+    with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
+        list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
 
 
 def replace_plan_partitions(report: DataFrame, path: str, partition_by: list[str],
@@ -99,8 +73,8 @@ def replace_plan_partitions(report: DataFrame, path: str, partition_by: list[str
     `covered` holds one row per plan of the run with the partition values
     (every column of `partition_by`). Returns per covered plan the number of
     rows written, as (partition columns..., rows). The counts come from the
-    report itself, which is computed once into the work folder for that, unless the caller passes them as `counts` (same columns), so a plan
-    that now has no rows is known before its old partition is emptied.
+    report itself, which is computed once into the work folder for that, unless
+    the caller passes them as `counts` (same columns).
     """
     spark = report.sparkSession
     if counts is None:

@@ -96,8 +96,10 @@ def _write_monthly_twice(report: DataFrame, planos: DataFrame, name: str) -> Dat
     covered = planos.select("nome_plano", F.lower("uf").alias("uf_plano")) \
         .withColumn("run_month", F.lit(month))
     path = new_output_dir(spark, name)
+    keyed = materialize(keyed, name)
+    counts = keyed.groupBy(*MONTHLY_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
     for _ in range(2):
-        replace_plan_partitions(keyed, path, MONTHLY_PARTITIONS, covered)
+        replace_plan_partitions(keyed, path, MONTHLY_PARTITIONS, covered, counts)
     return read_report(spark, path, keyed.schema).select(*keyed.columns)
 
 

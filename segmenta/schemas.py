@@ -66,16 +66,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Staged establishments: stored text, except the parsed opening date.
-STAGED_ESTABELECIMENTOS = T.StructType([
-    T.StructField(c, T.DateType() if c == "data_inicio_ativ" else S, True)
-    for c in ESTABELECIMENTOS_COLUMNS
-])
-
-# Tables that grow with the registry; the others are fixed-size lookups.
-GROWING_TABLES = ["estabelecimentos", "empresas", "simples", "socios", "rais", "snapshot"]
-LOOKUP_TABLES = ["municipios", "cnaes", "naturezas_juridicas", "qualificacoes", "motivos"]
-
 # The full report's 55 columns, in report order.
 FULL_REPORT_COLUMNS = [
     "cnpj", "nome_fantasia", "razao_social", "mei", "data_inicio_ativ", "situacao",

@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.dates import parse_opening_date
-from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, STAGED_ESTABELECIMENTOS
-from segmenta.sources.registry import REQUIRED, Registry
+from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, TABLE_SCHEMAS
+from segmenta.sources.registry import OPTIONAL, REQUIRED, Registry
 
 
 def staged_establishments(estabelecimentos: DataFrame) -> DataFrame:
-    """One row per distinct cnpj, stored text kept byte for byte, opening date parsed.
+    """One row per distinct cnpj, stored text kept byte for byte, dates too.
 
     Rows sharing a cnpj are copies, so de-duplicating on cnpj alone keeps
     every value; the shuffle carries the id hash only once per distinct row
     because copies are dropped map-side first.
     """
-    cols = [parse_opening_date("data_inicio_ativ").alias("data_inicio_ativ")
-            if c == "data_inicio_ativ" else F.col(c) for c in ESTABELECIMENTOS_COLUMNS]
-    return estabelecimentos.dropDuplicates(["cnpj"]).select(*cols)
+    return estabelecimentos.dropDuplicates(["cnpj"]).select(*ESTABELECIMENTOS_COLUMNS)
 
 
 def stage_registry(reg: Registry, out_dir: str) -> dict[str, str]:
@@ -31,7 +28,7 @@ def stage_registry(reg: Registry, out_dir: str) -> dict[str, str]:
     is split over as many tasks as its size asks for. Returns table name -> staged path.
     """
     paths = {}
-    for name in REQUIRED + ["rais", "snapshot", "planos"]:
+    for name in REQUIRED + OPTIONAL:
         df = getattr(reg, name)
         if df is None:
             continue
@@ -47,4 +44,4 @@ def stage_registry(reg: Registry, out_dir: str) -> dict[str, str]:
 
 def read_staged_establishments(spark, path: str) -> DataFrame:
     """Staged establishments in the stored column order (the uf partition value kept as text)."""
-    return spark.read.schema(STAGED_ESTABELECIMENTOS).parquet(path).select(*ESTABELECIMENTOS_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMAS["estabelecimentos"]).parquet(path).select(*ESTABELECIMENTOS_COLUMNS)

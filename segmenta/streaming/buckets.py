@@ -1,25 +1,25 @@
 """Bucketed Parquet tables that can be upserted one group of buckets at a time.
 
-Rows carry a bucket number (a hash of a key column modulo a fixed count) and
-the table is partitioned by it. An upsert reads only the buckets a batch
-touches, merges the batch in, writes the merged rows once to the shared work
-folder (cutting the lineage, so the folder can be overwritten), and replaces
-exactly those bucket folders with dynamic partition overwrite.
-Replaying the same batch gives the same folders, so a stream restarted from
-its checkpoint neither loses nor doubles rows.
+Rows carry a bucket number, a hash of a key column modulo a fixed count. Every
+change writes the new content of the buckets it touches to a version folder of its
+own, and then a commit that says which version each bucket now has:
+
+    data/version=7/bucket=12/...     rows of bucket 12 since version 7
+    commits/version=7/...            (bucket, data_version) of every bucket
+
+Readers go by the last commit, a single file that appears at once. So a stop at any
+moment leaves the table as it was before the change, and nothing is ever
+overwritten. A stream that is restarted replays its last batch, which gives the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmenta.plans.sinks import empty_partitions, write_partitions
-from segmenta.session import materialize
-
 BUCKET = "bucket"
+COMMIT = "bucket int, data_version long"
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -27,45 +27,79 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_buckets(spark: SparkSession, path: str, schema: T.StructType,
-                 buckets: list[int] | None = None) -> DataFrame:
-    """Rows of the table at `path` (empty when it does not exist yet), optionally some buckets only."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.where(F.col(BUCKET).isin(buckets)) if buckets is not None else df
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The distinct bucket numbers of `df` (at most the bucket count, so small)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
-
-def replace_buckets(table: DataFrame, path: str, buckets: list[int]) -> None:
-    """Make `table` the new content of buckets `buckets` at `path` (emptied when it has none)."""
-    frozen = materialize(table, "bucket_stage")
-    write_partitions(frozen, path, [BUCKET])
-    present = set(touched_buckets(frozen))
-    empty = [{BUCKET: str(b)} for b in buckets if b not in present]
-    empty_partitions(table.sparkSession, path, frozen.schema, [BUCKET], empty)
-
-
-def upsert(batch: DataFrame, path: str, keys: list[str], schema: T.StructType) -> list[int]:
-    """Insert or replace `batch` rows (which carry BUCKET) by `keys`; returns touched buckets.
-
-    Within the batch, rows with equal keys are copies, so any one is kept.
-    """
-    spark = batch.sparkSession
-    incoming = batch.dropDuplicates(keys)
-    buckets = touched_buckets(incoming)
-    if not buckets:
-        return []
-    current = read_buckets(spark, path, schema, buckets)
-    merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(
-        incoming.select(*schema.fieldNames()))
-    replace_buckets(merged, path, buckets)
-    return buckets
+class BucketTable:
+    """A table at `path` with columns `schema`, among them BUCKET."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._made: dict[int, int] = {}      # bucket -> version that this object wrote
+        self._replaced: list[str] = []       # folders of such versions that the last commit no longer names
+
+    def _folder(self, version: int, bucket: int) -> str:
+        return f"{self.path}/data/version={version}/{BUCKET}={bucket}"
+
+    def _hadoop(self, folder: str):
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def _versions(self, kind: str, mark: str = "") -> list[int]:
+        """Numbers of the version folders of a kind, those without the file `mark` left out."""
+        files, place = self._hadoop(f"{self.path}/{kind}")
+        if not files.exists(place):
+            return []
+        names = [s.getPath().getName() for s in files.listStatus(place)]
+        found = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+        while mark and found and not files.exists(self._hadoop(f"{self.path}/{kind}/version={found[-1]}/{mark}")[1]):
+            found.pop()
+        return found
+
+    def current(self) -> dict[int, int]:
+        """The version of every bucket that has rows, by the last whole commit."""
+        whole = self._versions("commits", "_SUCCESS")
+        if not whole:
+            return {}
+        rows = self.spark.read.schema(COMMIT).parquet(f"{self.path}/commits/version={whole[-1]}").collect()
+        return {r.bucket: r.data_version for r in rows}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the table, optionally of some buckets only; just their folders are looked at."""
+        folders = [self._folder(v, b) for b, v in self.current().items() if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*folders)
+                .select(*self.schema.fieldNames()))
+
+    def replace(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make `rows` the new content of the `buckets`; one without rows is empty from then on."""
+        version = 1 + max([0, *self._versions("data"), *self._versions("commits")])
+        data = f"{self.path}/data/version={version}"
+        rows.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(data)
+        files, place = self._hadoop(data)
+        names = [s.getPath().getName() for s in files.listStatus(place)]
+        written = {int(n.removeprefix(f"{BUCKET}=")) for n in names if n.startswith(f"{BUCKET}=")}
+        before = self.current()
+        now = {b: v for b, v in before.items() if b not in buckets} | {b: version for b in written}
+        (self.spark.createDataFrame(sorted(now.items()), COMMIT).coalesce(1).write
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+         .parquet(f"{self.path}/commits/version={version}"))
+        self._forget({b: v for b, v in before.items() if b in buckets}, version, written)
+
+    def _forget(self, before: dict[int, int], version: int, written: set[int]) -> None:
+        """Delete what this object wrote and two commits have replaced since; readers of the last one go on."""
+        for folder in self._replaced:
+            files, place = self._hadoop(folder)
+            files.delete(place, True)
+        self._replaced = [self._folder(v, b) for b, v in before.items() if self._made.get(b) == v]
+        self._made |= dict.fromkeys(written, version)
+
+    def upsert(self, batch: DataFrame, keys: list[str]) -> list[int]:
+        """Insert or replace `batch` rows by `keys`; returns the buckets touched.
+
+        Within the batch, rows with equal keys are copies, so any one is kept.
+        """
+        incoming = batch.dropDuplicates(keys).select(*self.schema.fieldNames())
+        buckets = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())   # at most the bucket count
+        if buckets:
+            kept = self.read(buckets).join(incoming.select(*keys), keys, "left_anti")
+            self.replace(kept.unionByName(incoming), buckets)
+        return buckets

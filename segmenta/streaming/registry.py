@@ -11,7 +11,7 @@ Three jobs share one mechanism (`segmenta.streaming.buckets`):
   its in-scope branches (the reports' partner count multiplies by them), so
   recomputing whole roots keeps every row exact whatever the arrival order.
 
-State lives in Parquet tables and the stream's checkpoint, both in shared
+State lives in versioned Parquet tables and the stream's checkpoint, both in shared
 folders, so a restart resumes where the last committed batch ended.
 """
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from segmenta.operators.scope import select_scope
 from segmenta.plans import reports as rep
 from segmenta.plans.enriched import enrich
-from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, STAGED_ESTABELECIMENTOS, TABLE_SCHEMAS
+from segmenta.schemas import ESTABELECIMENTOS_COLUMNS, TABLE_SCHEMAS
 from segmenta.sources.registry import Registry
-from segmenta.streaming.buckets import BUCKET, bucket_of, read_buckets, replace_buckets, upsert
-from segmenta.functions.dates import parse_opening_date
+from segmenta.streaming.buckets import BUCKET, BucketTable, bucket_of
 
 DEFAULT_BUCKETS = 64
 
@@ -40,24 +39,26 @@ def _with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
 
 
-def upsert_registry_batch(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw establishment rows into the staged table by cnpj."""
-    rows = batch.select(*[parse_opening_date(c).alias(c) if c == "data_inicio_ativ" else F.col(c)
-                          for c in ESTABELECIMENTOS_COLUMNS]).withColumn(BUCKET, bucket_of("cnpj", buckets))
-    upsert(rows, table, ["cnpj"], _with_bucket(STAGED_ESTABELECIMENTOS))
+def registry_table(spark: SparkSession, table: str) -> BucketTable:
+    """The staged establishments at `table`, every value as stored."""
+    return BucketTable(spark, table, _with_bucket(TABLE_SCHEMAS["estabelecimentos"]))
 
 
 def start_registry_upsert(stream: DataFrame, table: str, checkpoint: str,
                           buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Start merging a stream of establishment rows into the staged table at `table`."""
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _: upsert_registry_batch(df, table, buckets)).option("checkpointLocation", checkpoint)
+    staged = registry_table(stream.sparkSession, table)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        staged.upsert(batch.withColumn(BUCKET, bucket_of("cnpj", buckets)), ["cnpj"])
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_registry_table(spark, table: str) -> DataFrame:
     """The staged establishments in stored column order."""
-    return read_buckets(spark, table, _with_bucket(STAGED_ESTABELECIMENTOS)).select(*ESTABELECIMENTOS_COLUMNS)
+    return registry_table(spark, table).read().select(*ESTABELECIMENTOS_COLUMNS)
 
 
 ReportFn = Callable[[DataFrame], DataFrame]
@@ -82,11 +83,11 @@ class ReportStream:
 
     def __init__(self, reg: Registry, planos: DataFrame, report_fn: ReportFn, state: str,
                  report: str, buckets: int = DEFAULT_BUCKETS):
-        self.reg, self.planos, self.report_fn = reg, planos, report_fn
-        self.state, self.report, self.buckets = state, report, buckets
-        self.scope_schema = _with_bucket(T.StructType(
-            [T.StructField("nome_plano", T.StringType(), True)] + TABLE_SCHEMAS["estabelecimentos"].fields))
-        self.report_schema: T.StructType | None = None
+        spark = planos.sparkSession
+        self.reg, self.planos, self.report_fn, self.buckets = reg, planos, report_fn, buckets
+        self.state = BucketTable(spark, state, _with_bucket(T.StructType(
+            [T.StructField("nome_plano", T.StringType(), True)] + TABLE_SCHEMAS["estabelecimentos"].fields)))
+        self.report = BucketTable(spark, report, self._report_rows(self.state.read([])).schema)
 
     def _report_rows(self, scope: DataFrame) -> DataFrame:
         out = self.report_fn(enrich(scope.drop(BUCKET), self.reg).withColumn("uf_plano", F.lower("uf")))
@@ -94,23 +95,16 @@ class ReportStream:
 
     def process(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge one batch into the scope state and refresh the touched buckets' report rows."""
-        spark = batch.sparkSession
-        rows = batch.select(*ESTABELECIMENTOS_COLUMNS)
-        scoped = select_scope(rows, self.planos, self.reg.municipios) \
-            .withColumn(BUCKET, bucket_of("cnpj_basico", self.buckets))
-        touched = upsert(scoped.select(*self.scope_schema.fieldNames()), self.state,
-                         ["nome_plano", "cnpj"], self.scope_schema)
-        if not touched:
-            return
-        scope = read_buckets(spark, self.state, self.scope_schema, touched)
-        replace_buckets(self._report_rows(scope), self.report, touched)
+        scoped = select_scope(batch.select(*ESTABELECIMENTOS_COLUMNS), self.planos, self.reg.municipios)
+        touched = self.state.upsert(scoped.withColumn(BUCKET, bucket_of("cnpj_basico", self.buckets)),
+                                    ["nome_plano", "cnpj"])
+        if touched:
+            self.report.replace(self._report_rows(self.state.read(touched)), touched)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def result(self, spark) -> DataFrame:
+    def result(self) -> DataFrame:
         """The report table as it stands, without the bucket column."""
-        empty = self._report_rows(spark.createDataFrame([], self.scope_schema))
-        df = read_buckets(spark, self.report, empty.schema)
-        return df.drop(BUCKET)
+        return self.report.read().drop(BUCKET)

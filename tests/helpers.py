@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
-          "naturezas_juridicas", "qualificacoes", "motivos", "rais", "snapshot", "planos"]
+          "naturezas_juridicas", "qualificacoes", "motivos", "rais", "rais_2022", "snapshot", "planos", "paises"]
 
 
 def data_dir(name: str) -> str:

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from dataclasses import fields
 
 import pandas as pd
 import pytest
@@ -13,7 +14,12 @@ from segmenta.plans import snapshots as snap
 from segmenta.plans.sinks import read_report, replace_plan_partitions
 from segmenta.sources.headcount import read_headcount
 from segmenta.sources.jdbc import root_range_predicates
-from segmenta.sources.registry import MissingColumnError, read_table
+from segmenta.sources.registry import MissingColumnError, load_registry, read_table
+from segmenta.sources.staging import stage_registry
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def fresh_dir():
@@ -89,15 +95,22 @@ def test_staging_fails_on_a_missing_column(spark):
         read_table(spark, path, "empresas", verify=True)
 
 
-def test_registry_staging_keeps_values_and_partitions_by_state(spark):
+def test_registry_staging_keeps_every_stored_value(spark):
     d = data_dir("odd")
     staged = q.registry_staging(spark, d)
-    raw = pd.read_parquet(f"{d}/estabelecimentos.parquet").drop_duplicates("cnpj")
-    assert staged.count() == len(raw)
-    row = staged.where(F.col("cnpj") == raw.iloc[0].cnpj).first()
-    for c in ["cnpj_basico", "nome_fantasia", "situacao", "email", "uf"]:
-        v = raw.iloc[0][c]
-        assert row[c] == (None if v is None or v != v else v)
+    raw = spark.read.parquet(f"{d}/estabelecimentos.parquet").distinct()
+    assert staged.count() == raw.count() == raw.select("cnpj").distinct().count()
+    assert staged.select(*raw.columns).exceptAll(raw).count() == 0
+    assert staged.where("data_inicio_ativ = '00000000'").count() > 0
+
+
+def test_staging_writes_every_table(spark, tmp_path):
+    reg = load_registry(spark, data_dir("sf0.001"))
+    paths = stage_registry(reg, str(tmp_path))
+    assert set(paths) == {f.name for f in fields(reg)}
+    assert sorted(os.listdir(paths["estabelecimentos"]))[-1].startswith("uf=")
+    for name in ("paises", "motivos", "rais"):
+        assert same_rows(spark.read.parquet(paths[name]), getattr(reg, name))
 
 
 def test_headcount_csv_scan_keeps_leading_zeros(spark):
@@ -168,7 +181,6 @@ def test_statuses_of_some_plans_leave_the_other_plans_alone(spark, tmp_path):
 
 
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
-    from segmenta.sources.registry import MissingColumnError, load_registry
     for name in ["estabelecimentos", "empresas", "simples", "socios", "municipios", "cnaes",
                  "naturezas_juridicas", "qualificacoes", "motivos"]:
         table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
