@@ -5,7 +5,11 @@ sequence has tokens. So the number of pieces of each length, a table of bounded
 size whatever the corpus, is all that planning needs. The plan is a list of
 fillings, each used many times: fill a sequence greedily with the longest
 lengths that fit, then replace its shortest piece by two unpacked pieces if they fill the
-widened gap more tightly. Every piece then finds its place from its rank among the
+widened gap more tightly.
+
+Most sequences can be filled to the last token with pieces that lie together, so each task
+packs what it has just tokenized, and these token ids are never shuffled. The pieces
+left over are packed together: each finds its place from its rank among the
 pieces of its length, without any task seeing all pieces of one length.
 """
 
@@ -16,14 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.llm.text import slices
-from segmenta.llm.tokens import encoder, tokenizer_path
+from segmenta.llm.tokens import PieceEncoder, tokenizer_path
 from segmenta.session import materialize
 
 SEQUENCE_TOKENS = 2048
+PACKED_TOGETHER = 1 << 22   # tokens that a task packs at once
+PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -35,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQU
     path = tokenizer_path(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = PieceEncoder(path).encode
         for batch in batches:
             for part, data, offsets in slices(batch):
                 ids, firsts = encode(data, offsets)
@@ -52,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQU
                                        "ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))})
 
     return (docs.select(docs.doc_id.cast("long").alias("doc_id"), "text")
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>"))
+            .mapInArrow(cut, PIECE))
 
 
 def plan_fillings(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -96,12 +103,60 @@ def plan_fillings(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
     return plan
 
 
+def _fill_whole(held: list[pa.RecordBatch], size: int, first: int) -> tuple[pa.Table, int]:
+    """The pieces with sequence_id (from `first` on) and offset, in that order, and the next free sequence.
+
+    Only sequences without a gap are made; the pieces left over come last, without a sequence.
+    """
+    table = pa.Table.from_batches(held)
+    lengths = table.column("length").to_numpy()
+    order = np.argsort(lengths, kind="stable")
+    next_of = np.searchsorted(lengths[order], np.arange(size + 1))
+    chosen, sequences, offsets = [], [], []
+    counts = np.bincount(lengths)
+    for filling, times in plan_fillings({k: int(counts[k]) for k in np.flatnonzero(counts)}, size):
+        if sum(filling) == size:
+            at = 0
+            for length in filling:
+                chosen.append(order[next_of[length]:next_of[length] + times])
+                next_of[length] += times
+                sequences.append(np.arange(first, first + times))
+                offsets.append(np.full(times, at))
+                at += length
+            first += times
+    none = np.zeros(0, np.int64)
+    chosen, sequences, offsets = (np.concatenate([*x, none]) for x in (chosen, sequences, offsets))
+    place = np.lexsort((offsets, sequences))
+    left = np.setdiff1d(np.arange(len(lengths)), chosen)
+    fill = lambda x: pa.array(np.append(x[place], np.zeros(len(left), np.int64)),
+                              mask=np.arange(len(lengths)) >= len(place))
+    return (table.take(pa.array(np.append(chosen[place], left)))
+            .append_column("sequence_id", fill(sequences)).append_column("offset", fill(offsets))), first
+
+
+def _packed_where_they_lie(pieces: DataFrame, size: int) -> DataFrame:
+    """`pieces` with sequence_id and offset, both null for those that fill no whole sequence of their task."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, tokens, sequence = [], 0, TaskContext.get().partitionId() + 1 << 40   # smaller numbers are for the rest
+        for batch in batches:
+            held.append(batch)
+            tokens += len(batch.column("ids").flatten())
+            if tokens >= PACKED_TOGETHER:
+                table, sequence = _fill_whole(held, size, sequence)
+                yield from table.to_batches()
+                held, tokens = [], 0
+        if held:
+            yield from _fill_whole(held, size, sequence)[0].to_batches()
+
+    return pieces.mapInArrow(fill, f"{PIECE}, sequence_id long, offset long")
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """`pieces` with sequence_id and offset: no sequence over `size` tokens, each filled from 0 without gaps.
 
-    `pieces` needs doc_id, piece and length (1 to `size`); rows equal in doc_id
-    and piece are packed each on its own. It is read more than once, so it
-    should be a written table.
+    `pieces` are those of `token_pieces`; rows equal in doc_id and piece are packed
+    each on its own. It is read more than once, so it should be a written table.
     """
     spark = pieces.sparkSession
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `size` rows
@@ -138,10 +193,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
                     (F.col("first_offset") + inside % F.col("per_sequence") * F.col("length")).alias("offset")))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize, cut and pack all documents; one row per piece with its ids, its sequence and place there.
 
-    The pieces of a sequence stand together in order, so their `ids` in a row are the sequence.
+    The pieces of a sequence follow each other in order, so their `ids` in a row are the sequence.
+    Null texts count as empty and have their end id alone; rows with equal ids are packed each on its own.
     """
-    return (pack(materialize(token_pieces(docs, tokenizer), "pieces"))
-            .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
+    pieces = materialize(_packed_where_they_lie(token_pieces(docs, tokenizer, size), size), "pieces")
+    rest = pieces.where("sequence_id is null").drop("sequence_id", "offset")
+    return pieces.where("sequence_id is not null").unionByName(
+        pack(rest, size).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))

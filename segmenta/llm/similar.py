@@ -10,11 +10,11 @@ bits a token: bits of one group that the other lacks are tokens which surely
 differ, and too many of them rule a pair out before any text is read.
 
 Of each document only its rarest shingles need to stand in the matrix: two
-sets with a Jaccard similarity of t share at least s among the first
-(1 - t) n + s of their n elements in any fixed order. With s a fixed part of n,
-documents that merely have a passage in common don't reach the bound. Shingles
-known to be frequent come last in that order, so passages that many documents
-share rarely bring groups together. The order changes the work, never the result.
+sets with a Jaccard similarity of t share one of the first (1 - t) n + 1 of their
+n elements in any fixed order. Shingles known to be frequent come last in that
+order. So passages that many documents share rarely bring groups together, nor do
+copies of one text that have each been changed too much: what was changed is rare and
+comes first. The order changes the work, never the result.
 """
 
 from __future__ import annotations
@@ -32,16 +32,15 @@ from segmenta.session import materialize
 
 # Sets link when 100 * shared >= 75 * union.
 PERCENT = 75
-# The matrix has so many more tokens of a set of n that linking sets share n // SHARED_PART + 1 there.
-SHARED_PART = 12
 GROUP_MEMBERS = 256       # a group holds no more; the next alike document starts another of the same root
 OPEN_GROUPS = 8           # groups of one bucket that a document is held against; the matrix finds the rest
-COUNTED_SHINGLES = 4 << 20
+COUNTED_SHINGLES = 1 << 20
 FREQUENT_FROM, FREQUENT_MOST = 8, 1 << 20
-HOT_KEY, HOT_PART, HOT_MOST = 1000, 500, 10_000
+CROWDED, CROWDED_PART = 1000, 500   # a bucket with so many documents is split into parts of about this size
+SHARED_BITS = 26          # the table of buckets with several documents has 2 to this many bits
 # Groups meet a hub with which they share so many of the smallest hashes of their first documents.
 SKETCH, SKETCH_SHARED = 8, 3
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 8 << 20
 
 
 def links(a: np.ndarray, b: np.ndarray) -> bool:
@@ -81,11 +80,11 @@ def _text_sets(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[np.ndarr
         yield part.column("doc_id").to_pylist(), shingle_sets(data, offsets), part
 
 
-def _frequencies(docs: DataFrame) -> tuple[np.ndarray, dict[int, tuple[int, int]]]:
-    """(frequent shingles, sorted; parts and first document of each crowded bucket), both bounded in size.
+def _frequencies(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """(frequent shingles, sorted; bit table of buckets with several documents; (key, parts, first) of crowded buckets).
 
-    All documents are counted. A task reports what it saw twice or more; the sums
-    rank shingles by frequency, and only the most frequent are kept.
+    All documents are counted; the two arrays are bounded in size. A task reports the shingles that it
+    saw twice or more; the sums rank them by frequency, and only the most frequent are kept.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +93,13 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, dict[int, tuple[int, int]
         def report() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
             often = counts >= 2
-            crowded = [(k, n, d) for k, (n, d) in keys.items() if n >= 2]
+            buckets = np.array([(k, n, d) for k, (n, d) in keys.items()], np.int64).reshape(-1, 3)
+            none = np.zeros(int(often.sum()), np.int64)
             return pa.record_batch({
-                "bucket": pa.array([False] * int(often.sum()) + [True] * len(crowded), pa.bool_()),
-                "key": np.concatenate([found[often].view(np.int64), np.array([c[0] for c in crowded], np.int64)]),
-                "n": np.concatenate([counts[often].astype(np.int64), np.array([c[1] for c in crowded], np.int64)]),
-                "doc_id": np.concatenate([np.zeros(int(often.sum()), np.int64), np.array([c[2] for c in crowded], np.int64)])})
+                "bucket": pa.array([False] * len(none) + [True] * len(buckets), pa.bool_()),
+                "key": np.concatenate([found[often].view(np.int64), buckets[:, 0]]),
+                "n": np.concatenate([counts[often].astype(np.int64), buckets[:, 1]]),
+                "doc_id": np.concatenate([none, buckets[:, 2]])})
 
         for batch in batches:
             for ids, found, _ in _text_sets(batch):
@@ -116,13 +116,19 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, dict[int, tuple[int, int]
         yield report()
 
     seen = materialize(docs.mapInArrow(counted, "bucket boolean, key long, n long, doc_id long")
-                       .groupBy("bucket", "key").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))
-                       .where(F.col("n") >= F.when(F.col("bucket"), HOT_KEY).otherwise(FREQUENT_FROM)), "frequent")
-    top = lambda rows, most: rows.orderBy(F.desc("n"), "key").limit(most)
-    frequent = top(seen.where(~F.col("bucket")).select("key", "n"), FREQUENT_MOST).select("key").toArrow()
-    hot = top(seen.where("bucket"), HOT_MOST).collect()
-    return (np.sort(frequent.column("key").to_numpy().view(np.uint64)),
-            {r.key: (-(-r.n // HOT_PART), r.doc_id) for r in hot})
+                       .groupBy("bucket", "key").agg(F.sum("n").alias("n"), F.min("doc_id").alias("first"))
+                       .where(F.col("n") >= F.when(F.col("bucket"), 2).otherwise(FREQUENT_FROM)), "frequent")
+    frequent = (seen.where(~F.col("bucket")).orderBy(F.desc("n"), "key").limit(FREQUENT_MOST)
+                .select("key").toArrow())
+    slot = F.pmod("key", F.lit(1 << SHARED_BITS))
+    words = (seen.where("bucket").groupBy((slot / 64).cast("long").alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits"))
+             .toArrow())   # at most 2 ** SHARED_BITS / 64 rows
+    shared = np.zeros(1 << SHARED_BITS - 6, np.int64)
+    shared[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    crowded = seen.where(F.col("bucket") & (F.col("n") >= CROWDED)).select(
+        "key", F.ceil(F.col("n") / CROWDED_PART).alias("parts"), "first")
+    return np.sort(frequent.column("key").to_numpy().view(np.uint64)), shared, crowded
 
 
 class _Group:
@@ -147,8 +153,8 @@ class _Group:
         at = np.searchsorted(frequent, shingles)
         often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(n, bool)
         ordered = np.concatenate([shingles[~often], shingles[often]])
-        smaller = n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1 + n // SHARED_PART
-        larger = n - -(-PERCENT * n // 100) + 1 + n // SHARED_PART
+        smaller = n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
+        larger = n - -(-PERCENT * n // 100) + 1
         self.near.append(ordered[:smaller])
         self.far.append(ordered[smaller:larger])
 
@@ -165,44 +171,54 @@ GROUPED = ("doc_id long, size long, group long, root long, least long, most long
            "near array<long>, far array<long>, sketch array<long>, union_bits binary, core_bits binary")
 
 
-def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, int]]) -> DataFrame:
-    """One row per document with its group and root, and one per group (without doc_id) with its matrix column."""
+def _grouped_rows(out: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 3 + [pa.binary()] * 2
+    names = ["doc_id", "size", "group", "root", "least", "most", "near", "far", "sketch", "union_bits", "core_bits"]
+    return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+
+
+def _grouped(docs: DataFrame, frequent: np.ndarray, shared: np.ndarray, crowded: DataFrame) -> DataFrame:
+    """One row per document with its group and root, and one per group (without doc_id) with its matrix column.
+
+    Only texts whose bucket holds others are shuffled; a document alone in its bucket is a group where it lies.
+    """
+
+    def has_company(shingles: np.ndarray) -> bool:
+        slot = _bucket_key(shingles) % (1 << SHARED_BITS) if len(shingles) else 0
+        return len(shingles) > 0 and bool(int(shared[slot >> 6]) >> (slot & 63) & 1)
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, sets, _ in _text_sets(batch):
+                out = []
+                for doc, shingles in zip(ids, sets):
+                    if not has_company(shingles):
+                        out.append((doc, len(shingles), doc, doc, *[None] * 7))
+                        if len(shingles):
+                            group = _Group(doc, None, shingles)
+                            group.add(shingles, frequent)
+                            out.append(group.column())
+                if out:
+                    yield _grouped_rows(out)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sets, part in _text_sets(batch):
-                keys, rows, guests = [], [], []
-                for row, (doc, shingles) in enumerate(zip(ids, sets)):
-                    key = _bucket_key(shingles) if len(shingles) else doc
-                    parts, first = hot.get(key, (1, None)) if len(shingles) else (1, None)
-                    own = int(mix(np.array([doc], np.int64).view(np.uint64))[0]) % parts
-                    # The first document of a crowded bucket visits all its parts, so that they share a root.
-                    for k in range(parts) if doc == first else [own]:
-                        keys.append((key + k * 0x9E3779B97F4A7C1 + 2**63) % 2**64 - 2**63)
-                        rows.append(row)
-                        guests.append(k != own)
-                at = pa.array(rows, pa.int64())
-                yield pa.record_batch({"key": pa.array(keys, pa.int64()), "guest": pa.array(guests, pa.bool_()),
-                                       "doc_id": part.column("doc_id").take(at),
-                                       "text": part.column("text").take(at)})
+            for _, sets, part in _text_sets(batch):
+                rows = [row for row, shingles in enumerate(sets) if has_company(shingles)]
+                keys = pa.array([_bucket_key(sets[row]) for row in rows], pa.int64())
+                yield pa.record_batch([keys, *part.select(["doc_id", "text"]).take(pa.array(rows, pa.int64())).columns],
+                                      ["key", "doc_id", "text"])
 
     def grouping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, open_groups, out = None, [], []
-
-        def written() -> pa.RecordBatch:
-            kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] * 3 + [pa.binary()] * 2
-            names = ["doc_id", "size", "group", "root", "least", "most", "near", "far", "sketch",
-                     "union_bits", "core_bits"]
-            return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-
         for batch in batches:
             for part, data, offsets in slices(batch):
-                keys, guests = part.column("key").to_pylist(), part.column("guest").to_pylist()
-                for key, guest, doc, shingles in zip(keys, guests, part.column("doc_id").to_pylist(),
-                                                     shingle_sets(data, offsets)):
-                    if key != last:
+                places = zip(part.column("key").to_pylist(), part.column("part").to_pylist())
+                for place, guest, doc, shingles in zip(places, part.column("guest").to_pylist(),
+                                                       part.column("doc_id").to_pylist(), shingle_sets(data, offsets)):
+                    if place != last:
                         out += [g.column() for g in open_groups if g.members]
-                        last, open_groups = key, []
+                        last, open_groups = place, []
                     group = next((g for g in open_groups if links(g.first, shingles)), None)
                     if group is None:
                         group = _Group(doc, None, shingles)
@@ -212,25 +228,31 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, hot: dict[int, tuple[int, in
                         if group.members:
                             out.append(group.column())
                         open_groups[open_groups.index(group)] = group = _Group(doc, group.root, group.first)
-                        if len(open_groups) > OPEN_GROUPS:
-                            # The first stays, as crowded buckets share it, and so does the one just started.
-                            closed = open_groups.pop(2 if open_groups[1] is group else 1)
-                            if closed.members:
-                                out.append(closed.column())
+                    if len(open_groups) > OPEN_GROUPS:
+                        # The first stays, as crowded buckets share it, and so does the one in use.
+                        closed = open_groups.pop(2 if open_groups[1] is group else 1)
+                        if closed.members:
+                            out.append(closed.column())
                     if not guest:
-                        if len(shingles):
-                            group.add(shingles, frequent)
+                        group.add(shingles, frequent)
                         out.append((doc, len(shingles), group.doc, group.root, *[None] * 7))
                 if len(out) >= 2000:
-                    yield written()
+                    yield _grouped_rows(out)
                     out = []
         out += [g.column() for g in open_groups if g.members]
         if out:
-            yield written()
+            yield _grouped_rows(out)
 
-    return (docs.mapInArrow(keyed, "key long, guest boolean, doc_id long, text string")
-            .repartition("key").sortWithinPartitions("key", F.desc("guest"), "doc_id")
-            .mapInArrow(grouping, GROUPED))
+    # The first document of a crowded bucket visits all its parts, so that they share a root.
+    parts = F.coalesce("parts", F.lit(1))
+    own = F.pmod(F.xxhash64("doc_id"), parts)
+    visited = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))
+    dealt = (docs.mapInArrow(keyed, "key long, doc_id long, text string").join(crowded, "key", "left")
+             .select("key", "doc_id", "text", own.alias("own"), F.explode(visited).alias("part"))
+             .select("key", "part", (F.col("part") != F.col("own")).alias("guest"), "doc_id", "text"))
+    return docs.mapInArrow(alone, GROUPED).unionByName(
+        dealt.repartition("key", "part").sortWithinPartitions("key", "part", F.desc("guest"), "doc_id")
+        .mapInArrow(grouping, GROUPED))
 
 
 def _hub_pairs(columns: DataFrame) -> DataFrame:
@@ -245,8 +267,8 @@ def _hub_pairs(columns: DataFrame) -> DataFrame:
 
 
 def _checked_broadcast(rows: DataFrame) -> DataFrame:
-    """The written table `rows`, to be broadcast if it is small."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """The written table `rows` of whole numbers, to be broadcast if it is small."""
+    return F.broadcast(rows) if 8 * len(rows.columns) * rows.count() <= BROADCAST_BYTES else rows
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -277,16 +299,14 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidate_groups(columns: DataFrame) -> DataFrame:
     """(query, query_root, target, target_root): groups of different roots whose columns share enough tokens."""
-    tokens = columns.select(
-        "group", "root", F.explode(F.concat(
-            F.transform("near", lambda t: F.struct(t.alias("token"), F.lit(True).alias("near"))),
-            F.transform("far", lambda t: F.struct(t.alias("token"), F.lit(False).alias("near"))))).alias("t")
-    ).select("group", "root", "t.token", "t.near")
+    # Without lambda functions both sides of the join are the same plan, so the tokens are shuffled once.
+    tokens = (columns.select("group", "root", F.size("near").alias("nears"),
+                             F.posexplode(F.concat("near", "far")).alias("place", "token"))
+              .select("group", "root", "token", (F.col("place") < F.col("nears")).alias("near")))
     a, b = tokens.alias("a"), tokens.alias("b")
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root"))
                     & (F.col("a.near") | F.col("b.near")))
-             .groupBy(F.col("a.group").alias("query"), F.col("b.group").alias("target"))
-             .agg(F.count(F.lit(1)).alias("shared")))
+             .select(F.col("a.group").alias("query"), F.col("b.group").alias("target")).distinct())
     sizes = columns.groupBy("group").agg(F.first("root").alias("root"), F.min("least").alias("least"),
                                          F.max("most").alias("most"), F.sum("size").alias("size"),
                                          *[F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
@@ -297,8 +317,7 @@ def _candidate_groups(columns: DataFrame) -> DataFrame:
     pick = lambda a, b, name: F.when(few, F.col(a)).otherwise(F.col(b)).alias(name)
     alike = (pairs.join(side("query"), "query").join(side("target"), "target")
             .where((100 * F.col("query_most") >= PERCENT * F.col("target_least"))
-                   & (100 * F.col("target_most") >= PERCENT * F.col("query_least"))
-                   & (F.col("shared") > F.floor(F.least("query_least", "target_least") / SHARED_PART)))
+                   & (100 * F.col("target_most") >= PERCENT * F.col("query_least")))
             .select(pick("query", "target", "query"), pick("query_root", "target_root", "query_root"),
                     pick("target", "query", "target"), pick("target_root", "query_root", "target_root"),
                     (F.col("query_most") + F.col("target_most")).alias("most"),
@@ -353,8 +372,7 @@ def link_components(docs: DataFrame) -> DataFrame:
     Rows without an id are left out. Equal texts always end in one component.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    frequent, hot = _frequencies(docs)
-    grouped = materialize(_grouped(docs, frequent, hot), "grouped")
+    grouped = materialize(_grouped(docs, *_frequencies(docs)), "grouped")
     members = (grouped.where(F.col("doc_id").isNotNull())
                .select("doc_id", F.col("size").alias("n_shingles"), "group", "root"))
     columns = grouped.where(F.col("doc_id").isNull())
@@ -374,6 +392,18 @@ def link_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """One row of each component, that of its smallest id, with all columns as they were; rows without an id stay."""
-    extra = link_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each component, with all columns as they were: that of its smallest id.
+
+    Rows without an id stay. Texts that share an id are judged each on its own, and of rows
+    equal in id and text one counts; which text of a component stays is then open.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
+    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = (docs.join(repeated, "doc_id", "left_anti").withColumn(key, F.col("doc_id").cast("long"))
+            .unionByName(several.withColumn(key, F.xxhash64("doc_id", "text"))))
+    extra = (link_components(rows.select(F.col(key).alias("doc_id"), "text"))
+             .where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(key)))
+    return rows.join(extra, key, "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.llm.text import slices
-from segmenta.llm.tokens import encoder, tokenizer_path
+from segmenta.llm.tokens import PieceEncoder, tokenizer_path
 
 BLOCK_IDS = 1024
 # Ids per word for each selector; a selector's width is 60 // count bits.
@@ -98,7 +98,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     tokenizer_file = tokenizer_path(tokenizer)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer_file).encode
+        ids_of = PieceEncoder(tokenizer_file).encode
         for batch in batches:
             for part, data, offsets in slices(batch):
                 ids, firsts = ids_of(data, offsets)

@@ -22,8 +22,6 @@ CACHE_SLOTS = 1 << 21
 CACHED_IDS = 1 << 23
 END_ID = 0
 
-_encoders: dict[str, "PieceEncoder"] = {}
-
 
 def added_spans(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes]) -> list[tuple[int, int]]:
     """(start, end) of the added tokens in the rows, from left to right; none reaches over a row's end."""
@@ -141,13 +139,6 @@ class PieceEncoder:
         return out, firsts
 
 
-def encoder(path: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
-
-
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

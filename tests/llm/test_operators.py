@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from segmenta.llm import (contamination, lines, packing, pages, passages, quality, queries, secrets, similar,
                           simple8b, toxicity)
 from segmenta.llm.text import shingle_sets, utf8
-from segmenta.llm.tokens import encoder, tokenizer_path
+from segmenta.llm.tokens import PieceEncoder, tokenizer_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, spans string"
 
@@ -46,7 +46,7 @@ def test_simple8b_round_trip():
 def test_added_tokens_in_texts_have_their_own_ids():
     texts = ["<|endoftext|>", "a<|endoftext|><|endoftext|> b", "", "x <|endof", "text|> y", "<|<|endoftext|>|> é<|endoftext|>é", "<|endoftext"]
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    ids, firsts = encoder(tokenizer_path()).encode(*utf8(pa.array(texts)))
+    ids, firsts = PieceEncoder(tokenizer_path()).encode(*utf8(pa.array(texts)))
     assert [ids[a:b - 1].tolist() for a, b in zip(firsts, firsts[1:])] == [
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -73,6 +73,12 @@ def test_token_files_and_packing_hold_every_id(spark, texts, tmp_path):
         assert [at for at, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= packing.SEQUENCE_TOKENS
 
 
+def test_sequences_are_nearly_all_full(spark):
+    docs = documents(spark, [prose(k, 5 + k * k % 700) for k in range(1500)])
+    rows = packing.packed_documents(docs.repartition(3), size=512).select("sequence_id", "length").collect()
+    assert len({r.sequence_id for r in rows}) <= 1.01 * sum(r.length for r in rows) / 512 + 1
+
+
 def test_fillings_replace_the_shortest_piece_by_a_tighter_pair():
     # 6 + 3 leaves one free; 2 + 2 in place of 3 leaves none.
     assert packing.plan_fillings({6: 1, 3: 1, 2: 2}, 10) == [((6, 2, 2), 1), ((3,), 1)]
