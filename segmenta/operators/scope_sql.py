@@ -249,3 +249,23 @@ UNION ALL
 SELECT 'rais', cnpj, {_failure("cnpj", "true")} FROM (SELECT DISTINCT cnpj FROM rais)
 WHERE {_failure("cnpj", "true")} IS NOT NULL
 """
+
+COUNTRY_DECODE_SQL = """
+SELECT DISTINCT e.cnpj, e.cod_pais, e.nm_cidade_exterior, p.descricao AS pais
+FROM estabelecimentos e LEFT JOIN paises p ON p.id = e.cod_pais WHERE e.cod_pais IS NOT NULL
+"""
+
+_PARTNER_COLUMNS = ("tipo_socio", "nome_socio", "cnpj_cpf_socio", "qualificacao_socio", "data_entrada", "cod_pais",
+                    "cpf_representante_legal", "nome_representante_legal", "qualificacao_rep_legal", "faixa_etaria")
+
+PARTNER_ROWS_SQL = f"""
+WITH plan_item AS (SELECT nome_plano, uf, cidade, unnest(cnaes) AS cnae
+                   FROM (SELECT nome_plano, uf, cnaes, unnest(cidades) AS cidade FROM planos)),
+scope AS (SELECT DISTINCT i.nome_plano, e.cnpj, e.cnpj_basico
+          FROM estabelecimentos e JOIN municipios m ON m.id = e.cod_municipio
+          JOIN plan_item i ON i.cidade = m.descricao AND i.uf = e.uf AND i.cnae = e.cnae_fiscal),
+partner AS (SELECT DISTINCT * FROM socios)
+SELECT s.nome_plano, s.cnpj, s.cnpj_basico, {", ".join(f"p.{c}" for c in _PARTNER_COLUMNS)},
+       q.descricao AS qualificacao_socio_descricao
+FROM scope s LEFT JOIN partner p ON p.cnpj_basico = s.cnpj_basico LEFT JOIN qualificacoes q ON q.id = p.qualificacao_socio
+"""
