@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.llm.text import lower_ascii, slices
+from segmenta.llm.text import lower_ascii, slices, span_hashes, word_spans
 
 Q = 10
 EDIT_SHARE = 0.08
@@ -54,7 +54,17 @@ class PassageIndex:
         texts = [normalized(t := np.frombuffer(text.encode(), np.uint8), np.array([0, len(t)]))[0].tobytes().strip()
                  for _, text in items]
         used = [k for k, t in enumerate(texts) if len(t) >= 2 * Q]
-        self.ids = np.array([items[k][0] for k in used], np.int64)
+        short = [k for k, t in enumerate(texts) if 0 < len(t) < 2 * Q]
+        self.ids = np.array([items[k][0] for k in used + short], np.int64)
+        # Short passages by their number of words: (hashes, place in ids).
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for words in {texts[k].count(b" ") + 1 for k in short}:
+            some = [j for j, k in enumerate(short) if texts[k].count(b" ") + 1 == words]
+            joined = np.frombuffer(b"".join(texts[short[j]] for j in some), np.uint8)
+            ends = np.cumsum([len(texts[short[j]]) for j in some])
+            hashes = span_hashes(joined, np.append(0, ends[:-1]), ends)
+            order = np.argsort(hashes, kind="stable")
+            self.short[words] = hashes[order], len(used) + np.array(some)[order]
         self.texts = [np.frombuffer(texts[k], np.uint8) for k in used]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         # At least one shared q-gram must be left to find a passage by.
@@ -72,6 +82,22 @@ class PassageIndex:
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         """(row, item, edits) of every passage found in each text, with its fewest edits."""
         text, offsets = normalized(data, offsets)
+        return self._search_short(text, offsets) + (self._search_long(text, offsets) if self.texts else [])
+
+    def _search_short(self, text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+        """Short passages where they stand word for word, between other words."""
+        found = set()
+        starts, ends, rows = word_spans(text, offsets) if self.short else (np.zeros(0, np.int64),) * 3
+        row_of = np.repeat(np.arange(len(rows) - 1), np.diff(rows)) if self.short else rows
+        for words, (hashes, items) in self.short.items():
+            together = np.flatnonzero(row_of[words - 1:] == row_of[:len(row_of) - words + 1])
+            spans = span_hashes(text, starts[together], ends[together + words - 1])
+            first, last = np.searchsorted(hashes, spans), np.searchsorted(hashes, spans, side="right")
+            for at in np.flatnonzero(last > first):
+                found |= {(int(row_of[together[at]]), int(item), 0) for item in items[first[at]:last[at]]}
+        return sorted(found)
+
+    def _search_long(self, text: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         grams = _grams(text)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
         first = np.searchsorted(self.grams, grams[at])
@@ -147,8 +173,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): each benchmark passage found in each document, whatever its case and punctuation.
 
-    Up to 8 % of a passage's characters may differ. Passages under 20 characters
-    say too little and are not searched for. Clean documents have no row.
+    Up to 8 % of a passage's characters may differ; passages under 20 characters must stand
+    word for word. Null texts and passages without words are in no document, and clean
+    documents have no row.
     """
     texts = docs.select(docs.doc_id.cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, edits long"

@@ -71,11 +71,13 @@ def common_lines(docs: DataFrame) -> DataFrame:
     A host has at most 1 / LINE_SHARE times as many as its documents have lines on average.
     """
     host = F.coalesce("source", F.lit("")).alias("line_host")
+    # A document stored on several rows counts once.
+    document = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("document")
     # Within a document a line counts once.
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _visible), _line_key))
-    sizes = docs.groupBy(host).agg(F.count(F.lit(1)).alias("documents"))
-    return (docs.select(host, F.explode(keys).alias("line")).groupBy("line_host", "line")
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LINE_DOCUMENTS)
+    sizes = docs.select(host, document).groupBy("line_host").agg(F.count_distinct("document").alias("documents"))
+    return (docs.select(host, document, F.explode(keys).alias("line")).groupBy("line_host", "line")
+            .agg(F.count_distinct("document").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
             .join(sizes, "line_host").where(F.col("n") > LINE_SHARE * F.col("documents"))
             .groupBy("line_host").agg(F.collect_list("line").alias("common")))
 
@@ -83,19 +85,21 @@ def common_lines(docs: DataFrame) -> DataFrame:
 def without_common_lines(docs: DataFrame) -> DataFrame:
     """`docs` with clean_text: each text without its host's boilerplate lines, all other lines as they were.
 
-    Null texts stay null; rows without a source count as one host.
+    Null texts stay null; rows without a source count as one host. A column of `docs` that is
+    named clean_text already is replaced.
     """
     common = materialize(common_lines(docs), "lines")
+    whole, boilerplate = docs["text"], common["common"]
 
     def cleaned(lines: Column) -> Column:
         keys = F.transform(lines, _line_key)
-        return _let(keys, lambda k: _let(F.array_intersect(k, "common"), lambda found: F.when(
-            F.size(found) == 0, F.col("text")).otherwise(F.array_join(
+        return _let(keys, lambda k: _let(F.array_intersect(k, boilerplate), lambda found: F.when(
+            F.size(found) == 0, whole).otherwise(F.array_join(
                 F.filter(lines, lambda line, i: ~_visible(line) | ~F.array_contains(found, F.get(k, i))), "\n"))))
 
-    text = F.when(F.col("common").isNull(), F.col("text")).otherwise(cleaned(F.split("text", "\n")))
+    text = F.when(boilerplate.isNull(), whole).otherwise(cleaned(F.split(whole, "\n")))
     return (docs.join(common, F.coalesce(docs.source, F.lit("")) == common.line_host, "left")
-            .select(*[docs[c] for c in docs.columns], text.alias("clean_text")))
+            .select(*[docs[c] for c in docs.columns if c != "clean_text"], text.alias("clean_text")))
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|head|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|svg|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
     r"|<[!?][^>]*>|</?[a-z]?[^<>]*\Z", re.I | re.S)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track".split())
-# A new one of these ends an open one, so they may lack an end tag; they don't say where a text stands.
-_LOOSE = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements that may lack an end tag: the start of another block ends a paragraph or headline, and that of a
+# neighbour ends these.
+_ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+                  "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _ARTICLE = {"article", "main"}
 _ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
 _ARTICLE_NAME = re.compile(r"\b(?:article|post|entry|story|main)(?:[-_]?(?:body|content|text))?\b", re.I)
@@ -35,6 +38,9 @@ _ASIDE_NAME = re.compile(
     r"(?:^|[\s\"'=_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|comments?|"
     r"disqus|respon[ds]e?|replies|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|masthead|header|share|sharing|"
     r"social|newsletter|subscri\w+|related|recommend\w*|login|search)(?=$|[\s\"'_-])", re.I)
+# Names that tell the state of a page or wrapper, such as has-sidebar or menu-open, not what an element is.
+_STATE_NAME = re.compile(r"(?:has|with|without|no|is|show|hide)[-_].*|.*[-_](?:open|opened|closed|collapsed|expanded|"
+                         r"hidden|visible|enabled|disabled|active|fixed|sticky|left|right)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 COLUMNS = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "aside")
@@ -116,6 +122,12 @@ def _standing(tag: str, attributes: str, above: tuple[bool, bool]) -> tuple[bool
     """Whether text in this element stands in an article, and whether in something beside the text."""
     article, aside = above
     names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)) if attributes else ""
+    if names:
+        names = " ".join(n for n in names.split() if not _STATE_NAME.fullmatch(n))
+    if tag in _HEADINGS:
+        return above
+    if tag in _ARTICLE and names and _ASIDE_NAME.search(names):
+        return True, True   # a reader's comment, for instance
     if tag in _ARTICLE or names and not aside and _ARTICLE_NAME.fullmatch(names):
         return True, aside
     if tag in _ASIDE or tag == "header" and not article or names and _ASIDE_NAME.search(names):
@@ -150,15 +162,22 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         tag = (m[3] or "").lower()
         if tag == "a":
             in_link = not m[2]
-        if not tag or tag in _INLINE and not (m[4] and _ASIDE_NAME.search(m[4])):
+        if not tag:
+            continue
+        # Inline elements only count if they mark something beside the text, and inside such a one.
+        inline = tag in _INLINE
+        if inline and not (m[4] and _standing(tag, m[4], stack[-1][1]) != stack[-1][1]) and all(t != tag for t, _ in stack):
             continue
         if tag == "br":
             parts.append(" ")
             continue
         close()
-        if tag in _EMPTY or tag in _LOOSE or tag in _INLINE:
+        if tag in _EMPTY:
             continue
         if not m[2]:
+            ended = _ENDED_BY_NEXT.get(tag, set())
+            while not inline and (stack[-1][0] == "p" or stack[-1][0] in _HEADINGS or stack[-1][0] in ended):
+                stack.pop()
             stack.append((tag, _standing(tag, m[4], stack[-1][1])))
         elif any(t == tag for t, _ in stack):
             while stack.pop()[0] != tag:
@@ -178,7 +197,7 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) of every row, from its whole html."""
+    """(page_id, url, text, n_chars) of every row, from its whole html; a null page has an empty text."""
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,9 +1,9 @@
 """Token ids in Simple-8b words: files of blocks that decode without loops over ids.
 
 Each 64-bit word has a 4-bit selector and 60 bits of payload that hold as many
-ids as the widest of them allows: from 60 ids of one bit to four of 15 bits.
-A larger id is stored as the escape value, and its true value goes to a list
-beside the words. Ids are coded in blocks
+ids as the widest of them allows: 60 ids of one bit, and so on to one of 60.
+An id of 15 bits or more would leave room for three ids only; it is stored as the
+escape value, and its true value goes to a list beside the words. Ids are coded in blocks
 of a fixed number, each starting a new word, and the place of every block's
 first word is kept, so a reader can start anywhere and decode all blocks together.
 
@@ -25,9 +25,11 @@ from segmenta.llm.tokens import PieceEncoder, tokenizer_path
 
 BLOCK_IDS = 1024
 # Ids per word for each selector; a selector's width is 60 // count bits.
-COUNTS = np.array([60, 20, 10, 8, 6, 5, 4])
+COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 ESCAPE = (1 << 15) - 1
+# The most crowded selector that holds each code.
+_SELECTOR = np.searchsorted(WIDTHS, np.maximum([int(x).bit_length() for x in range(ESCAPE + 1)], 1)).astype(np.uint8)
 
 FILE_SCHEMA = ("first_doc long, doc_ids array<long>, doc_tokens array<long>, n_ids long, "
                "words binary, block_words binary, escapes binary")
@@ -40,14 +42,21 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     escapes = ids[codes == ESCAPE].astype("<u4")
     blocks = -(-n // BLOCK_IDS)
     ends = np.minimum((np.arange(blocks) + 1) * BLOCK_IDS, n)
-    # The most crowded selector whose ids are all narrow enough from each place on, or up to the block's end.
-    places = np.arange(n, dtype=np.int32)
-    choice = np.full(n, len(COUNTS) - 1, np.int8)
-    left = np.repeat(ends, np.diff(np.append(np.arange(blocks) * BLOCK_IDS, n))).astype(np.int32) - places
-    for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(codes >= 1 << WIDTHS[s], places, np.int32(n))
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[next_wide - places >= np.minimum(np.int32(COUNTS[s]), left)] = s
+    # widest[i]: the selector that the widest of the next `span` ids from place i of a block needs.
+    needs = np.zeros((blocks, BLOCK_IDS + COUNTS[0]), np.uint8)
+    flat = np.zeros(blocks * BLOCK_IDS, np.uint8)
+    flat[:n] = _SELECTOR[codes]
+    needs[:, :BLOCK_IDS] = flat.reshape(blocks, BLOCK_IDS)
+    choice = np.full((blocks, BLOCK_IDS), len(COUNTS) - 1, np.uint8)
+    widest, span = needs, 1
+    for s in range(len(COUNTS) - 1, -1, -1):
+        while 2 * span <= COUNTS[s]:
+            widest = np.maximum(widest[:, :-span], widest[:, span:])
+            span *= 2
+        rest = COUNTS[s] - span
+        most = np.maximum(widest[:, :BLOCK_IDS], widest[:, rest:rest + BLOCK_IDS])
+        np.minimum(choice, s, out=choice, where=most <= s)
+    choice = choice.reshape(-1)
     # Every block advances by one word a step, all blocks at once.
     at, active = np.arange(blocks) * BLOCK_IDS, np.arange(blocks)
     firsts, owners = [], []

@@ -1,12 +1,15 @@
 """Training-data operators against brute force, round trips and odd rows. All texts are made up for the tests."""
 
+import hashlib
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from segmenta.llm import (contamination, lines, packing, pages, passages, quality, queries, secrets, similar,
@@ -43,6 +46,12 @@ def test_simple8b_round_trip():
         assert (simple8b.decode(*simple8b.encode(ids), len(ids)) == ids).all()
 
 
+def test_narrow_ids_share_a_word():
+    for bits, ids_per_word in ((1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (14, 4)):
+        words, *_ = simple8b.encode(np.full(60 * 17, (1 << bits) - 1, np.uint32))
+        assert len(words) == -(-60 * 17 // ids_per_word)
+
+
 def test_added_tokens_in_texts_have_their_own_ids():
     texts = ["<|endoftext|>", "a<|endoftext|><|endoftext|> b", "", "x <|endof", "text|> y", "<|<|endoftext|>|> é<|endoftext|>é", "<|endoftext"]
     tokenizer = Tokenizer.from_file(tokenizer_path())
@@ -158,6 +167,40 @@ def test_benchmark_passage_with_edits_is_found(spark):
     assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 2]
 
 
+def test_short_benchmark_passages_are_found_word_for_word(spark):
+    docs = documents(spark, ["He said: forty-two, of course.", "forty twofold", "so forty two", "Yes", "yesterday", None, prose(1, 9)])
+    benchmark = spark.createDataFrame([(1, "Forty two"), (2, "yes!"), (3, "  "), (4, prose(2, 40))], "item_id long, text string")
+    assert {tuple(r) for r in contamination.find_passages(docs, benchmark).collect()} == {(0, 1, 0), (2, 1, 0), (3, 2, 0)}
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 4, 5, 6]
+
+
+def edits_inside(item, text):
+    """Fewest edits that turn `item` into any part of `text`."""
+    cost = [0] * (len(text) + 1)
+    for j, c in enumerate(item, 1):
+        last, cost = cost, [j]
+        for k, d in enumerate(text, 1):
+            cost.append(min(last[k - 1] + (c != d), last[k] + 1, cost[k - 1] + 1))
+    return min(cost)
+
+
+def test_benchmark_passages_with_edits_like_brute_force(spark):
+    r = random.Random(9)
+    items = [prose(300 + k, 12) for k in range(12)]
+    texts = []
+    for k in range(60):
+        part = list(items[k % 12])
+        for _ in range(r.randint(0, 9)):
+            at = r.randrange(len(part))
+            part[at:at + 1] = r.choice([[], ["z"], [part[at], "y"]])
+        texts.append(f"{prose(400 + k, 10)} {''.join(part)} {prose(500 + k, 10)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in contamination.find_passages(documents(spark, texts), benchmark).collect()}
+    expected = {(d, i): e for d, text in enumerate(texts) for i, item in enumerate(items)
+                if (e := edits_inside(item, text)) <= min(int(len(item) * contamination.EDIT_SHARE), (len(item) - contamination.Q) // contamination.Q)}
+    assert 20 < len(expected) < 60 and found == expected
+
+
 def test_weak_candidates_count_only_beside_an_identifier():
     # Made-up credentials.
     key, secret = "AKIA" + "A1B2C3D4E5F6G7H8", "aB3" * 13 + "x"
@@ -177,6 +220,49 @@ def test_line_rules_drop_documents_of_common_lines(spark):
     assert (got[31].n_repeat_words, got[31].base_failed, got[32].n_words) == (90, True, 0)
 
 
+def test_a_repeated_row_is_judged_like_a_single_one(spark):
+    once = documents(spark, [prose(k, 60) for k in range(15)])
+    again = once.unionByName(once.where("doc_id = 3").crossJoin(spark.range(11)).drop("id"))
+    verdicts = lambda rows: {tuple(r) for r in lines.judge(lines.without_common_lines(rows)).collect()}
+    assert verdicts(again) == verdicts(once) and all(v[-1] for v in verdicts(once))
+
+
+def brute_force_counts(text):
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    visible = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+    repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(visible) - len(set(visible)),
+            len(repeated), len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_line_rules_count_like_brute_force(spark, tmp_path):
+    r = random.Random(4)
+    draw = lambda n: "".join(r.choice(["a", "b", "cé", "#", "x|y"]) + r.choice([" ", " ", "\n", "\t ", "\u00a0", "\n\n"]) for _ in range(n))
+    texts = [draw(r.choice([0, 3, 40, 200])) for _ in range(60)] + [None, "", "\n \n", "a a a a"]
+    documents(spark, texts).withColumn("common", F.lit(1)).withColumn("clean_text", F.lit("x")).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {row[0]: tuple(row)[1:7] for row in queries.line_rules(spark, str(tmp_path)).collect()}
+    assert got == {k: brute_force_counts(t) for k, t in enumerate(texts)}
+
+
+def test_secrets_of_a_query_like_brute_force(spark, tmp_path):
+    # Made-up credentials.
+    r = random.Random(5)
+    parts = ["password: hunter22x", "TOKEN=abc", 'api_key": "A1b2C3d4E5"', "AKIA" + "Z" * 12, "AKIAshort", "0f" * 16, "ab12" * 7, "é", "secret =x/y+z_.=-9"]
+    texts = [" ".join(r.choice([*parts, "word"]) for _ in range(r.choice([1, 5, 60]))) for _ in range(50)] + [None, ""]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {row.doc_id: (row.n_assign, row.n_access, row.n_hex, row.base_sha256) for row in queries.secret_spans(spark, str(tmp_path)).collect()}
+    for k, text in enumerate(texts):
+        text, found = text or "", []
+        assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+        found += [(m.start(), 0, m.end(), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 8]
+        found += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        found += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        digest = hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(found)).encode()).hexdigest()
+        assert got[k] == (*(sum(x[3] == kind for x in found) for kind in ("assign", "access", "hex")), digest), text
+
+
 def test_common_lines_are_taken_out_of_the_texts(spark):
     menu = "Home | News  |\tContact"
     texts = [f"{menu.upper() if k % 2 else menu}\n{prose(k, 9)}\n\n {prose(k + 50, 9)}\n{menu}" for k in range(12)]
@@ -203,6 +289,21 @@ def test_main_text_keeps_an_articles_last_and_only_paragraph(after, words):
     assert pages.main_text(f"<article><p>{one}</p>{link}<p>{two}</p></article>{after}") == f"{one} More of this {two}"
 
 
+@pytest.mark.parametrize("start", ["<div class='has-sidebar'>", "<div class='page menu-open'>", "<html><head><title>t</title><body>",
+                                   "<html><head><meta charset=utf-8><title>t</title>"])
+def test_an_article_is_found_whatever_stands_around_it(start):
+    one, two = prose(1, 40), prose(2, 40)
+    assert pages.main_text(f"{start}<article><p>{one}<p>{two}</article></div>") == f"{one} {two}"
+
+
+def test_marked_paragraphs_items_and_spans_are_left_out():
+    one, two = prose(1, 40), prose(2, 40)
+    page = (f"<article><p>{one} <span class='ad'>Buy <span>this</span> now</span></p><p class='advert'>Cheap things<p>{two}"
+            f"<ul><li class='comment'>So true<ul><li>Yes</li></ul> indeed<li>Item</ul>"
+            f"<article class='comment'><p>{prose(3, 50)}</p></article></article>")
+    assert pages.main_text(page) == f"{one} {two} Item"
+
+
 def test_main_text_of_pages_without_an_article_element():
     one, two = prose(1, 60), prose(2, 60)
     menu = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
