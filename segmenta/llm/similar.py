@@ -308,20 +308,23 @@ def _candidate_groups(columns: DataFrame) -> DataFrame:
                     & (F.col("a.near") | F.col("b.near")))
              .select(F.col("a.group").alias("query"), F.col("b.group").alias("target")).distinct())
     sizes = columns.groupBy("group").agg(F.first("root").alias("root"), F.min("least").alias("least"),
-                                         F.max("most").alias("most"), F.sum("size").alias("size"),
-                                         *[F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
-                                           for c in ("union_bits", "core_bits")])
-    side = lambda name: sizes.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}")
-                                                                    for c in ("root", "least", "most", "size", "union_bits", "core_bits")])
+                                         F.max("most").alias("most"), F.sum("size").alias("size"))
+    bits = columns.groupBy("group").agg(*[F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
+                                          for c in ("union_bits", "core_bits")])
+    side = lambda table, name: table.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}")
+                                                                          for c in table.columns[1:]])
     few = F.col("query_size") <= F.col("target_size")
     pick = lambda a, b, name: F.when(few, F.col(a)).otherwise(F.col(b)).alias(name)
-    alike = (pairs.join(side("query"), "query").join(side("target"), "target")
-            .where((100 * F.col("query_most") >= PERCENT * F.col("target_least"))
-                   & (100 * F.col("target_most") >= PERCENT * F.col("query_least")))
-            .select(pick("query", "target", "query"), pick("query_root", "target_root", "query_root"),
-                    pick("target", "query", "target"), pick("target_root", "query_root", "target_root"),
-                    (F.col("query_most") + F.col("target_most")).alias("most"),
-                    "query_union_bits", "query_core_bits", "target_union_bits", "target_core_bits"))
+    # Sizes rule out most pairs before the bit maps are fetched.
+    alike = (pairs.join(side(sizes, "query"), "query").join(side(sizes, "target"), "target")
+             .where((100 * F.col("query_most") >= PERCENT * F.col("target_least"))
+                    & (100 * F.col("target_most") >= PERCENT * F.col("query_least")))
+             .select(pick("query", "target", "query"), pick("query_root", "target_root", "query_root"),
+                     pick("target", "query", "target"), pick("target_root", "query_root", "target_root"),
+                     (F.col("query_most") + F.col("target_most")).alias("most"))
+             .join(side(bits, "query"), "query").join(side(bits, "target"), "target")
+             .select("query", "query_root", "target", "target_root", "most",
+                     "query_union_bits", "query_core_bits", "target_union_bits", "target_core_bits"))
     return alike.mapInArrow(_may_link, "query long, query_root long, target long, target_root long")
 
 
