@@ -25,41 +25,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.llm.text import slices
-from segmenta.llm.tokens import PieceEncoder, tokenizer_path
+from segmenta.llm.tokens import encoder, tokenizer_path
 from segmenta.session import materialize
 
 SEQUENCE_TOKENS = 2048
-PACKED_TOGETHER = 1 << 22   # tokens that a task packs at once
+PACKED_TOGETHER = 1 << 20   # tokens that a task packs at once
 PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int) -> Iterator[pa.RecordBatch]:
     """(doc_id, piece, start, length, ids): every document's ids and its end id, cut only beyond `size`.
 
     A longer document is cut into pieces of `size` tokens; what is over comes first.
     A null text counts as empty and has its end id alone.
     """
-    path = tokenizer_path(tokenizer)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = PieceEncoder(path).encode
-        for batch in batches:
-            for part, data, offsets in slices(batch):
-                ids, firsts = encode(data, offsets)
-                counts = np.diff(firsts)
-                pieces = -(-counts // size)
-                owner = np.repeat(np.arange(len(counts)), pieces)
-                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                ends = counts[owner] - (pieces[owner] - 1 - piece) * size
-                starts = np.maximum(ends - size, 0)
-                # The pieces of a slice follow each other without gaps.
-                bounds = np.append(firsts[owner] + starts, firsts[-1]).astype(np.int32)
-                yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(owner)),
-                                       "piece": pa.array(piece, pa.int32()), "start": starts, "length": ends - starts,
-                                       "ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))})
-
-    return (docs.select(docs.doc_id.cast("long").alias("doc_id"), "text")
-            .mapInArrow(cut, PIECE))
+    encode = encoder(tokenizer).encode
+    for batch in batches:
+        for part, data, offsets in slices(batch, size=1 << 20):
+            ids, firsts = encode(data, offsets)
+            counts = np.diff(firsts)
+            pieces = -(-counts // size)
+            owner = np.repeat(np.arange(len(counts)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            ends = counts[owner] - (pieces[owner] - 1 - piece) * size
+            starts = np.maximum(ends - size, 0)
+            # The pieces of a slice follow each other without gaps.
+            bounds = np.append(firsts[owner] + starts, firsts[-1]).astype(np.int32)
+            yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(owner)),
+                                   "piece": pa.array(piece, pa.int32()), "start": starts, "length": ends - starts,
+                                   "ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))})
 
 
 def plan_fillings(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
@@ -134,28 +128,29 @@ def _fill_whole(held: list[pa.RecordBatch], size: int, first: int) -> tuple[pa.T
             .append_column("sequence_id", fill(sequences)).append_column("offset", fill(offsets))), first
 
 
-def _packed_where_they_lie(pieces: DataFrame, size: int) -> DataFrame:
-    """`pieces` with sequence_id and offset, both null for those that fill no whole sequence of their task."""
+def _packed_where_they_lie(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
+    """The pieces of all documents with sequence_id and offset, both null for those that fill no whole sequence of their task."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens, sequence = [], 0, TaskContext.get().partitionId() + 1 << 40   # smaller numbers are for the rest
-        for batch in batches:
-            held.append(batch)
-            tokens += len(batch.column("ids").flatten())
+        for pieces in token_pieces(batches, tokenizer, size):
+            held.append(pieces)
+            tokens += len(pieces.column("ids").values)
             if tokens >= PACKED_TOGETHER:
                 table, sequence = _fill_whole(held, size, sequence)
-                yield from table.to_batches()
                 held, tokens = [], 0
+                yield from table.to_batches(max_chunksize=500)
         if held:
-            yield from _fill_whole(held, size, sequence)[0].to_batches()
+            yield from _fill_whole(held, size, sequence)[0].to_batches(max_chunksize=500)
 
-    return pieces.mapInArrow(fill, f"{PIECE}, sequence_id long, offset long")
+    return (docs.select(docs.doc_id.cast("long").alias("doc_id"), "text")
+            .mapInArrow(fill, f"{PIECE}, sequence_id long, offset long"))
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """`pieces` with sequence_id and offset: no sequence over `size` tokens, each filled from 0 without gaps.
 
-    `pieces` are those of `token_pieces`; rows equal in doc_id and piece are packed
+    `pieces` has the columns of `token_pieces`; rows equal in doc_id and piece are packed
     each on its own. It is read more than once, so it should be a written table.
     """
     spark = pieces.sparkSession
@@ -199,7 +194,7 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None, size: int =
     The pieces of a sequence follow each other in order, so their `ids` in a row are the sequence.
     Null texts count as empty and have their end id alone; rows with equal ids are packed each on its own.
     """
-    pieces = materialize(_packed_where_they_lie(token_pieces(docs, tokenizer, size), size), "pieces")
+    pieces = materialize(_packed_where_they_lie(docs, tokenizer_path(tokenizer), size), "pieces")
     rest = pieces.where("sequence_id is null").drop("sequence_id", "offset")
     return pieces.where("sequence_id is not null").unionByName(
         pack(rest, size).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))

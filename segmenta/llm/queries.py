@@ -51,7 +51,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            raw, ends = memoryview(ids.values.to_numpy().astype("<u4").tobytes()), ids.offsets.to_pylist()
+            raw = memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")   # no copy of the ids
+            ends = ids.offsets.to_pylist()
             sums = [zlib.crc32(raw[a * 4:b * 4]) for a, b in zip(ends, ends[1:])]
             yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", pa.array(sums, pa.int64()))
 

@@ -13,13 +13,14 @@ from __future__ import annotations
 import itertools
 import os
 import re
+from functools import cache
 
 import numpy as np
 
 from segmenta.llm.text import IS_SPACE, span_hashes
 
-CACHE_SLOTS = 1 << 21
-CACHED_IDS = 1 << 23
+CACHE_SLOTS = 1 << 20
+CACHED_IDS = 1 << 22
 END_ID = 0
 
 
@@ -139,6 +140,12 @@ class PieceEncoder:
         return out, firsts
 
 
+@cache
+def encoder(path: str) -> PieceEncoder:
+    """This process's encoder for a tokenizer file; a new one for each task would leave its memory in pieces."""
+    return PieceEncoder(path)
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The byte-level tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
