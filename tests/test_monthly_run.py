@@ -96,7 +96,8 @@ def test_country_names_by_code(spark):
     rows = spark.createDataFrame([("1", "105"), ("2", "999"), ("3", None)], "cnpj string, cod_pais string")
     countries = spark.createDataFrame([("105", "BRASILIA"), ("013", "X")], "id string, descricao string")
     assert {r.cnpj: r.pais for r in decode_countries(rows, countries).collect()} == {"1": "BRASILIA", "2": None, "3": None}
-    assert_same_rows(q.country_decode(spark, data_dir("odd")), scope_sql.COUNTRY_DECODE_SQL, data_dir("odd"))
+    decoded = q.country_decode(spark, data_dir("odd")).select("cnpj", "cod_pais", "nm_cidade_exterior", "pais")
+    assert_same_rows(decoded, scope_sql.COUNTRY_DECODE_SQL, data_dir("odd"))
 
 
 def test_partner_rows_equal_a_plain_join(spark):
