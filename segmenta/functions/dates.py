@@ -24,6 +24,12 @@ def parse_opening_date(c: Column | str) -> Column:
     return F.coalesce(compact, dashed)
 
 
+def parse_compact_date(c: Column | str) -> Column:
+    """Parse text that is exactly 'yyyyMMdd' and names a real date; anything else gives null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
+
+
 def day_first_text(c: Column | str) -> Column:
     """A date as 'dd-MM-yyyy' text, as the new-companies report shows it."""
     return F.date_format(_col(c), "dd-MM-yyyy")

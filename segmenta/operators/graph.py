@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from segmenta.session import materialize
 
 
+def partner_links(socios: DataFrame) -> DataFrame:
+    """(src, dst): company roots and the roots of their partner companies, rows repeated as stored."""
+    return (socios.where((F.col("tipo_socio") == "1") & F.col("cnpj_cpf_socio").rlike(r"^[0-9]{14}\z"))
+            .select(F.col("cnpj_basico").alias("src"), F.substring("cnpj_cpf_socio", 1, 8).alias("dst"))
+            .where(F.col("src") != F.col("dst")))
+
+
 def partner_edges(socios: DataFrame) -> DataFrame:
     """Undirected (src, dst) root pairs linked by a corporate partner, both directions, distinct."""
-    linked = (socios.where((F.col("tipo_socio") == "1") & F.col("cnpj_cpf_socio").rlike(r"^[0-9]{14}\z"))
-              .select(F.col("cnpj_basico").alias("src"),
-                      F.substring("cnpj_cpf_socio", 1, 8).alias("dst"))
-              .where(F.col("src") != F.col("dst")))
+    linked = partner_links(socios)
     both = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.distinct()
 

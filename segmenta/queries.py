@@ -20,12 +20,13 @@ from segmenta.functions.headcount import best_headcount as best_headcount_col
 from segmenta.functions.headcount import headcount_band as headcount_band_col
 from segmenta.functions.labels import decode_yes_no, is_active_text, title_case
 from segmenta.functions.mei import mei_flag as mei_flag_col
-from segmenta.operators import audits, graph, partners, scope, secondary
+from segmenta.operators import audits, graph, ownership, partners, scope, secondary, successors
 from segmenta.operators import headcount as hc
 from segmenta.operators.enrich import company_table, decode_countries, describe, establishment_enrichment as enrich_raw
 from segmenta.plans import dashboards as dash
 from segmenta.plans import enriched as enr
 from segmenta.plans import reports as rep
+from segmenta.plans import segment_review
 from segmenta.plans import snapshots as snap
 from segmenta.plans.monthly_run import MONTHLY_PARTITIONS, run_plan_reports
 from segmenta.plans.sinks import read_report, replace_plan_partitions
@@ -501,3 +502,35 @@ def cnpj_check_digit_validation(spark: SparkSession, folder: str) -> DataFrame:
 def partner_company_groups(spark: SparkSession, folder: str) -> DataFrame:
     return graph.partner_company_groups(registry(spark, folder).socios)
 
+
+def ultimate_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """The people behind every company, through partner companies of any number."""
+    return ownership.ultimate_partners(registry(spark, folder).socios)
+
+
+def employer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked companies as one employer, with their employees inside each plan and in all."""
+    reg = registry(spark, folder)
+    return ownership.employer_groups(_scope(reg, ["cnpj", "cnpj_basico"]), reg.estabelecimentos, reg.socios, reg.rais)
+
+
+def successor_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """Where closed establishments went on under another company."""
+    return successors.successor_establishments(registry(spark, folder).estabelecimentos)
+
+
+# --- Reviewing plans ------------------------------------------------------------------
+
+def plan_activity_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities that each plan may lack, with the establishments it would gain."""
+    reg = registry(spark, folder)
+    return segment_review.plan_activity_suggestions(
+        _scope(reg, ["cnpj", "cnae_fiscal_secundaria"]), reg.estabelecimentos, reg.planos, reg.municipios, reg.cnaes)
+
+
+def plan_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything on record that happened at each plan's establishments, by date."""
+    reg = registry(spark, folder)
+    columns = ["cnpj", "cnpj_basico", "data_inicio_ativ", "situacao", "data_situacao", "sit_especial",
+               "data_sit_especial"]
+    return segment_review.plan_timeline(_scope(reg, columns), reg.simples, reg.socios)
