@@ -21,6 +21,7 @@ from segmenta.llm.text import IS_SPACE, span_hashes
 
 CACHE_SLOTS = 1 << 20
 CACHED_IDS = 1 << 22
+ENCODED_AT_ONCE = 1 << 12   # the library's results take far more memory than their ids
 END_ID = 0
 
 
@@ -101,13 +102,17 @@ class PieceEncoder:
         """Encode the pieces and keep their ids; (place of the first id, number of ids) of each."""
         raw = data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(sizes.sum())
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for k in range(0, len(texts), ENCODED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
+        total = len(ids)
         places = self.used + np.cumsum(sizes) - sizes
         if self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids[:self.used], np.zeros(self.used + 2 * total, np.uint32)])
-        self.ids[self.used:self.used + total] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, total)
+        self.ids[self.used:self.used + total] = ids
         self.used += total
         return places, sizes
 
