@@ -15,6 +15,10 @@ n elements in any fixed order. Shingles known to be frequent come last in that
 order. So passages that many documents share rarely bring groups together, nor do
 copies of one text that have each been changed too much: what was changed is rare and
 comes first. The order changes the work, never the result.
+
+Many versions of one text, each changed a little too much to link with most others,
+would still share tokens in all their pairs. Such a family is compared by what sets each
+version apart from the tokens that most of them have: see `_family_links`.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ SHARED_BITS = 26          # the table of buckets with several documents has 2 to
 # Groups meet a hub with which they share so many of the smallest hashes of their first documents.
 SKETCH, SKETCH_SHARED = 8, 3
 BROADCAST_BYTES = 8 << 20
+FAMILY_GROUPS = 32        # so many groups around the same hubs are compared by their differences
 
 
 def links(a: np.ndarray, b: np.ndarray) -> bool:
@@ -297,16 +302,97 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["query", "query_root", "target", "target_root"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _candidate_groups(columns: DataFrame) -> DataFrame:
-    """(query, query_root, target, target_root): groups of different roots whose columns share enough tokens."""
+def _families(columns: DataFrame, hub_pairs: DataFrame) -> DataFrame:
+    """(group, family) of the groups that stand around the same hubs with many others, linked or not."""
+    labels = _components(hub_pairs.select(F.col("query_root").alias("src"), F.col("target_root").alias("dst")))
+    placed = materialize(columns.select("group", "root").distinct().join(labels, "root")
+                         .select("group", F.col("label").alias("family")).distinct(), "families")
+    large = placed.groupBy("family").count().where(F.col("count") >= FAMILY_GROUPS)
+    return placed.join(large, "family", "left_semi").select("group", "family")
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's tokens that its family's `common` ones lack, then those that it lacks of them, and its excess."""
+    for batch in batches:
+        for part, data, offsets in slices(batch):
+            tokens, excess = [], []
+            for shingles, common in zip(shingle_sets(data, offsets), part.column("common")):
+                common = np.sort(common.values.to_numpy().view(np.uint64))
+                differ = np.concatenate([np.setdiff1d(shingles, common, True), np.setdiff1d(common, shingles, True)])
+                tokens.append(differ.view(np.int64))
+                excess.append((100 + PERCENT) * len(differ) - (100 - PERCENT) * len(shingles))
+            yield pa.record_batch([*part.select(["family", "group", "root"]).columns, pa.array(excess, pa.int64()),
+                                   pa.array(tokens, pa.list_(pa.int64()))], ["family", "group", "root", "excess", "tokens"])
+
+
+def _family_links(docs: DataFrame, members: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """((src, dst) roots that surely link, (query, target) groups that may) within the families of `columns`.
+
+    Let D(x) be the tokens in which x differs from those that most of its family have. Then x and y
+    differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| tokens, so with the similarity p in percent and
+    excess(x) = (100 + p) |D(x)| - (100 - p) |x|, they link exactly if
+    excess(x) + excess(y) <= 2 (100 + p) |D(x) & D(y)|. The version of the least excess thus links to
+    all whose excess its own makes up for. Any other link needs shared differences, and
+    these are few, as the changes that a version alone has come first.
+    """
+    inside = materialize(columns.where("family is not null").select("group", "family", "root").distinct()
+                         .join(members.select("group", "doc_id"), "group"), "family_members")
+    texts = docs.join(_checked_broadcast(inside), "doc_id")
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in slices(batch):
+                sets = shingle_sets(data, offsets)
+                yield pa.record_batch([part.column("family").take(pa.array(np.repeat(np.arange(len(sets)), [*map(len, sets)]))),
+                                       pa.array(np.concatenate(sets).view(np.int64))], ["family", "token"])
+
+    firsts = F.col("doc_id") == F.col("group")
+    sizes = inside.where(firsts).groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    common = (texts.where(firsts).select("family", "text").mapInArrow(exploded, "family long, token long")
+              .groupBy("family", "token").agg(F.count(F.lit(1)).alias("n")).join(sizes, "family")
+              .groupBy("family").agg(F.collect_list(F.when(2 * F.col("n") > F.col("size"), F.col("token"))).alias("common")))
+    common = materialize(common, "common")
+    if 8 * (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_BYTES:
+        common = F.broadcast(common)   # else all texts of a large family would meet in one task
+    differing = materialize(texts.join(common, "family").select("family", "group", "root", "text", "common")
+                            .mapInArrow(_differences, "family long, group long, root long, excess long, tokens array<long>"),
+                            "differences")
+    centres = differing.groupBy("family").agg(F.min(F.struct("excess", "root")).alias("centre"))
+    placed = differing.join(_checked_broadcast(materialize(centres, "centres")), "family")
+    excess, least = F.col("excess"), F.col("centre.excess")
+    sure = placed.where(excess + least <= 0).select(F.col("root").alias("src"), F.col("centre.root").alias("dst"))
+
+    def first_tokens(other: F.Column) -> F.Column:
+        """The tokens of which one is shared with any linking version that has an excess of `other` or more."""
+        shared = F.greatest(F.ceil((excess + other) / (2 * (100 + PERCENT))), F.lit(1))
+        return F.explode(F.slice("tokens", F.lit(1), F.greatest(F.size("tokens") - shared + 1, F.lit(0)).cast("int")))
+
+    # Of two versions one has no less excess than the other, and more than the centre makes up for.
+    less = placed.select("family", "group", "root", first_tokens(F.greatest(excess, 1 - least)).alias("token")).distinct()
+    more = placed.where(excess + least > 0).select("family", "group", "root", first_tokens(least).alias("token")).distinct()
+    a, b = less.alias("a"), more.alias("b")
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.family") == F.col("b.family"))
+                    & (F.col("a.root") != F.col("b.root")))
+             .select(F.least("a.group", "b.group").alias("query"), F.greatest("a.group", "b.group").alias("target")))
+    return sure.where("src != dst").distinct(), pairs.distinct()
+
+
+def _group_pairs(columns: DataFrame, family_pairs: DataFrame | None) -> DataFrame:
+    """(query, target): groups of different roots that share tokens of their columns; within a family, `family_pairs`."""
     # Without lambda functions both sides of the join are the same plan, so the tokens are shuffled once.
-    tokens = (columns.select("group", "root", F.size("near").alias("nears"),
+    tokens = (columns.select("group", "root", "family", F.size("near").alias("nears"),
                              F.posexplode(F.concat("near", "far")).alias("place", "token"))
-              .select("group", "root", "token", (F.col("place") < F.col("nears")).alias("near")))
+              .select("group", "root", "family", "token", (F.col("place") < F.col("nears")).alias("near")))
     a, b = tokens.alias("a"), tokens.alias("b")
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root"))
-                    & (F.col("a.near") | F.col("b.near")))
+                    & (F.col("a.near") | F.col("b.near"))
+                    & F.coalesce(F.col("a.family") != F.col("b.family"), F.lit(True)))
              .select(F.col("a.group").alias("query"), F.col("b.group").alias("target")).distinct())
+    return pairs if family_pairs is None else pairs.unionByName(family_pairs)
+
+
+def _candidate_groups(columns: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(query, query_root, target, target_root): those of the `pairs` whose sizes and bit maps leave room for a link."""
     sizes = columns.groupBy("group").agg(F.first("root").alias("root"), F.min("least").alias("least"),
                                          F.max("most").alias("most"), F.sum("size").alias("size"))
     bits = columns.groupBy("group").agg(*[F.when(F.count(F.lit(1)) == 1, F.first(c)).alias(c)
@@ -380,11 +466,18 @@ def link_components(docs: DataFrame) -> DataFrame:
                .select("doc_id", F.col("size").alias("n_shingles"), "group", "root"))
     columns = grouped.where(F.col("doc_id").isNull())
     firsts = columns.select("group", F.col("group").alias("doc_id")).distinct()
-    near = materialize(_linked_roots(docs, firsts, _hub_pairs(columns)), "links")
+    hub_pairs = materialize(_hub_pairs(columns), "hubs")
+    near = materialize(_linked_roots(docs, firsts, hub_pairs), "links")
     joined = materialize(_components(near), "labels")
+    families = materialize(_families(columns, hub_pairs), "families")
     relabelled = (columns.join(_checked_broadcast(joined), "root", "left")
-                  .withColumn("root", F.coalesce("label", "root")))
-    candidates = materialize(_candidate_groups(relabelled), "candidates")
+                  .withColumn("root", F.coalesce("label", "root"))
+                  .join(_checked_broadcast(families), "group", "left"))
+    family_pairs = None
+    if not families.isEmpty():
+        sure, family_pairs = _family_links(docs, members, relabelled)
+        near = near.unionByName(materialize(sure, "links"))
+    candidates = materialize(_candidate_groups(relabelled, _group_pairs(relabelled, family_pairs)), "candidates")
     edges = near.unionByName(materialize(_linked_roots(docs, members, candidates), "links"))
     labels = _components(edges)
     roots = (members.groupBy("root").agg(F.min("doc_id").alias("least")).join(labels, "root", "left")

@@ -107,6 +107,37 @@ def test_similar_documents_match_all_pairs(spark, texts):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_versions_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
+    # Up to seven changed places: with about three, two versions stop linking.
+    r, base = random.Random(7), prose(900, 140).split()
+    texts = []
+    for k in range(300):
+        words = list(base)
+        for _ in range(k % 8):
+            at = r.randrange(len(words))
+            words[at:at + 1] = r.choice([[f"new{r.random()}"], [], [words[at], f"more{r.random()}"]])
+        texts.append(" ".join(words))
+    sets = shingle_sets(*utf8(pa.array(texts)))
+    label = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if label[a] != label[b] and similar.links(sets[a], sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    counts, group_pairs = [], similar._group_pairs
+
+    def counted(*args):
+        pairs = group_pairs(*args)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar, "_group_pairs", counted)
+    got = {r.doc_id: r.component_id for r in similar.link_components(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(label)) and len(set(label)) > 50
+    monkeypatch.setattr(similar, "FAMILY_GROUPS", 1 << 30)
+    assert similar.link_components(documents(spark, texts)).count() == len(texts)
+    assert 4 * counts[0] < counts[1]
+
+
 def test_document_after_a_full_group_links_to_other_roots(spark):
     smallest = lambda texts: np.array([x[0] for x in shingle_sets(*utf8(pa.array(texts)))])
     # Six words whose two shingles have small hashes bring all documents into one bucket.
