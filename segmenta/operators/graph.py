@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from segmenta.session import materialize
 
+# Labels of more vertices are joined by shuffles: every broadcast goes through the driver, three times a round.
+BROADCAST_VERTICES = 100_000
+
 
 def partner_links(socios: DataFrame) -> DataFrame:
     """(src, dst): company roots and the roots of their partner companies, rows repeated as stored."""
@@ -47,21 +50,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
               .agg(F.least(F.min("dst"), F.col("src")).alias("label"))
               .withColumnRenamed("src", "vertex"))
     labels = materialize(labels, "components")
+    # The vertices stay the same in all rounds.
+    many = labels.count() > BROADCAST_VERTICES
+    joined = lambda rows: rows.hint("merge") if many else rows
     while True:
-        ends = (edges.join(labels.select(F.col("vertex").alias("src"), F.col("label").alias("ls")), "src")
-                .join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("ld")), "dst"))
+        ends = (edges.join(joined(labels.select(F.col("vertex").alias("src"), F.col("label").alias("ls"))), "src")
+                .join(joined(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("ld"))), "dst"))
         candidates = (ends.select(F.col("src").alias("vertex"), F.col("ld").alias("label"))
                       .unionByName(ends.select(F.col("ls").alias("vertex"), F.col("ld").alias("label")))
                       .unionByName(labels))
         merged = candidates.groupBy("vertex").agg(F.min("label").alias("label"))
         # Pointer jumping: take the label of the label.
         jumped = (merged.alias("v")
-                  .join(merged.alias("p"), F.col("v.label") == F.col("p.vertex"), "left")
+                  .join(joined(merged.alias("p")), F.col("v.label") == F.col("p.vertex"), "left")
                   .select(F.col("v.vertex").alias("vertex"),
                           F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label")))
                           .alias("label")))
         jumped = materialize(jumped, "components")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
+        changed = (jumped.join(joined(labels.withColumnRenamed("label", "old")), "vertex")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
@@ -72,7 +78,7 @@ def partner_company_groups(socios: DataFrame) -> DataFrame:
     """Roots in components of two or more roots: cnpj_basico, grupo (smallest root), tamanho."""
     labels = connected_components(partner_edges(socios))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho"))
-    return (labels.join(sizes, "label")
+    return (labels.join(sizes.hint("merge") if labels.count() > BROADCAST_VERTICES else sizes, "label")
             .where(F.col("tamanho") >= 2)
             .select(F.col("vertex").alias("cnpj_basico"), F.col("label").alias("grupo"),
                     F.col("tamanho").cast("bigint")))
