@@ -68,3 +68,14 @@ def test_replaced_versions_of_a_run_are_deleted(spark, tmp_path):
         table.upsert(batch(spark, a=value), ["id"])
     kept = [d for d, _, files in os.walk(tmp_path / "t/data") if any(f.endswith(".parquet") for f in files)]
     assert len(kept) == 2 and content(table) == {"a": "5"}
+
+
+def test_an_upsert_writes_only_what_arrives(spark, tmp_path):
+    path = str(tmp_path / "t")
+    one_bucket = lambda **values: batch(spark, **values).withColumn(BUCKET, F.lit(0))
+    table = BucketTable(spark, path, SCHEMA)
+    table.upsert(one_bucket(**dict.fromkeys("abcdefgh", "1")), ["id"])
+    table.upsert(one_bucket(a="2", z="2"), ["id"])
+    assert spark.read.parquet(f"{path}/data/version=2").count() == 2
+    assert content(BucketTable(spark, path, SCHEMA)) == dict.fromkeys("bcdefgh", "1") | {"a": "2", "z": "2"}
+    assert table.read().count() == 9
