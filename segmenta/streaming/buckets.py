@@ -94,13 +94,13 @@ class BucketTable:
 
     def replace(self, rows: DataFrame, buckets: list[int]) -> None:
         """Make `rows` the new content of the `buckets`; one without rows is empty from then on."""
-        self._write(rows, buckets)
+        self._write(rows.hint("rebalance", F.col(BUCKET)), buckets)
 
     def _write(self, rows: DataFrame, replaced: list[int]) -> None:
         """Add `rows` as a new version, the only one of the `replaced` buckets."""
         version = 1 + max([0, *self._versions("data"), *self._versions("commits")])
         data = f"{self.path}/data/version={version}"
-        rows.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(data)
+        rows.write.partitionBy(BUCKET).parquet(data)
         files, place = self._hadoop(data)
         names = [s.getPath().getName() for s in files.listStatus(place)]
         written = {int(n.removeprefix(f"{BUCKET}=")) for n in names if n.startswith(f"{BUCKET}=")}
@@ -125,7 +125,8 @@ class BucketTable:
 
         Within the batch, rows with equal keys are copies, so any one is kept.
         """
-        incoming = batch.dropDuplicates(keys).select(*self.schema.fieldNames())
+        # Copies lie in one bucket, so rows are shuffled once, by bucket, for both this and the write.
+        incoming = batch.repartition(BUCKET).dropDuplicates([BUCKET, *keys]).select(*self.schema.fieldNames())
         buckets = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())   # at most the bucket count
         if buckets:
             current = self.current()
@@ -137,6 +138,7 @@ class BucketTable:
             anew = [r[0] for r in rows.where(F.col("outdated") >= OUTDATED).collect()]
             anew = sorted({*anew, *(b for b in buckets if len(current.get(b, [])) >= MOST_VERSIONS)})
             if anew:
-                incoming = self.read(anew).join(arrived, keys, "left_anti").unionByName(incoming)
+                incoming = (self.read(anew).join(arrived, keys, "left_anti").unionByName(incoming)
+                            .hint("rebalance", F.col(BUCKET)))
             self._write(incoming, anew)
         return buckets
