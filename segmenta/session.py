@@ -17,6 +17,18 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand rows to Python in batches of about `size` bytes, unless the session has a bound of its own.
+
+    Without one, 10,000 rows make a batch however long their texts are, and both Spark and
+    the Python worker of every running task hold it outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(size))
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
