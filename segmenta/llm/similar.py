@@ -252,7 +252,8 @@ def _grouped(docs: DataFrame, frequent: np.ndarray, shared: np.ndarray, crowded:
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("doc_id"), parts)
     visited = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))
-    dealt = (docs.mapInArrow(keyed, "key long, doc_id long, text string").join(crowded, "key", "left")
+    # One row at most for each CROWDED documents, so it is sent to the texts, which are shuffled once.
+    dealt = (docs.mapInArrow(keyed, "key long, doc_id long, text string").join(F.broadcast(crowded), "key", "left")
              .select("key", "doc_id", "text", own.alias("own"), F.explode(visited).alias("part"))
              .select("key", "part", (F.col("part") != F.col("own")).alias("guest"), "doc_id", "text"))
     return docs.mapInArrow(alone, GROUPED).unionByName(
@@ -311,6 +312,23 @@ def _families(columns: DataFrame, hub_pairs: DataFrame) -> DataFrame:
     return placed.join(large, "family", "left_semi").select("group", "family")
 
 
+def _mostly_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(family, token, n): the tokens that most of the n texts of a family have, of those that lie together.
+
+    What a version has alone is not passed on, so the rows don't grow with the versions.
+    """
+    for batch in batches:
+        for part, data, offsets in slices(batch):
+            versions: dict[int, list[np.ndarray]] = {}
+            for family, shingles in zip(part.column("family").to_pylist(), shingle_sets(data, offsets)):
+                versions.setdefault(family, []).append(shingles)
+            for family, sets in versions.items():
+                tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+                tokens = tokens[2 * counts > len(sets)].view(np.int64)
+                yield pa.record_batch({"family": np.full(len(tokens), family), "token": tokens,
+                                       "n": np.full(len(tokens), len(sets))})
+
+
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's tokens that its family's `common` ones lack, then those that it lacks of them, and its excess."""
     for batch in batches:
@@ -328,7 +346,8 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _family_links(docs: DataFrame, members: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """((src, dst) roots that surely link, (query, target) groups that may) within the families of `columns`.
 
-    Let D(x) be the tokens in which x differs from those that most of its family have. Then x and y
+    Let D(x) be the tokens in which x differs from those that most of its family have, by the votes of
+    versions that lie together; the links are the same for any such set of tokens. Then x and y
     differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| tokens, so with the similarity p in percent and
     excess(x) = (100 + p) |D(x)| - (100 - p) |x|, they link exactly if
     excess(x) + excess(y) <= 2 (100 + p) |D(x) & D(y)|. The version of the least excess thus links to
@@ -339,17 +358,10 @@ def _family_links(docs: DataFrame, members: DataFrame, columns: DataFrame) -> tu
                          .join(members.select("group", "doc_id"), "group"), "family_members")
     texts = docs.join(_checked_broadcast(inside), "doc_id")
 
-    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in slices(batch):
-                sets = shingle_sets(data, offsets)
-                yield pa.record_batch([part.column("family").take(pa.array(np.repeat(np.arange(len(sets)), [*map(len, sets)]))),
-                                       pa.array(np.concatenate(sets).view(np.int64))], ["family", "token"])
-
     firsts = F.col("doc_id") == F.col("group")
     sizes = inside.where(firsts).groupBy("family").agg(F.count(F.lit(1)).alias("size"))
-    common = (texts.where(firsts).select("family", "text").mapInArrow(exploded, "family long, token long")
-              .groupBy("family", "token").agg(F.count(F.lit(1)).alias("n")).join(sizes, "family")
+    common = (texts.where(firsts).select("family", "text").mapInArrow(_mostly_shared, "family long, token long, n long")
+              .groupBy("family", "token").agg(F.sum("n").alias("n")).join(sizes, "family")
               .groupBy("family").agg(F.collect_list(F.when(2 * F.col("n") > F.col("size"), F.col("token"))).alias("common")))
     common = materialize(common, "common")
     if 8 * (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_BYTES:

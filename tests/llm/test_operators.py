@@ -138,6 +138,29 @@ def test_versions_of_one_text_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert 4 * counts[0] < counts[1]
 
 
+def test_tokens_of_single_versions_are_not_counted():
+    # Made-up versions of one text: each has three words of its own, too many to link with the others.
+    base = prose(901, 100).split()
+    texts = [" ".join(f"own{k}x{at}" if at % 33 == 16 else w for at, w in enumerate(base)) for k in range(400)]
+    batch = pa.record_batch({"family": pa.array([7] * 300 + [8] * 100, pa.int64()), "text": texts})
+    found = pa.Table.from_batches(similar._mostly_shared(iter([batch]))).to_pylist()
+    shared = set.intersection(*[set(x.view(np.int64).tolist()) for x in shingle_sets(*utf8(pa.array(texts)))])
+    assert sorted((r["family"], r["token"], r["n"]) for r in found) == sorted(
+        (family, token, n) for family, n in ((7, 300), (8, 100)) for token in shared)
+
+
+def test_texts_are_shuffled_once_for_grouping(spark, texts):
+    docs = documents(spark, texts)
+    frequent, shared, crowded = similar._frequencies(docs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as if many buckets were counted
+    try:
+        plan = similar._grouped(docs, frequent, shared, crowded)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_document_after_a_full_group_links_to_other_roots(spark):
     smallest = lambda texts: np.array([x[0] for x in shingle_sets(*utf8(pa.array(texts)))])
     # Six words whose two shingles have small hashes bring all documents into one bucket.
